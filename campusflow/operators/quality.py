@@ -137,8 +137,8 @@ def _duck_upper(x: str) -> str:
 
 
 def _duck_area(name: str, rules: str) -> str:
-    hit = (f"list_filter({rules}, r -> len(list_filter(r.keywords, "
-           f"k -> contains({_duck_upper(name)}, {_duck_upper('k')}))) > 0)")
+    hit = (f"list_filter({rules}, lambda r: len(list_filter(r.keywords, "
+           f"lambda k: contains({_duck_upper(name)}, {_duck_upper('k')}))) > 0)")
     return (f"CASE WHEN {rules} IS NULL THEN NULL "
             f"ELSE coalesce(({hit})[1].area, 'Other') END")
 
@@ -174,26 +174,33 @@ FROM (
 
 def ambiguous_area_titles(courses: DataFrame, profiles: DataFrame) -> DataFrame:
     """Courses whose names hit keywords of two or more areas; rule order decides."""
-    r = with_rules(courses, profiles).where(F.col("has_profile"))
-    areas = F.array_distinct(matched_areas(F.col("degree_course_name"), F.col("area_rules")))
-    return r.select("degree_course_code", areas.alias("matched_areas")) \
-        .where(F.size("matched_areas") >= 2) \
+    named = courses.select("degree_course_code", "university_id",
+                           F.upper(F.coalesce("degree_course_name", F.lit(""))).alias("upper_name"))
+    r = with_rules(named, profiles).where(F.col("has_profile"))
+    areas = F.array_distinct(matched_areas(F.col("upper_name"), F.col("area_rules")))
+    return r.select("degree_course_code", areas.alias("matched_areas"),
+                    F.size(areas).alias("n_areas")) \
+        .where(F.col("n_areas") >= 2) \
         .select("degree_course_code", "matched_areas",
                 F.get(F.col("matched_areas"), 0).alias("area"))
 
 
 AMBIGUOUS_AREA_TITLES_SQL = f"""
-WITH {_DUCK_RULES}
-SELECT degree_course_code, matched_areas, matched_areas[1] AS area
-FROM (
+WITH {_DUCK_RULES},
+hits AS (
   SELECT c.degree_course_code,
-         list_distinct_ordered(list_transform(list_filter(r.area_rules, x -> len(list_filter(
-           x.keywords, k -> contains({_duck_upper('c.degree_course_name')},
-                                     {_duck_upper('k')}))) > 0), x -> x.area))
-           AS matched_areas
+         list_transform(list_filter(r.area_rules, lambda x: len(list_filter(
+           x.keywords, lambda k: contains({_duck_upper('c.degree_course_name')},
+                                          {_duck_upper('k')}))) > 0), lambda x: x.area) AS h
   FROM degree_courses c JOIN rules r USING (university_id)
+),
+areas AS (
+  SELECT degree_course_code,
+         list_filter(h, lambda a, i: list_position(h, a) = i) AS matched_areas
+  FROM hits
 )
-WHERE len(matched_areas) >= 2
+SELECT degree_course_code, matched_areas, matched_areas[1] AS area
+FROM areas WHERE len(matched_areas) >= 2
 """
 
 
