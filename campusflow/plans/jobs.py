@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.text import clean_text
-from campusflow.operators import crawl, listing, quality, runs, stats
+from campusflow.operators import crawl, history, listing, quality, runs, stats
 from campusflow.operators import items as it
 from campusflow.operators.merge import conform_courses
-from campusflow.plans import ingest
+from campusflow.plans import export, ingest
 from campusflow.sources.tables import catalog_scan, new_output_dir, read_table
 
 # The run time used when none is given, and the reporting date of stale checks.
@@ -389,3 +389,49 @@ def restart_ingest(spark, root, run_ts: datetime = RUN_TS, names=None):
 
 def clean_name_column(df: DataFrame) -> DataFrame:
     return df.withColumn("degree_course_name", clean_text(F.col("degree_course_name")))
+
+
+# --- history --------------------------------------------------------------------------------
+
+def catalog_diff(spark, root):
+    stored = _c(spark, root, "degree_courses")
+    merged = ingest.merge_incoming(stored, _t(spark, root, "incoming_courses"),
+                                   _t(spark, root, "site_profiles"))
+    return history.catalog_diff(stored, merged)
+
+
+def course_history_scd2(spark, root):
+    return history.course_history_scd2(ingest.incoming_with_order(
+        _t(spark, root, "incoming_courses"), _t(spark, root, "site_profiles")))
+
+
+def new_courses_per_run(spark, root):
+    return history.new_courses_per_run(_t(spark, root, "incoming_courses"),
+                                       _c(spark, root, "degree_courses"))
+
+
+# --- exports and housekeeping ----------------------------------------------------------------
+
+def export_json(spark, root, run_ts: datetime = RUN_TS):
+    return export.export_json(spark, export.catalog_tables(spark, root),
+                              new_output_dir(spark, "exports"), run_ts)
+
+
+def export_csv(spark, root, run_ts: datetime = RUN_TS):
+    tables = export.catalog_tables(spark, root, ["universities", "courses"])
+    return export.export_csv(spark, tables, new_output_dir(spark, "exports"), run_ts)
+
+
+def export_all_tables_csv(spark, root, run_ts: datetime = RUN_TS):
+    return export.export_csv(spark, export.catalog_tables(spark, root),
+                             new_output_dir(spark, "exports"), run_ts, fmt="excel")
+
+
+def reset_catalog(spark, root, run_ts: datetime = RUN_TS):
+    return export.reset_catalog(spark, root, new_output_dir(spark, "reset_catalog"), run_ts)
+
+
+def ingest_export_report(spark, root, run_ts: datetime = RUN_TS, names=None):
+    run = new_output_dir(spark, "cli_run")
+    return export.ingest_export_report(spark, root, f"{run}/catalog", f"{run}/exports", run_ts,
+                                       names)
