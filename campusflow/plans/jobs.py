@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.text import clean_text
-from campusflow.operators import crawl, history, listing, quality, runs, stats
+from campusflow.operators import (
+    approx, crawl, history, learn, listing, quality, runs, sample, similar, stats,
+)
 from campusflow.operators import items as it
 from campusflow.operators.merge import conform_courses
 from campusflow.plans import export, ingest
@@ -435,3 +437,43 @@ def ingest_export_report(spark, root, run_ts: datetime = RUN_TS, names=None):
     run = new_output_dir(spark, "cli_run")
     return export.ingest_export_report(spark, root, f"{run}/catalog", f"{run}/exports", run_ts,
                                        names)
+
+
+# --- sketches, similarity, learning and samples ----------------------------------------------
+
+def approx_distinct_titles_by_university(spark, root):
+    return approx.approx_distinct_titles_by_university(_c(spark, root, "degree_courses"))
+
+
+def approx_title_length_quantiles(spark, root):
+    return approx.approx_title_length_quantiles(_c(spark, root, "degree_courses"))
+
+
+def approx_top_title_words(spark, root):
+    return approx.approx_top_title_words(_c(spark, root, "degree_courses"))
+
+
+def near_duplicate_titles(spark, root):
+    return similar.near_duplicate_titles(_c(spark, root, "degree_courses"))
+
+
+def course_duplicate_clusters(spark, root):
+    return similar.course_duplicate_clusters(_c(spark, root, "degree_courses"))
+
+
+def learn_area_classifier(spark, root):
+    return learn.learn_area_classifier(_c(spark, root, "degree_courses"))
+
+
+def learn_degree_type_classifier(spark, root):
+    return learn.learn_degree_type_classifier(_c(spark, root, "degree_courses"),
+                                              _t(spark, root, "incoming_courses"))
+
+
+def detect_course_language(spark, root):
+    return learn.detect_course_language(spark, _c(spark, root, "degree_courses"),
+                                        _c(spark, root, "learning_modules"))
+
+
+def stratified_course_sample(spark, root, k: int = 5, seed: int = 42):
+    return sample.stratified_course_sample(_c(spark, root, "degree_courses"), k, seed)
