@@ -99,3 +99,52 @@ FROM (SELECT run_id, any_value(run_ts) AS run_ts, count(DISTINCT record_id) AS r
       FROM one GROUP BY run_id) r
 LEFT JOIN fresh f USING (run_id)
 """
+
+
+# --- SQL stating the results, used to test them ----------------------------------------------
+
+def _catalog_diff_sql() -> str:
+    from campusflow.plans.ingest import UPSERT_INCOMING_COURSES_SQL
+    flags = ", ".join(
+        f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in VALUE_COLUMNS)
+    all_cols = ", ".join(f"'{c}'" for c in schemas.RECORD_COLUMNS)
+    return f"""
+WITH after AS ({UPSERT_INCOMING_COURSES_SQL}),
+j AS (
+  SELECT a.degree_course_code, b.degree_course_code IS NULL AS added,
+         list_filter([{flags}], lambda v: v IS NOT NULL) AS changed
+  FROM after a LEFT JOIN degree_courses b ON b.degree_course_code = a.degree_course_code
+)
+SELECT degree_course_code, CASE WHEN added THEN 'added' ELSE 'updated' END AS change_type,
+       CASE WHEN added THEN [{all_cols}] ELSE changed END AS changed_columns
+FROM j WHERE added OR len(changed) > 0
+"""
+
+
+CATALOG_DIFF_SQL = _catalog_diff_sql()
+
+_ORDER = ("run_ts, run_id, source_order NULLS FIRST, seed_pos, item_pos, record_id")
+_VALS = ", ".join(VALUE_COLUMNS)
+_CHANGED = " OR ".join(f"lag({c}) OVER w IS DISTINCT FROM {c}" for c in VALUE_COLUMNS)
+
+COURSE_HISTORY_SCD2_SQL = f"""
+WITH one AS (SELECT DISTINCT * FROM incoming_courses),
+failed AS (
+  SELECT DISTINCT run_id, source_name FROM one
+  WHERE degree_course_code IS NULL OR degree_course_name IS NULL
+),
+ok AS (
+  SELECT o.*, p.source_order FROM one o LEFT JOIN site_profiles p USING (source_name)
+  WHERE o.degree_course_code IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM failed f WHERE f.run_id = o.run_id AND f.source_name = o.source_name)
+),
+marked AS (
+  SELECT *, (lag(record_id) OVER w IS NULL) OR {_CHANGED} AS is_start
+  FROM ok WINDOW w AS (PARTITION BY degree_course_code ORDER BY {_ORDER})
+),
+starts AS (SELECT * FROM marked WHERE is_start)
+SELECT degree_course_code, row_number() OVER v AS version, {_VALS},
+       run_ts AS valid_from, lead(run_ts) OVER v AS valid_to,
+       lead(run_ts) OVER v IS NULL AS is_current
+FROM starts WINDOW v AS (PARTITION BY degree_course_code ORDER BY {_ORDER})
+"""

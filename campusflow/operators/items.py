@@ -42,7 +42,11 @@ def listing_items(scan: DataFrame, sources: DataFrame, capped: bool = True,
     rule_cols = ["selectors", "heading_tags"] + (["max_items"] if capped else [])
     pages = ok.join(sources.select("source_name", *rule_cols), "source_name") \
         .select(*keys, "html", *rule_cols)
-    found = extract_items(pages, chosen_only=chosen_only)
+    # Spread pages evenly over a fixed number of tasks before the Python pass:
+    # hashing every key column splits a large source across tasks, and a fixed
+    # count keeps adaptive execution from merging the pass into a few tasks.
+    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = extract_items(pages.repartition(parts, *keys), chosen_only=chosen_only)
     return found.join(sources.select(*PROFILE_FIELDS), "source_name")
 
 

@@ -104,3 +104,50 @@ def fetches_of_seeds(seed_list: DataFrame, pages: DataFrame) -> DataFrame:
     usable = usable_fetches(pages).select("fetch_id", "url", "fetched_at", "html") \
         .dropDuplicates(["fetch_id"])
     return seed_list.join(usable, "url")
+
+
+# --- SQL stating the results, used to test them ----------------------------------------------
+
+SELECT_SOURCES_SQL = "SELECT source_name, source_order, university_id FROM site_profiles WHERE enabled"
+
+INSTITUTION_RECORDS_SQL = (
+    "SELECT source_name, source_order, " + ", ".join(schemas.INSTITUTION_COLUMNS)
+    + " FROM site_profiles WHERE enabled")
+
+
+def seed_urls_sql(enabled_only: bool = True) -> str:
+    """Seed URLs of the (enabled) profiles; the seed paths are absolute, so the
+    resolved URL is the site root followed by the path."""
+    where = "WHERE p.enabled" if enabled_only else ""
+    return f"""
+SELECT s.source_name, p.source_order, s.seed_pos,
+       CASE WHEN s.path LIKE '/%' AND s.path NOT LIKE '//%' THEN p.base_url || s.path END AS url,
+       s.level
+FROM (
+  SELECT source_name, seed_pos, path, level FROM listing_seeds
+  QUALIFY row_number() OVER (PARTITION BY source_name, seed_pos
+                             ORDER BY (level IS NOT NULL) DESC, added_at DESC, seed_id DESC) = 1
+) s JOIN site_profiles p USING (source_name) {where}
+"""
+
+
+SEED_URLS_SQL = seed_urls_sql()
+
+
+def page_scan_sql(enabled_only: bool = True) -> str:
+    return f"""
+WITH seeds AS ({seed_urls_sql(enabled_only)}),
+latest AS (
+  SELECT url, fetch_id, html FROM crawled_pages WHERE http_status = 200 AND html IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+fetched AS (SELECT DISTINCT url FROM crawled_pages)
+SELECT s.source_name, s.seed_pos, s.url, s.level,
+       CASE WHEN l.fetch_id IS NOT NULL THEN 'ok' WHEN f.url IS NOT NULL THEN 'error'
+            ELSE 'missing' END AS status,
+       l.fetch_id, l.html
+FROM seeds s LEFT JOIN latest l ON l.url = s.url LEFT JOIN fetched f ON f.url = s.url
+"""
+
+
+PAGE_SCAN_SQL = page_scan_sql()

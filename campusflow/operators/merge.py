@@ -138,3 +138,17 @@ def _all_parts_window():
     from pyspark.sql import Window
     # One row per partition of the job, so a single ordered window is small.
     return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+ISOLATE_FAILED_SOURCES_SQL = """
+WITH one AS (SELECT DISTINCT * FROM incoming_courses),
+failed AS (
+  SELECT DISTINCT run_id, source_name FROM one
+  WHERE degree_course_code IS NULL OR degree_course_name IS NULL
+)
+SELECT record_id, run_id, source_name FROM one o
+WHERE NOT EXISTS (SELECT 1 FROM failed f WHERE f.run_id = o.run_id
+                                           AND f.source_name = o.source_name)
+"""
+
+CONFORM_BATCH_SQL = "SELECT " + ", ".join(schemas.RECORD_COLUMNS) + " FROM incoming_courses"

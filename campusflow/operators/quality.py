@@ -551,3 +551,101 @@ FROM (
 )
 GROUP BY degree_course_code
 """
+
+
+# --- more SQL stating results, used to test them ------------------------------------------------
+
+def _duck_clean(x: str) -> str:
+    return f"trim(regexp_replace(coalesce({x}, ''), '{WHITESPACE_CLASS}+', ' ', 'g'))"
+
+
+SHARED_TITLES_ACROSS_UNIVERSITIES_SQL = f"""
+SELECT name_key, count(DISTINCT university_id) AS universities, count(*) AS courses
+FROM (SELECT lower({_duck_clean('degree_course_name')}) AS name_key, university_id
+      FROM degree_courses)
+GROUP BY name_key HAVING count(DISTINCT university_id) >= 2
+"""
+
+LEGACY_DUPLICATE_COURSES_SQL = f"""
+WITH {_DUCK_RULES},
+rows AS (
+  SELECT c.*, r.code_prefix_len, {_duck_clean('c.degree_course_name')} AS clean_name
+  FROM degree_courses c LEFT JOIN rules r USING (university_id)
+  WHERE c.university_id IS NOT NULL AND c.website_course IS NOT NULL
+),
+g AS (
+  SELECT *, count(*) OVER (PARTITION BY university_id, website_course, clean_name) AS group_rows,
+         row_number() OVER (PARTITION BY university_id, website_course, clean_name
+                            ORDER BY last_updated DESC, degree_course_code DESC) AS rn
+  FROM rows
+)
+SELECT degree_course_code,
+       {_duck_code('university_id', 'clean_name', 'website_course', 'code_prefix_len')} AS group_code,
+       group_rows, rn = 1 AS keep
+FROM g WHERE group_rows >= 2
+"""
+
+_OTHER_COURSE_COLS = ("degree_course_language, degree_course_period_years, degree_course_type, "
+                      "programme_access, academic_year, course_area, remote_mode, tuition_fees, "
+                      "website_university, website_course, university_id, last_updated")
+
+REKEY_LEGACY_COURSES_SQL = f"""
+WITH {_DUCK_RULES},
+r AS (
+  SELECT c.*, rl.code_prefix_len, rl.university_id IS NOT NULL AS has_profile,
+         {_duck_clean('c.degree_course_name')} AS clean
+  FROM degree_courses c LEFT JOIN rules rl USING (university_id)
+),
+moved AS (
+  SELECT *, {_duck_code('university_id', 'clean', 'website_course', 'code_prefix_len')} AS new_code
+  FROM r WHERE university_id IS NOT NULL AND website_course IS NOT NULL AND has_profile
+  QUALIFY row_number() OVER (PARTITION BY new_code
+                             ORDER BY last_updated DESC, degree_course_code DESC) = 1
+)
+SELECT new_code AS degree_course_code, clean AS degree_course_name, {_OTHER_COURSE_COLS}
+FROM moved
+UNION ALL
+SELECT degree_course_code, degree_course_name, {_OTHER_COURSE_COLS}
+FROM r WHERE NOT (university_id IS NOT NULL AND website_course IS NOT NULL AND has_profile)
+"""
+
+_KW_HIT = "contains(cp.u, upper(replace(k, 'ß', 'ss')))"
+
+AREA_KEYWORD_COVERAGE_SQL = f"""
+WITH kw AS (
+  SELECT DISTINCT source_name, rule.area AS area, unnest(rule.keywords) AS keyword
+  FROM (SELECT source_name, unnest(area_rules) AS rule FROM site_profiles)
+),
+cp AS (
+  SELECT p.source_name, c.degree_course_code,
+         {_duck_upper('c.degree_course_name')} AS u, p.area_rules
+  FROM degree_courses c JOIN site_profiles p ON c.university_id = p.university_id
+),
+firsts AS (
+  SELECT source_name, u,
+         list_filter(area_rules, lambda r: len(list_filter(r.keywords, lambda k: {_KW_HIT})) > 0)[1]
+           AS rule
+  FROM cp
+),
+decided AS (
+  SELECT source_name, rule.area AS area,
+         list_filter(rule.keywords, lambda k: contains(u, upper(replace(k, 'ß', 'ss'))))[1]
+           AS keyword,
+         count(*) AS n
+  FROM firsts WHERE rule IS NOT NULL GROUP BY ALL
+),
+titles AS (
+  SELECT kw.source_name, kw.area, kw.keyword, count(*) AS n
+  FROM kw JOIN cp ON cp.source_name = kw.source_name
+  WHERE contains(cp.u, upper(replace(kw.keyword, 'ß', 'ss')))
+  GROUP BY ALL
+)
+SELECT kw.source_name, kw.area, kw.keyword, coalesce(t.n, 0) AS titles,
+       coalesce(d.n, 0) AS decided
+FROM kw
+LEFT JOIN titles t ON t.source_name = kw.source_name AND t.area = kw.area
+                  AND t.keyword = kw.keyword
+LEFT JOIN decided d ON d.source_name = kw.source_name AND d.area = kw.area
+                   AND d.keyword = kw.keyword
+"""
+

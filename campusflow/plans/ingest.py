@@ -14,6 +14,7 @@ catalog root.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
@@ -27,8 +28,8 @@ from campusflow.operators import items as it
 from campusflow.operators import listing, runs, stats
 from campusflow.operators.merge import isolate_failed, run_time, upsert, winners
 from campusflow.sources.tables import (
-    catalog_scan, read_table, read_text_file, table_path, write_table,
-    write_text_file,
+    catalog_scan, publish_pointer, read_pointer, read_table, read_text_file, table_path,
+    write_table, write_text_file,
 )
 
 COURSE_COLUMNS = [f.name for f in schemas.DEGREE_COURSES.fields]
@@ -65,6 +66,8 @@ def extract(spark: SparkSession, inputs_root: str, names=None,
     if persist:
         items = items.persist(StorageLevel.MEMORY_AND_DISK)
     checked = it.checked_items(items)
+    if persist:
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     records = it.course_records(it.valid_items(checked))
     return Extraction(sources, seeds, scan, items, checked, records)
 
@@ -155,6 +158,7 @@ def ingest_catalog(spark: SparkSession, inputs_root: str, catalog_root: str, run
         write_table(stats.catalog_statistics(unis, courses), run_dir, "catalog_statistics")
         write_checkpoint(spark, inputs_root, run_dir, last_fetch_id)
     finally:
+        ex.checked.unpersist()
         ex.items.unpersist()
     return courses
 
@@ -261,13 +265,13 @@ def resume_ingest(spark: SparkSession, inputs_root: str, catalog_root: str, run_
         merged = upsert(stored, won, "degree_course_code", schemas.DEGREE_COURSES)
     published = f"{run_dir}/published/{uuid.uuid4().hex}"
     write_table(merged, published, "degree_courses")
-    write_text_file(spark, f"{run_dir}/CURRENT", published)
+    publish_pointer(spark, f"{run_dir}/current", f"{time.time_ns():020d}", published)
     return read_table(spark, published, "degree_courses")
 
 
 def published_catalog(spark: SparkSession, run_dir: str) -> str | None:
     """The folder of the last complete catalog a resumable run published."""
-    return read_text_file(spark, f"{run_dir}/CURRENT")
+    return read_pointer(spark, f"{run_dir}/current")
 
 
 def upsert_incoming_courses(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
@@ -281,3 +285,72 @@ def upsert_incoming_courses(spark: SparkSession, root: str, run_dir: str) -> Dat
 
 def table_in(run_dir: str, name: str) -> str:
     return table_path(run_dir, name)
+
+
+# --- SQL stating the merges' results, used to test them --------------------------------------
+
+_UNI_COLS = ", ".join(schemas.INSTITUTION_COLUMNS)
+_REC_COLS = ", ".join(schemas.RECORD_COLUMNS)
+
+
+def _ts(run_ts: datetime) -> str:
+    return f"TIMESTAMPTZ '{run_ts.strftime('%Y-%m-%d %H:%M:%S')}+00'"
+
+
+def upsert_universities_sql(run_ts: datetime, enabled_only: bool = False) -> str:
+    """Stored universities with every profile's institution record merged in."""
+    where = " AND enabled" if enabled_only else ""
+    return f"""
+WITH won AS (
+  SELECT * FROM site_profiles
+  WHERE university_id IS NOT NULL AND university_name IS NOT NULL{where}
+  QUALIFY row_number() OVER (PARTITION BY university_id ORDER BY source_order DESC) = 1
+)
+SELECT {_UNI_COLS}, last_updated FROM universities
+WHERE university_id NOT IN (SELECT university_id FROM won)
+UNION ALL
+SELECT {_UNI_COLS}, {_ts(run_ts)} AS last_updated FROM won
+"""
+
+
+def upsert_courses_sql(run_ts: datetime) -> str:
+    """Stored courses with the latest run's batch merged in."""
+    return f"""
+WITH one AS (SELECT DISTINCT * FROM incoming_courses),
+run AS (SELECT arg_max(run_id, (run_ts, run_id)) AS rid FROM one),
+b AS (
+  SELECT o.*, p.source_order FROM one o LEFT JOIN site_profiles p USING (source_name)
+  WHERE o.run_id = (SELECT rid FROM run) AND o.degree_course_code IS NOT NULL
+),
+won AS (
+  SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY degree_course_code
+    ORDER BY source_order DESC NULLS LAST, seed_pos DESC, item_pos DESC, record_id DESC) = 1
+)
+SELECT {_REC_COLS}, last_updated FROM degree_courses
+WHERE degree_course_code NOT IN (SELECT degree_course_code FROM won)
+UNION ALL
+SELECT {_REC_COLS}, {_ts(run_ts)} AS last_updated FROM won
+"""
+
+
+UPSERT_INCOMING_COURSES_SQL = f"""
+WITH one AS (SELECT DISTINCT * FROM incoming_courses),
+failed AS (
+  SELECT DISTINCT run_id, source_name FROM one
+  WHERE degree_course_code IS NULL OR degree_course_name IS NULL
+),
+ok AS (
+  SELECT o.*, p.source_order FROM one o LEFT JOIN site_profiles p USING (source_name)
+  WHERE NOT EXISTS (SELECT 1 FROM failed f WHERE f.run_id = o.run_id
+                                             AND f.source_name = o.source_name)
+),
+won AS (
+  SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY degree_course_code
+    ORDER BY run_ts DESC, run_id DESC, source_order DESC NULLS LAST, seed_pos DESC,
+             item_pos DESC, record_id DESC) = 1
+)
+SELECT {_REC_COLS}, last_updated FROM degree_courses
+WHERE degree_course_code NOT IN (SELECT degree_course_code FROM won)
+UNION ALL
+SELECT {_REC_COLS}, date_trunc('second', run_ts) AS last_updated FROM won
+"""

@@ -34,16 +34,42 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker or pointer file atomically (write, then rename)."""
+    """Write a small marker file atomically: write a private file, then rename it.
+
+    An existing file is never replaced; writing to a taken path is an error.
+    """
     fs, jpath = _fs_and_path(spark, path)
+    if fs.exists(jpath):
+        raise FileExistsError(path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not fs.rename(tmp, jpath):
+        raise FileExistsError(path)
+
+
+def publish_pointer(spark: SparkSession, folder: str, key: str, text: str) -> None:
+    """Publish a new value under an ordered key; the largest key is the current value.
+
+    Pointers are append-only, so publishing never deletes anything; publishing
+    the same key again (a replayed attempt) keeps the value already there.
+    """
+    fs, jpath = _fs_and_path(spark, f"{folder}/{key}")
     if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+        return
+    write_text_file(spark, f"{folder}/{key}", text)
+
+
+def read_pointer(spark: SparkSession, folder: str) -> str | None:
+    """The value published under the largest key in ``folder``, if any."""
+    fs, jpath = _fs_and_path(spark, folder)
+    if not fs.exists(jpath):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(jpath)]
+    names = sorted(n for n in names if ".tmp-" not in n)
+    return read_text_file(spark, f"{folder}/{names[-1]}") if names else None
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
@@ -117,3 +143,6 @@ def work_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared work root for one run of a job."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+CATALOG_SCAN_SQL = "SELECT * FROM degree_courses"

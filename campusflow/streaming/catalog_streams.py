@@ -18,7 +18,7 @@ from campusflow.operators import items as it
 from campusflow.operators import listing, stats
 from campusflow.operators.merge import run_time, upsert
 from campusflow.plans import ingest
-from campusflow.sources.tables import read_text_file, write_text_file
+from campusflow.sources.tables import publish_pointer, read_pointer
 
 LATE_LIMIT = "72 hours"
 
@@ -97,7 +97,7 @@ def upsert_incoming_stream(spark: SparkSession, records: DataFrame, stored: Data
         spark.read.parquet(f"{version}/degree_courses.parquet") \
             .groupBy("course_area").agg(F.count(F.lit(1)).alias("course_count")) \
             .write.mode("overwrite").parquet(f"{version}/courses_by_area.parquet")
-        write_text_file(spark, f"{out}/CURRENT", version)
+        publish_pointer(spark, f"{out}/current", f"{batch_id:012d}", version)
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -105,7 +105,7 @@ def upsert_incoming_stream(spark: SparkSession, records: DataFrame, stored: Data
 
 
 def current_version(spark: SparkSession, out: str) -> str | None:
-    return read_text_file(spark, f"{out}/CURRENT")
+    return read_pointer(spark, f"{out}/current")
 
 
 # --- listing fetches merged into the catalog ------------------------------------------------
@@ -136,7 +136,7 @@ def ingest_pages_stream(spark: SparkSession, fetches: DataFrame, sources: DataFr
         ok = records.join(broken, "fetch_id", "left_anti")
         cols = schemas.RECORD_COLUMNS + ["fetched_at", "fetch_id", "item_pos"]
         new = ok.select(*cols)
-        prev_path = read_text_file(spark, f"{out}/BEST")
+        prev_path = read_pointer(spark, f"{out}/best_pointer")
         if prev_path is not None:
             new = new.unionByName(spark.read.parquet(prev_path).select(*cols))
         best = new.groupBy("degree_course_code").agg(
@@ -145,7 +145,7 @@ def ingest_pages_stream(spark: SparkSession, fetches: DataFrame, sources: DataFr
         ).select("degree_course_code", "w.*")
         path = f"{best_root}/{batch_id}"
         best.write.mode("overwrite").parquet(path)
-        write_text_file(spark, f"{out}/BEST", path)
+        publish_pointer(spark, f"{out}/best_pointer", f"{batch_id:012d}", path)
 
     writer = fetches.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -154,7 +154,7 @@ def ingest_pages_stream(spark: SparkSession, fetches: DataFrame, sources: DataFr
 
 def catalog_from_pages(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
     """The stored catalog with the stream's best record per code applied."""
-    path = read_text_file(spark, f"{out}/BEST")
+    path = read_pointer(spark, f"{out}/best_pointer")
     if path is None:
         return stored
     best = spark.read.parquet(path).withColumn("last_updated", run_time(F.col("fetched_at")))
