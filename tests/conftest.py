@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 
 from campusflow.session import local_session
 
-TABLES = [
-    "site_profiles", "listing_seeds", "crawled_pages", "incoming_courses", "universities",
-    "degree_courses", "learning_modules", "admission_requirements",
-]
-
 
 def data_dir(*parts: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], *parts)
@@ -37,54 +29,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm(x) for x in v.tolist())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return int(v)
-    return v
-
-
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    pdf = pdf.astype(object).where(pd.notnull(pdf), None) if len(pdf) else pdf
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def assert_same_rows(spark_df, duck_df: pd.DataFrame, columns=None) -> None:
-    """The two results are equal as multisets of rows, columns in the same order."""
-    cols = columns or spark_df.columns
-    assert list(duck_df.columns) == list(cols), (list(duck_df.columns), cols)
-    got = rows_of(spark_df.select(*cols).toPandas())
-    want = rows_of(duck_df)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"\n got {g}\nwant {w}"
