@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from campusflow import schemas
 from campusflow.operators.merge import isolate_failed
+from campusflow.operators.ordered import mark_changes
 
 VALUE_COLUMNS = [c for c in schemas.RECORD_COLUMNS if c != "degree_course_code"]
 
@@ -41,17 +42,18 @@ def course_history_scd2(incoming_ordered: DataFrame) -> DataFrame:
 
     ``incoming_ordered`` holds incoming records once per record_id with their
     source_order. A record starts a new version when any non-key record column
-    differs (null-safely) from the code's previous record; a digest of the
-    values stands for them in the comparison.
+    differs (null-safely, through a digest of the values) from the code's
+    previous record. Changes are found by an ordered scan over range partitions,
+    so a code repeated very often is split over many tasks; only version starts
+    are then numbered and linked per code.
     """
     ok = isolate_failed(incoming_ordered, ["run_id", "source_name"]) \
         .where(F.col("degree_course_code").isNotNull())
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in VALUE_COLUMNS])), 256)
     rows = ok.select("degree_course_code", *HISTORY_ORDER, *VALUE_COLUMNS,
                      digest.alias("_digest"))
-    w = Window.partitionBy("degree_course_code").orderBy(*HISTORY_ORDER)
-    starts = rows.withColumn("_prev", F.lag("_digest").over(w)) \
-        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("_digest")))
+    starts = mark_changes(rows, "degree_course_code", HISTORY_ORDER, "_digest") \
+        .where(F.col("is_start"))
     wv = Window.partitionBy("degree_course_code").orderBy(*HISTORY_ORDER)
     versions = starts.select(
         "degree_course_code",

@@ -123,7 +123,9 @@ def dense_sequence(df: DataFrame, order: Sequence[str], name: str = "seq") -> Da
             )
             seen += n
 
-    local = ordered.mapInArrow(number, local_schema)
+    # Range bounds are sampled from the input, so two evaluations could split it
+    # differently; checkpointing fixes one split for the sizes and the rows.
+    local = ordered.mapInArrow(number, local_schema).checkpoint()
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
