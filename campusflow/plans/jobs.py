@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.text import clean_text
 from campusflow.operators import (
-    approx, crawl, history, learn, listing, quality, runs, sample, similar, stats,
+    approx, crawl, history, learn, listing, modules, quality, runs, sample, similar, stats,
 )
 from campusflow.operators import items as it
 from campusflow.operators.merge import conform_courses
@@ -477,3 +477,17 @@ def detect_course_language(spark, root):
 
 def stratified_course_sample(spark, root, k: int = 5, seed: int = 42):
     return sample.stratified_course_sample(_c(spark, root, "degree_courses"), k, seed)
+
+
+# --- module and requirement tidying ----------------------------------------------------------
+
+def module_language_mix(spark, root):
+    return modules.module_language_mix(spark, _c(spark, root, "learning_modules"))
+
+
+def semester_normalisation(spark, root):
+    return modules.semester_normalisation(spark, _c(spark, root, "learning_modules"))
+
+
+def requirement_text_dedup(spark, root):
+    return modules.requirement_text_dedup(_c(spark, root, "admission_requirements"))
