@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from campusflow.functions.text import alnum_words, name_key
+from campusflow.session import ship_package
 
 # MinHash banding: 20 bands of 5 hashes. A pair with Jaccard similarity 0.8 is
 # a candidate with probability 1 - (1 - 0.8^5)^20 > 0.999; at 0.5 it is 0.47,
@@ -13,6 +17,30 @@ from campusflow.functions.text import alnum_words, name_key
 BANDS = 20
 ROWS_PER_BAND = 5
 MIN_SIMILARITY = 0.8
+SIGNATURE_SEED = 20240901
+
+
+def _hash_family(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """n permutations x -> a*x + b of 64-bit words (a odd, so each is a bijection)."""
+    rng = np.random.default_rng(SIGNATURE_SEED)
+    a = rng.integers(1, 2**63, size=n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    b = rng.integers(0, 2**63, size=n, dtype=np.uint64)
+    return a, b
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _signature(words: pd.Series) -> pd.Series:
+    """MinHash signature of each word set: per permutation, the smallest permuted word hash."""
+    import xxhash
+    a, b = _hash_family(BANDS * ROWS_PER_BAND)
+    out = []
+    with np.errstate(over="ignore"):
+        for ws in words:
+            h = np.fromiter((xxhash.xxh64_intdigest(w) for w in ws), dtype=np.uint64,
+                            count=len(ws))
+            sig = (np.multiply.outer(h, a) + b).min(axis=0)
+            out.append(sig.view(np.int64))
+    return pd.Series(out)
 
 
 def _word_sets(courses: DataFrame) -> DataFrame:
@@ -25,17 +53,14 @@ def _word_sets(courses: DataFrame) -> DataFrame:
 def near_duplicate_titles(courses: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of distinct names within a university whose word sets are nearly equal.
 
-    Each name's word set gets a MinHash signature (seeded xxhash64, all in the
-    JVM); names sharing any band of the signature within a university become
+    Each name's word set gets a MinHash signature (an Arrow-batched numpy step);
+    names sharing any band of the signature within a university become
     candidates, and only candidates get their exact Jaccard similarity. No
     university's names are compared all against all.
     """
+    ship_package(courses.sparkSession)
     sets = _word_sets(courses)
-    n = BANDS * ROWS_PER_BAND
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda i: F.array_min(F.transform(F.col("words"), lambda w: F.xxhash64(w, i))))
-    signed = sets.select("university_id", "name_key", signature.alias("sig"))
+    signed = sets.select("university_id", "name_key", _signature(F.col("words")).alias("sig"))
     bands = signed.select(
         "university_id", "name_key",
         F.posexplode(F.transform(
