@@ -2,42 +2,108 @@
 
 Each job takes a streaming DataFrame (any source: files, a message bus) plus a
 checkpoint folder and an output folder on shared storage. The checkpoint makes
-a restart resume exactly where the last committed micro-batch ended; outputs
-are written per batch id, so a replayed batch overwrites its own output and
-nothing is counted twice.
+a restart resume where the last committed micro-batch ended. Every
+micro-batch writes into a fresh attempt folder and then commits it by
+publishing a pointer under its batch id; a replayed batch that was already
+committed is skipped, and an attempt that never committed is never read. No
+output is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from campusflow import schemas
 from campusflow.operators import items as it
-from campusflow.operators import listing, stats
-from campusflow.operators.merge import run_time, upsert
+from campusflow.operators import listing
+from campusflow.operators.merge import run_time, upsert, winners
 from campusflow.plans import ingest
-from campusflow.sources.tables import publish_pointer, read_pointer
+from campusflow.sources.tables import path_exists, publish_pointer, read_text_file
 
 LATE_LIMIT = "72 hours"
 
 
-def _run(query: StreamingQuery) -> None:
+# --- commits of micro-batch outputs -------------------------------------------------------------
+
+def _key(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+def _is_committed(spark: SparkSession, out: str, batch_id: int) -> bool:
+    return path_exists(spark, f"{out}/committed/{_key(batch_id)}")
+
+
+def _new_attempt(out: str, batch_id: int) -> str:
+    return f"{out}/attempts/{_key(batch_id)}-{uuid.uuid4().hex}"
+
+
+def _commit(spark: SparkSession, out: str, batch_id: int, attempt: str) -> None:
+    publish_pointer(spark, f"{out}/committed", _key(batch_id), attempt)
+
+
+def committed_attempts(spark: SparkSession, out: str) -> list[tuple[int, str]]:
+    """(batch id, attempt folder) of every committed micro-batch, in batch order."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{out}/committed")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if ".tmp-" in name:
+            continue
+        found.append((int(name), read_text_file(spark, st.getPath().toString())))
+    return sorted(found)
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+
+
+def _write_part(df: DataFrame, attempt: str, part: str, batch_id: int) -> None:
+    """Write one dataset of an attempt, each row tagged with the attempt's batch id."""
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(f"{attempt}/{part}")
+
+
+def _read_committed(spark: SparkSession, out: str, part: str,
+                    schema: T.StructType) -> DataFrame | None:
+    """One dataset of every committed attempt, read in one scan, with its batch_id column."""
+    paths = [f"{attempt}/{part}" for _, attempt in committed_attempts(spark, out)]
+    if not paths:
+        return None
+    return spark.read.schema(_with_batch(schema)).parquet(*paths)
+
+
+def _start(records: DataFrame, checkpoint: str, write, available_now: bool,
+           mode: str = "append") -> StreamingQuery:
+    writer = records.writeStream.outputMode(mode).option("checkpointLocation", checkpoint) \
+        .foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an available-now query to consume its input; re-raise its failure."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Rows of per-batch outputs under ``path``, keeping each key's latest batch."""
-    df = spark.read.parquet(path)
-    cols = [c for c in df.columns if c != "batch_id"]
-    won = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("w"))
-    return won.select(*[F.col(f"w.{c}").alias(c) for c in cols])
+# --- fetch counts per hour ------------------------------------------------------------
 
+HOURLY = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("fetches", T.LongType()),
+])
 
-# --- fetch counts per hour ------------------------------------------------------------
 
 def fetch_status_by_hour(fetches: DataFrame, checkpoint: str, out: str,
                          available_now: bool = True) -> StreamingQuery:
@@ -45,9 +111,10 @@ def fetch_status_by_hour(fetches: DataFrame, checkpoint: str, out: str,
 
     Redelivered rows are dropped by fetch_id within the watermark; fetches up
     to 72 hours behind the latest seen still count in their own hour. Each
-    micro-batch writes the windows it changed; a window's last written row is
-    its count, and windows behind the watermark are final and leave the state.
+    micro-batch commits the windows it changed; a window's last committed row
+    is its count, and windows behind the watermark are final and leave the state.
     """
+    spark = fetches.sparkSession
     counts = (
         fetches.select("fetch_id", "fetched_at", "http_status")
         .withWatermark("fetched_at", LATE_LIMIT)
@@ -59,58 +126,144 @@ def fetch_status_by_hour(fetches: DataFrame, checkpoint: str, out: str,
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
+        if _is_committed(spark, out, batch_id):
+            return
+        attempt = _new_attempt(out, batch_id)
+        _write_part(batch, attempt, "windows", batch_id)
+        _commit(spark, out, batch_id, attempt)
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(counts, checkpoint, write, available_now, mode="update")
 
 
 def read_fetch_status_by_hour(spark: SparkSession, out: str) -> DataFrame:
-    return _latest_per_key(spark, f"{out}/updates", ["window_start", "http_status"])
+    rows = _read_committed(spark, out, "windows", HOURLY)
+    if rows is None:
+        return spark.createDataFrame([], HOURLY)
+    won = rows.groupBy("window_start", "http_status").agg(
+        F.max_by(F.struct("window_end", "fetches"), F.col("batch_id")).alias("w"))
+    return won.select("window_start", "w.window_end", "http_status", "w.fetches")
 
 
 # --- incoming records merged into the catalog ------------------------------------------------
 
+CHANGE_SCHEMA = T.StructType(schemas.DEGREE_COURSES.fields
+                             + [T.StructField("present", T.BooleanType())])
+AREA_DELTA = T.StructType([T.StructField("course_area", T.StringType()),
+                           T.StructField("delta", T.LongType())])
+CODES = T.StructType([T.StructField("degree_course_code", T.StringType())])
+
+
 def upsert_incoming_stream(spark: SparkSession, records: DataFrame, stored: DataFrame,
                            profiles: DataFrame, checkpoint: str, out: str,
                            available_now: bool = True) -> StreamingQuery:
     """Keep the course catalog merged with a stream of incoming records.
 
-    Every micro-batch lands in a record log; the catalog is then re-merged from
-    the stored table and the whole log with the batch merge's rules, so a
-    (run, source) batch that fails later is revised out, a late record of an
-    older run never wins over a newer one, and redelivered records change
-    nothing. Each merged version is written under its batch id and published
-    by a pointer file, together with its per-area counts.
+    Each micro-batch appends its records to a record log and re-merges only
+    the codes it touches: its own codes, plus every code of any (run, source)
+    batch it added records to, since a late NULL record can fail a whole batch.
+    For those codes the batch merge's rules are applied over the log (failed
+    batches contribute nothing; the newest run wins; a late record of an older
+    run never displaces a newer one; redelivered records count once). The
+    micro-batch commits the changed rows (tombstones for codes no longer
+    present) and the per-area count deltas they cause, so its work grows with
+    the codes it touches, not with the catalog.
     """
-    log = f"{out}/log"
+    orders = profiles.select("source_name", "source_order")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(["record_id"]).write.mode("overwrite") \
-            .parquet(f"{log}/batch_id={batch_id}")
-        everything = spark.read.schema(schemas.INCOMING_COURSES).parquet(log)
-        merged = ingest.merge_incoming(stored, everything, profiles)
-        version = f"{out}/versions/{batch_id}"
-        merged.write.mode("overwrite").parquet(f"{version}/degree_courses.parquet")
-        spark.read.parquet(f"{version}/degree_courses.parquet") \
-            .groupBy("course_area").agg(F.count(F.lit(1)).alias("course_count")) \
-            .write.mode("overwrite").parquet(f"{version}/courses_by_area.parquet")
-        publish_pointer(spark, f"{out}/current", f"{batch_id:012d}", version)
-
-    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+        if _is_committed(spark, out, batch_id):
+            return
+        attempt = _new_attempt(out, batch_id)
+        _write_part(batch.dropDuplicates(["record_id"]), attempt, "log", batch_id)
+        new = spark.read.schema(_with_batch(schemas.INCOMING_COURSES)) \
+            .parquet(f"{attempt}/log").drop("batch_id")
+        earlier = _read_committed(spark, out, "log", schemas.INCOMING_COURSES)
+        log = new if earlier is None else earlier.drop("batch_id").unionByName(new)
+
+        touched_batches = new.select("run_id", "source_name").distinct()
+        log.join(touched_batches, ["run_id", "source_name"], "left_semi") \
+            .select("degree_course_code").unionByName(new.select("degree_course_code")) \
+            .where(F.col("degree_course_code").isNotNull()).distinct() \
+            .write.parquet(f"{attempt}/codes")
+        codes = spark.read.schema(CODES).parquet(f"{attempt}/codes")
+        candidates = log.join(codes, "degree_course_code", "left_semi") \
+            .dropDuplicates(["record_id"])
+        their_batches = candidates.select("run_id", "source_name").distinct()
+        failed = log.join(their_batches, ["run_id", "source_name"], "left_semi") \
+            .where(F.col("degree_course_code").isNull() | F.col("degree_course_name").isNull()) \
+            .select("run_id", "source_name").distinct()
+        ok = candidates.join(failed, ["run_id", "source_name"], "left_anti") \
+            .join(orders, "source_name", "left")
+        won = winners(ok, "degree_course_code", ingest.INCOMING_ORDER,
+                      schemas.RECORD_COLUMNS + ["run_ts"]) \
+            .withColumn("last_updated", run_time(F.col("run_ts"))).drop("run_ts")
+        now = upsert(stored.join(codes, "degree_course_code", "left_semi"), won,
+                     "degree_course_code", schemas.DEGREE_COURSES) \
+            .withColumn("present", F.lit(True))
+        gone = codes.join(now, "degree_course_code", "left_anti").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "degree_course_code"
+              else F.col("degree_course_code") for f in schemas.DEGREE_COURSES.fields],
+            F.lit(False).alias("present"))
+        _write_part(now.unionByName(gone), attempt, "changes", batch_id)
+
+        before = _state_of(spark, stored, out, codes)
+        after = spark.read.schema(_with_batch(CHANGE_SCHEMA)).parquet(f"{attempt}/changes") \
+            .where(F.col("present"))
+        deltas = before.select("course_area", F.lit(-1).cast("long").alias("delta")) \
+            .unionByName(after.select("course_area", F.lit(1).cast("long").alias("delta"))) \
+            .groupBy("course_area").agg(F.sum("delta").alias("delta"))
+        _write_part(deltas, attempt, "area_deltas", batch_id)
+        _commit(spark, out, batch_id, attempt)
+
+    return _start(records, checkpoint, write, available_now)
+
+
+def _latest_changes(spark: SparkSession, out: str) -> DataFrame | None:
+    changes = _read_committed(spark, out, "changes", CHANGE_SCHEMA)
+    if changes is None:
+        return None
+    cols = [f.name for f in CHANGE_SCHEMA.fields if f.name != "degree_course_code"]
+    return changes.groupBy("degree_course_code").agg(
+        F.max_by(F.struct(*cols), F.col("batch_id")).alias("c")) \
+        .select("degree_course_code", "c.*")
+
+
+def _state_of(spark: SparkSession, stored: DataFrame, out: str, codes: DataFrame) -> DataFrame:
+    """Current rows of the given codes: their latest committed change, else the stored row."""
+    latest = _latest_changes(spark, out)
+    mine = stored.join(codes, "degree_course_code", "left_semi")
+    if latest is None:
+        return mine
+    latest = latest.join(codes, "degree_course_code", "left_semi")
+    keep = mine.join(latest.select("degree_course_code"), "degree_course_code", "left_anti")
+    names = [f.name for f in schemas.DEGREE_COURSES.fields]
+    return keep.unionByName(latest.where(F.col("present")).select(*names))
+
+
+def catalog_of(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
+    """The catalog as merged so far: stored rows overlaid with the latest change per code."""
+    latest = _latest_changes(spark, out)
+    if latest is None:
+        return stored
+    names = [f.name for f in schemas.DEGREE_COURSES.fields]
+    keep = stored.join(latest.select("degree_course_code"), "degree_course_code", "left_anti")
+    return keep.unionByName(latest.where(F.col("present")).select(*names))
 
 
-def current_version(spark: SparkSession, out: str) -> str | None:
-    return read_pointer(spark, f"{out}/current")
+def courses_by_area_of(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
+    """Per-area counts kept current: the stored counts plus every committed delta."""
+    base = stored.groupBy("course_area").agg(F.count(F.lit(1)).alias("delta"))
+    deltas = _read_committed(spark, out, "area_deltas", AREA_DELTA)
+    if deltas is not None:
+        base = base.unionByName(deltas.drop("batch_id"))
+    return base.groupBy("course_area").agg(F.sum("delta").cast("long").alias("course_count")) \
+        .where(F.col("course_count") > 0)
 
 
 # --- listing fetches merged into the catalog ------------------------------------------------
 
 PAGE_ORDER = ["fetched_at", "fetch_id", "item_pos"]
+BEST_COLUMNS = schemas.RECORD_COLUMNS + ["fetched_at", "fetch_id", "item_pos"]
 
 
 def ingest_pages_stream(spark: SparkSession, fetches: DataFrame, sources: DataFrame,
@@ -120,61 +273,40 @@ def ingest_pages_stream(spark: SparkSession, fetches: DataFrame, sources: DataFr
 
     Each fetch is extracted as its seed's page. Per code the record of the
     greatest (fetched_at, fetch_id, item_pos) wins; that order is total, so each
-    micro-batch only max-merges its winners into the best rows so far, and a
-    late fetch can never displace a later one. A fetch with any record missing
-    its name or code contributes nothing.
+    micro-batch commits only its own winners, and the winner over all committed
+    batches is a max, whatever order fetches arrive in: a late fetch never
+    displaces a later one, and a redelivered fetch changes nothing. A fetch with
+    any record missing its name or code contributes nothing.
     """
     seed_list = listing.seed_urls(sources, seeds)
-    best_root = f"{out}/best"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if _is_committed(spark, out, batch_id):
+            return
         fetched = listing.fetches_of_seeds(seed_list, batch)
         records = it.course_records(it.valid_items(it.checked_items(
             it.listing_items(fetched, sources, capped=True))))
         broken = records.where(F.col("degree_course_code").isNull()
                                | F.col("degree_course_name").isNull()).select("fetch_id").distinct()
-        ok = records.join(broken, "fetch_id", "left_anti")
-        cols = schemas.RECORD_COLUMNS + ["fetched_at", "fetch_id", "item_pos"]
-        new = ok.select(*cols)
-        prev_path = read_pointer(spark, f"{out}/best_pointer")
-        if prev_path is not None:
-            new = new.unionByName(spark.read.parquet(prev_path).select(*cols))
-        best = new.groupBy("degree_course_code").agg(
-            F.max_by(F.struct(*[c for c in cols if c != "degree_course_code"]),
+        ok = records.join(broken, "fetch_id", "left_anti").select(*BEST_COLUMNS)
+        best = ok.groupBy("degree_course_code").agg(
+            F.max_by(F.struct(*[c for c in BEST_COLUMNS if c != "degree_course_code"]),
                      F.struct(*PAGE_ORDER)).alias("w")
         ).select("degree_course_code", "w.*")
-        path = f"{best_root}/{batch_id}"
-        best.write.mode("overwrite").parquet(path)
-        publish_pointer(spark, f"{out}/best_pointer", f"{batch_id:012d}", path)
+        attempt = _new_attempt(out, batch_id)
+        _write_part(best, attempt, "best", batch_id)
+        _commit(spark, out, batch_id, attempt)
 
-    writer = fetches.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(fetches, checkpoint, write, available_now)
 
 
 def catalog_from_pages(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
     """The stored catalog with the stream's best record per code applied."""
-    path = read_pointer(spark, f"{out}/best_pointer")
-    if path is None:
+    paths = [f"{attempt}/best" for _, attempt in committed_attempts(spark, out)]
+    if not paths:
         return stored
-    best = spark.read.parquet(path).withColumn("last_updated", run_time(F.col("fetched_at")))
+    best = spark.read.parquet(*paths).drop("batch_id").groupBy("degree_course_code").agg(
+        F.max_by(F.struct(*[c for c in BEST_COLUMNS if c != "degree_course_code"]),
+                 F.struct(*PAGE_ORDER)).alias("w")
+    ).select("degree_course_code", "w.*").withColumn("last_updated", run_time(F.col("fetched_at")))
     return upsert(stored, best, "degree_course_code", schemas.DEGREE_COURSES)
-
-
-def courses_by_area_of(spark: SparkSession, out: str) -> DataFrame:
-    version = current_version(spark, out)
-    return spark.read.parquet(f"{version}/courses_by_area.parquet")
-
-
-def catalog_of(spark: SparkSession, out: str) -> DataFrame:
-    version = current_version(spark, out)
-    return spark.read.parquet(f"{version}/degree_courses.parquet")
-
-
-def stats_of(spark: SparkSession, universities: DataFrame, out: str) -> DataFrame:
-    return stats.catalog_statistics(universities, catalog_of(spark, out))
-
-
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an available-now query to consume its input; re-raise its failure."""
-    _run(query)
