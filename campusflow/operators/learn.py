@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.text import clean_text
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 HOLD_OUT_BUCKETS = 5  # one bucket of five is held out: 20%
 
 
