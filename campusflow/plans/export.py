@@ -39,13 +39,6 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-RESULT_SCHEMA = T.StructType([
-    T.StructField("dataset", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("export_date", T.TimestampType()),
-])
-
-
 def stamp(run_ts: datetime) -> str:
     """Folder name of a run's exports: its run time as yyyyMMdd_HHmmss."""
     return run_ts.strftime("%Y%m%d_%H%M%S")

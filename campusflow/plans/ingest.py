@@ -28,13 +28,10 @@ from campusflow.operators import items as it
 from campusflow.operators import listing, runs, stats
 from campusflow.operators.merge import isolate_failed, run_time, upsert, winners
 from campusflow.sources.tables import (
-    catalog_scan, publish_pointer, read_pointer, read_table, read_text_file, table_path,
-    write_table, write_text_file,
+    catalog_scan, publish_pointer, read_pointer, read_table, read_text_file, write_table,
+    write_text_file,
 )
 
-COURSE_COLUMNS = [f.name for f in schemas.DEGREE_COURSES.fields]
-UNIVERSITY_COLUMNS = [f.name for f in schemas.UNIVERSITIES.fields]
-
 
 @dataclass
 class Extraction:
@@ -283,9 +280,6 @@ def upsert_incoming_courses(spark: SparkSession, root: str, run_dir: str) -> Dat
     return read_table(spark, run_dir, "degree_courses")
 
 
-def table_in(run_dir: str, name: str) -> str:
-    return table_path(run_dir, name)
-
 
 # --- SQL stating the merges' results, used to test them --------------------------------------
 

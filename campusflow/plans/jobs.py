@@ -14,7 +14,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.functions.text import clean_text
 from campusflow.operators import (
     approx, crawl, history, learn, listing, modules, quality, runs, sample, similar, stats,
 )
@@ -389,9 +388,6 @@ def restart_ingest(spark, root, run_ts: datetime = RUN_TS, names=None):
     return ingest.resume_ingest(spark, root, root, new_output_dir(spark, "ingest"), run_ts, names)
 
 
-def clean_name_column(df: DataFrame) -> DataFrame:
-    return df.withColumn("degree_course_name", clean_text(F.col("degree_course_name")))
-
 
 # --- history --------------------------------------------------------------------------------
 
