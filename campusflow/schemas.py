@@ -1,6 +1,6 @@
 """Fixed schemas of the catalog tables and of the job's inputs.
 
-The catalog schemas are the storage contract: every reader applies them, every
+The catalog schemas fix how tables are stored: every reader applies them, every
 writer produces them, and no table is ever inferred or migrated.
 """
 
