@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from campusflow import schemas
 from campusflow.session import ship_package
+from campusflow.sources.tables import ensure_checkpoint_dir
 
 
 def run_time(run_ts: datetime | str | Column) -> Column:
@@ -103,6 +104,7 @@ def dense_sequence(df: DataFrame, order: Sequence[str], name: str = "seq") -> Da
     count is fixed so adaptive execution keeps the range partitions as they are.
     """
     ship_package(df.sparkSession)
+    ensure_checkpoint_dir(df.sparkSession)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     local_schema = T.StructType(ordered.schema.fields + [

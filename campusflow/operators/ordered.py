@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campusflow.session import ship_package
+from campusflow.sources.tables import ensure_checkpoint_dir
 
 
 def mark_changes(df: DataFrame, key: str, order: Sequence[str], value: str,
@@ -26,6 +27,7 @@ def mark_changes(df: DataFrame, key: str, order: Sequence[str], value: str,
     """Add ``flag``: true on a key's first row and wherever ``value`` differs from
     the previous row of the same key in ``order``. ``value`` must be non-NULL."""
     ship_package(df.sparkSession)
+    ensure_checkpoint_dir(df.sparkSession)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(parts, key, *order).sortWithinPartitions(key, *order)
     schema = T.StructType(ordered.schema.fields + [

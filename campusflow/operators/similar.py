@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from campusflow.functions.text import alnum_words, name_key
 from campusflow.session import ship_package
+from campusflow.sources.tables import ensure_checkpoint_dir
 
 # MinHash banding: 20 bands of 5 hashes. A pair with Jaccard similarity 0.8 is
 # a candidate with probability 1 - (1 - 0.8^5)^20 > 0.999; at 0.5 it is 0.47,
@@ -92,6 +93,7 @@ def course_duplicate_clusters(courses: DataFrame) -> DataFrame:
     pairs; each round's labels are checkpointed so lineage stays short, and
     rounds continue until no label changes.
     """
+    ensure_checkpoint_dir(courses.sparkSession)
     nodes = courses.select(
         "degree_course_code", "university_id", "website_course",
         name_key(F.col("degree_course_name")).alias("nk"))

@@ -47,7 +47,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
         .config("spark.driver.memory", "8g")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+    # spark.checkpoint.dir is fixed when the session starts; a folder given here
+    # is used only when the session names none.
+    has_dir = spark.conf.get("spark.checkpoint.dir", None) \
+        or spark.sparkContext._jsc.sc().getCheckpointDir().isDefined()
+    if checkpoint_dir and not has_dir:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark

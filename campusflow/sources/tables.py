@@ -140,6 +140,17 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint()`` write to the session's shared checkpoint folder.
+
+    The folder is the one the session names in ``spark.checkpoint.dir``; it is
+    applied to the Spark context when the context has none yet.
+    """
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        return
+    spark.sparkContext.setCheckpointDir(work_root(spark))
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared work root for one run of a job."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
