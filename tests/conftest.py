@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
 from campusflow.session import local_session
-
-
-def data_dir(*parts: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], *parts)
+from sqlcheck import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -8,6 +8,11 @@ import os
 import duckdb
 import pandas as pd
 
+def data_dir(*parts: str) -> str:
+    """A folder of test tables under TEST_DATA_DIR (which holds sf0.001, sf0.01, sf0.1, odd)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], *parts)
+
+
 TABLES = [
     "site_profiles", "listing_seeds", "crawled_pages", "incoming_courses", "universities",
     "degree_courses", "learning_modules", "admission_requirements",

@@ -15,7 +15,7 @@ from campusflow.functions.text import clean_text
 from campusflow.operators import approx, learn, sample, similar
 from campusflow.sources.tables import catalog_scan
 
-from conftest import data_dir
+from sqlcheck import data_dir
 
 
 @pytest.fixture(scope="module")

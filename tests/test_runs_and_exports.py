@@ -15,7 +15,7 @@ from campusflow.operators.merge import conform_courses
 from campusflow.plans import export, ingest
 from campusflow.sources.tables import catalog_scan, read_table
 
-from conftest import data_dir
+from sqlcheck import data_dir
 from sqlcheck import rows_of
 
 RUN_TS = datetime(2026, 1, 2, tzinfo=timezone.utc)
