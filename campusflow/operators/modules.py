@@ -134,3 +134,89 @@ SELECT requirement_id, sentences, CAST(len(all_s) - len(sentences) AS BIGINT) AS
        array_to_string(sentences, ' ') AS description
 FROM d
 """
+
+
+# Function words that mark a sentence's language (lower case); words shared by
+# the languages, such as 'in', are left out.
+SENTENCE_WORDS = {
+    "English": ["the", "of", "and", "to", "a", "is", "are", "must", "or", "with", "be",
+                "by", "at", "for", "an", "their", "than"],
+    "German": ["der", "die", "das", "und", "mit", "ist", "sind", "werden", "für", "von",
+               "ein", "eine", "benötigen", "nicht", "oder"],
+    "Italian": ["il", "lo", "la", "di", "della", "del", "deve", "una", "un", "e", "per",
+                "con", "dei", "delle", "sono", "essere"],
+}
+
+
+def requirement_sentence_languages(spark: SparkSession, requirements: DataFrame) -> DataFrame:
+    """The language of each distinct sentence of each requirement description.
+
+    Sentences are split as in ``requirement_text_dedup``; each sentence's words
+    vote through short lists of function words, and the language with the most
+    hits wins (ties by name); a sentence with no hit is 'unknown'.
+    """
+    vocab = spark.createDataFrame(
+        [(w, lang) for lang, ws in SENTENCE_WORDS.items() for w in ws],
+        "word string, language string")
+    sentences = requirements.select(
+        "requirement_id",
+        F.posexplode(F.array_distinct(_sentences(F.col("requirement_description"))))
+        .alias("sentence_pos", "sentence"))
+    words = sentences.select(
+        "requirement_id", "sentence_pos",
+        F.explode(F.regexp_extract_all(F.lower("sentence"), F.lit("\\p{L}+"), 0)).alias("word"))
+    votes = words.join(F.broadcast(vocab), "word").groupBy(
+        "requirement_id", "sentence_pos", "language").agg(F.count(F.lit(1)).alias("hits"))
+    # At most one vote row per language, so each sentence's list is short.
+    best = votes.groupBy("requirement_id", "sentence_pos").agg(
+        F.get(F.sort_array(F.collect_list(F.struct((-F.col("hits")).alias("neg"), "language"))),
+              0).alias("b"))
+    return sentences.join(best, ["requirement_id", "sentence_pos"], "left").select(
+        "requirement_id", F.col("sentence_pos").cast("int"), "sentence",
+        F.coalesce(F.col("b.language"), F.lit("unknown")).alias("language"),
+        F.coalesce(-F.col("b.neg"), F.lit(0)).cast("bigint").alias("hits"))
+
+
+def _sentence_languages_sql() -> str:
+    vocab = ", ".join(f"('{w}', '{lang}')" for lang, ws in SENTENCE_WORDS.items() for w in ws)
+    return f"""
+WITH vocab(word, language) AS (VALUES {vocab}),
+s AS (
+  SELECT requirement_id,
+         list_filter(list_transform(
+           regexp_split_to_array(
+             regexp_replace(requirement_description, '([.!?]){WHITESPACE_CLASS}+', '\\1' || chr(10), 'g'),
+             '[\\n\\r]+'),
+           lambda p: regexp_replace(p, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')),
+           lambda p: p <> '') AS all_s
+  FROM admission_requirements
+),
+d AS (
+  SELECT requirement_id, list_filter(all_s, lambda x, i: list_position(all_s, x) = i) AS ss
+  FROM s
+),
+sent AS (
+  SELECT requirement_id, CAST(generate_subscripts(ss, 1) - 1 AS INTEGER) AS sentence_pos,
+         unnest(ss) AS sentence
+  FROM d
+),
+words AS (
+  SELECT requirement_id, sentence_pos,
+         unnest(regexp_extract_all(lower(sentence), '\\p{{L}}+')) AS word
+  FROM sent
+),
+votes AS (
+  SELECT requirement_id, sentence_pos, language, count(*) AS hits
+  FROM words JOIN vocab USING (word) GROUP BY ALL
+),
+best AS (
+  SELECT * FROM votes QUALIFY row_number() OVER (
+    PARTITION BY requirement_id, sentence_pos ORDER BY hits DESC, language) = 1
+)
+SELECT s.requirement_id, s.sentence_pos, s.sentence, coalesce(b.language, 'unknown') AS language,
+       coalesce(b.hits, 0) AS hits
+FROM sent s LEFT JOIN best b USING (requirement_id, sentence_pos)
+"""
+
+
+REQUIREMENT_SENTENCE_LANGUAGES_SQL = _sentence_languages_sql()

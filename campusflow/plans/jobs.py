@@ -487,3 +487,7 @@ def semester_normalisation(spark, root):
 
 def requirement_text_dedup(spark, root):
     return modules.requirement_text_dedup(_c(spark, root, "admission_requirements"))
+
+
+def requirement_sentence_languages(spark, root):
+    return modules.requirement_sentence_languages(spark, _c(spark, root, "admission_requirements"))
