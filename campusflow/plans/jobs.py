@@ -18,7 +18,7 @@ from campusflow.operators import (
     approx, crawl, history, learn, listing, modules, quality, runs, sample, similar, stats,
 )
 from campusflow.operators import items as it
-from campusflow.operators.merge import conform_courses
+from campusflow.operators.merge import conform_courses, isolate_failed
 from campusflow.plans import export, ingest
 from campusflow.sources.tables import catalog_scan, new_output_dir, read_table
 
@@ -336,7 +336,6 @@ def conform_batch(spark, root):
 
 
 def isolate_failed_sources(spark, root):
-    from campusflow.operators.merge import isolate_failed
     one = _t(spark, root, "incoming_courses").dropDuplicates(["record_id"])
     return isolate_failed(one, ["run_id", "source_name"]).select("record_id", "run_id",
                                                                 "source_name")
