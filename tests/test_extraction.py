@@ -5,6 +5,10 @@ The pages, sites and titles below are made up for the tests.
 
 from __future__ import annotations
 
+import html as html_lib
+import os
+import re
+
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -250,3 +254,54 @@ def test_batch_sequence_is_dense_and_ordered(run):
     keys = [(r.source_name, r.seed_pos, r.item_pos) for r in rows]
     order = {"linky": 0, "heady": 1, "capped": 2, "broken": 3}
     assert keys == sorted(keys, key=lambda k: (order[k[0]], k[1], k[2]))
+
+
+# --- the stored pages against an independent tag scan --------------------------------------------
+
+_HIDDEN = re.compile(r"<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>", re.S | re.I)
+_START = re.compile(r"<([a-zA-Z][a-zA-Z0-9]*)((?:\s+[^>]*?)?)\s*/?>")
+_ATTR = re.compile(r"""([a-zA-Z_:][-a-zA-Z0-9_:.]*)\s*=\s*("([^"]*)"|'([^']*)'|([^\s>]+))""")
+
+
+def _scan_counts(html_text, selectors):
+    """Matches per selector rank by scanning start tags with regular expressions."""
+    body = _HIDDEN.sub("", html_text)
+    counts = {}
+    for m in _START.finditer(body):
+        tag = m.group(1).lower()
+        attrs = {}
+        for a in _ATTR.finditer(m.group(2) or ""):
+            name = a.group(1).lower()
+            value = a.group(3) if a.group(3) is not None else (
+                a.group(4) if a.group(4) is not None else a.group(5))
+            attrs.setdefault(name, html_lib.unescape(value))
+        for rank, sel in enumerate(selectors):
+            if tag != (sel["tag"] or "").lower():
+                continue
+            if sel["class_token"] is not None and sel["class_token"] not in attrs.get("class", "").split():
+                continue
+            if sel["href_regex"] is not None and (
+                    "href" not in attrs or re.search(sel["href_regex"], attrs["href"]) is None):
+                continue
+            counts[rank] = counts.get(rank, 0) + 1
+    return counts
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_selector_matches_agree_with_a_tag_scan(spark, scale):
+    from campusflow.plans import jobs
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    by_class = jobs.items_by_class(spark, root).groupBy("source_name", "seed_pos", "selector_rank") \
+        .count().collect()
+    by_href = jobs.items_by_href(spark, root).groupBy("source_name", "seed_pos", "selector_rank") \
+        .count().collect()
+    got = {(r.source_name, r.seed_pos, r.selector_rank): r["count"] for r in by_class + by_href}
+    pages = jobs.page_scan(spark, root).where("status = 'ok'").select(
+        "source_name", "seed_pos", "html").collect()
+    selectors = {r.source_name: [s.asDict() for s in r.selectors] for r in
+                 listing.select_sources(jobs._t(spark, root, "site_profiles")).collect()}
+    want = {}
+    for p in pages:
+        for rank, n in _scan_counts(p.html, selectors[p.source_name]).items():
+            want[(p.source_name, p.seed_pos, rank)] = n
+    assert got == want
