@@ -148,8 +148,6 @@ def read_fetch_status_by_hour(spark: SparkSession, out: str) -> DataFrame:
 
 CHANGE_SCHEMA = T.StructType(schemas.DEGREE_COURSES.fields
                              + [T.StructField("present", T.BooleanType())])
-AREA_DELTA = T.StructType([T.StructField("course_area", T.StringType()),
-                           T.StructField("delta", T.LongType())])
 CODES = T.StructType([T.StructField("degree_course_code", T.StringType())])
 
 
@@ -164,9 +162,9 @@ def upsert_incoming_stream(spark: SparkSession, records: DataFrame, stored: Data
     For those codes the batch merge's rules are applied over the log (failed
     batches contribute nothing; the newest run wins; a late record of an older
     run never displaces a newer one; redelivered records count once). The
-    micro-batch commits the changed rows (tombstones for codes no longer
-    present) and the per-area count deltas they cause, so its work grows with
-    the codes it touches, not with the catalog.
+    micro-batch commits only the changed rows (tombstones for codes no longer
+    present), so its merge and its writes grow with the codes it touches, not
+    with the catalog.
     """
     orders = profiles.select("source_name", "source_order")
 
@@ -205,14 +203,6 @@ def upsert_incoming_stream(spark: SparkSession, records: DataFrame, stored: Data
               else F.col("degree_course_code") for f in schemas.DEGREE_COURSES.fields],
             F.lit(False).alias("present"))
         _write_part(now.unionByName(gone), attempt, "changes", batch_id)
-
-        before = _state_of(spark, stored, out, codes)
-        after = spark.read.schema(_with_batch(CHANGE_SCHEMA)).parquet(f"{attempt}/changes") \
-            .where(F.col("present"))
-        deltas = before.select("course_area", F.lit(-1).cast("long").alias("delta")) \
-            .unionByName(after.select("course_area", F.lit(1).cast("long").alias("delta"))) \
-            .groupBy("course_area").agg(F.sum("delta").alias("delta"))
-        _write_part(deltas, attempt, "area_deltas", batch_id)
         _commit(spark, out, batch_id, attempt)
 
     return _start(records, checkpoint, write, available_now)
@@ -228,18 +218,6 @@ def _latest_changes(spark: SparkSession, out: str) -> DataFrame | None:
         .select("degree_course_code", "c.*")
 
 
-def _state_of(spark: SparkSession, stored: DataFrame, out: str, codes: DataFrame) -> DataFrame:
-    """Current rows of the given codes: their latest committed change, else the stored row."""
-    latest = _latest_changes(spark, out)
-    mine = stored.join(codes, "degree_course_code", "left_semi")
-    if latest is None:
-        return mine
-    latest = latest.join(codes, "degree_course_code", "left_semi")
-    keep = mine.join(latest.select("degree_course_code"), "degree_course_code", "left_anti")
-    names = [f.name for f in schemas.DEGREE_COURSES.fields]
-    return keep.unionByName(latest.where(F.col("present")).select(*names))
-
-
 def catalog_of(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
     """The catalog as merged so far: stored rows overlaid with the latest change per code."""
     latest = _latest_changes(spark, out)
@@ -251,13 +229,9 @@ def catalog_of(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
 
 
 def courses_by_area_of(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
-    """Per-area counts kept current: the stored counts plus every committed delta."""
-    base = stored.groupBy("course_area").agg(F.count(F.lit(1)).alias("delta"))
-    deltas = _read_committed(spark, out, "area_deltas", AREA_DELTA)
-    if deltas is not None:
-        base = base.unionByName(deltas.drop("batch_id"))
-    return base.groupBy("course_area").agg(F.sum("delta").cast("long").alias("course_count")) \
-        .where(F.col("course_count") > 0)
+    """Per-area counts of the catalog as of the last committed micro-batch."""
+    return catalog_of(spark, stored, out).groupBy("course_area") \
+        .agg(F.count(F.lit(1)).alias("course_count"))
 
 
 # --- listing fetches merged into the catalog ------------------------------------------------
