@@ -305,3 +305,83 @@ def test_selector_matches_agree_with_a_tag_scan(spark, scale):
         for rank, n in _scan_counts(p.html, selectors[p.source_name]).items():
             want[(p.source_name, p.seed_pos, rank)] = n
     assert got == want
+
+
+def _scan_items(html_text, selector, heading_tags, anchor_style):
+    """(title, href, has_title) of each match of one selector, by regular expressions."""
+    body = _HIDDEN.sub("", html_text)
+    tag = selector["tag"].lower()
+    element = re.compile(rf"<{tag}\b([^>]*)>(.*?)</{tag}\s*>", re.S | re.I)
+    heads = "|".join(heading_tags or [])
+
+    def text(fragment):
+        return html_lib.unescape(re.sub(r"<[^>]+>", "", fragment))
+
+    def attr(attrs, name):
+        for a in _ATTR.finditer(attrs):
+            if a.group(1).lower() == name:
+                v = a.group(3) if a.group(3) is not None else (
+                    a.group(4) if a.group(4) is not None else a.group(5))
+                return html_lib.unescape(v)
+        return None
+
+    found = []
+    for m in element.finditer(body):
+        attrs, inner = m.group(1), m.group(2)
+        if selector["class_token"] is not None and \
+                selector["class_token"] not in (attr(attrs, "class") or "").split():
+            continue
+        if selector["href_regex"] is not None:
+            h = attr(attrs, "href")
+            if h is None or re.search(selector["href_regex"], h) is None:
+                continue
+        first_a = re.search(r"<a\b([^>]*)>(.*?)</a\s*>", inner, re.S | re.I)
+        if anchor_style:
+            if tag == "a":
+                found.append((text(inner), attr(attrs, "href"), True))
+            elif first_a:
+                found.append((text(first_a.group(2)), attr(first_a.group(1), "href"), True))
+            else:
+                found.append((None, None, False))
+        else:
+            h = re.search(rf"<({heads})\b[^>]*>(.*?)</\1\s*>", inner, re.S | re.I) if heads else None
+            href = attr(first_a.group(1), "href") if first_a else None
+            found.append((text(h.group(2)) if h else None, href if first_a else "", h is not None))
+    return found
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_course_records_agree_with_a_regex_extraction(spark, scale):
+    from urllib.parse import urljoin
+
+    from campusflow.plans import jobs
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    records = {(r.source_name, r.seed_pos, r.item_pos): (r.degree_course_name, r.website_course)
+               for r in jobs.course_records(spark, root).collect()}
+    chosen = {(r.source_name, r.seed_pos): r.selector_rank
+              for r in jobs.selector_fallback(spark, root).collect()}
+    pages = jobs.page_scan(spark, root).where("status = 'ok'").select(
+        "source_name", "seed_pos", "html").collect()
+    profiles = {r.source_name: r for r in
+                listing.select_sources(jobs._t(spark, root, "site_profiles")).collect()}
+    want = {}
+    for p in pages:
+        rank = chosen[(p.source_name, p.seed_pos)]
+        if rank is None:
+            continue
+        prof = profiles[p.source_name]
+        items = _scan_items(p.html, prof.selectors[rank].asDict(), prof.heading_tags,
+                            prof.title_from == "anchor")
+        cap = prof.max_items if prof.max_items is not None else len(items)
+        for pos, (title, href, has_title) in enumerate(items[:cap]):
+            if not has_title:
+                continue
+            if prof.title_from != "anchor" and href == "":
+                link = ""
+            else:
+                try:
+                    link = urljoin(prof.base_url, href or "")
+                except ValueError:
+                    continue
+            want[(p.source_name, p.seed_pos, pos)] = (" ".join(title.split()), link)
+    assert records == want
