@@ -210,6 +210,7 @@ def commit_source_batches(spark: SparkSession, inputs_root: str, run_dir: str,
     nothing visible.
     """
     ex = extract(spark, inputs_root, names)
+    # One row per source site, so the names of a group are a short list.
     chosen = [r["source_name"] for r in ex.sources.select("source_name").collect()]
     attempt = uuid.uuid4().hex
     out = f"{run_dir}/batches/{attempt}"
