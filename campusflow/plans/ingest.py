@@ -236,18 +236,17 @@ def _committed_batches(spark: SparkSession, run_dir: str) -> DataFrame | None:
     return spark.read.parquet(*batches)
 
 
-RESUME_GROUP = 16  # sources extracted and committed together by a resumable run
-
-
 def resume_ingest(spark: SparkSession, inputs_root: str, catalog_root: str, run_dir: str,
-                  run_ts: datetime, names=None, group_size: int = RESUME_GROUP) -> DataFrame:
+                  run_ts: datetime, names=None, group_size: int | None = None) -> DataFrame:
     """Run, or resume, an ingest so the catalog ends as if it had never stopped.
 
     Sources already committed in ``run_dir`` are skipped; the rest are
-    extracted and committed in groups of ``group_size`` sources, in run order,
-    so a stop loses at most one group's work. Then all committed batches are
-    merged at once into the stored catalog and published by writing a pointer
-    to the complete table. Re-running after any stop converges on the same table.
+    extracted and committed together, or in groups of ``group_size`` sources in
+    run order, so a stop loses at most one group's work. Each group scans the
+    stored pages again, so groups trade scans for finer progress. Then all
+    committed batches are merged at once into the stored catalog and published
+    by writing a pointer to the complete table. Re-running after any stop
+    converges on the same table.
     """
     profiles = read_table(spark, inputs_root, "site_profiles")
     # One row per source site, so the names of a run are a short list.
@@ -255,8 +254,9 @@ def resume_ingest(spark: SparkSession, inputs_root: str, catalog_root: str, run_
               .orderBy("source_order", "source_name").select("source_name").collect()]
     done = committed_sources(spark, run_dir)
     todo = [n for n in wanted if n not in done]
-    for start in range(0, len(todo), max(1, group_size)):
-        commit_source_batches(spark, inputs_root, run_dir, todo[start:start + group_size])
+    step = max(1, group_size or len(todo) or 1)
+    for start in range(0, len(todo), step):
+        commit_source_batches(spark, inputs_root, run_dir, todo[start:start + step])
     batch = _committed_batches(spark, run_dir)
     stored = catalog_scan(spark, catalog_root, "degree_courses")
     if batch is None:

@@ -81,6 +81,11 @@ def test_resumed_run_equals_an_unstopped_run(spark, small, first_run):
     assert same(out, ingest.resume_ingest(spark, small, small, run, RUN_TS))
 
 
+def test_resume_in_groups_equals_one_pass(spark, small, first_run):
+    _, out = first_run
+    assert same(out, ingest.resume_ingest(spark, small, small, fresh(), RUN_TS, group_size=5))
+
+
 def test_incremental_run_with_its_checkpoint_changes_nothing(spark, small):
     run = fresh()
     first = ingest.ingest_catalog(spark, small, small, run, RUN_TS, last_fetch_id=-1)
