@@ -151,3 +151,35 @@ FROM (
 )
 QUALIFY rank <= 10
 """
+
+
+def audit_timestamps(universities: DataFrame, courses: DataFrame) -> DataFrame:
+    """Rows per table and per write time, with that time's run stamp (yyyyMMdd_HHmmss).
+
+    Every written row carries its run's time truncated to the second, so the
+    write times of a table say which runs wrote how many of its rows; the stamp
+    is the folder name the same run gives its exports (UTC wall-clock time).
+    """
+    def per_table(df: DataFrame, name: str) -> DataFrame:
+        at = F.date_trunc("second", F.col("last_updated"))
+        stamp = F.date_format(F.to_utc_timestamp("written_at", F.current_timezone()),
+                              "yyyyMMdd_HHmmss")
+        return df.groupBy(at.alias("written_at")).agg(F.count(F.lit(1)).alias("rows")) \
+            .select(F.lit(name).alias("table_name"), "written_at", stamp.alias("run_stamp"),
+                    "rows")
+
+    return per_table(universities, "universities").unionByName(
+        per_table(courses, "degree_courses"))
+
+
+AUDIT_TIMESTAMPS_SQL = """
+SELECT table_name, written_at, strftime(written_at AT TIME ZONE 'UTC', '%Y%m%d_%H%M%S') AS run_stamp,
+       count(*) AS rows
+FROM (
+  SELECT 'universities' AS table_name, date_trunc('second', last_updated) AS written_at
+  FROM universities
+  UNION ALL
+  SELECT 'degree_courses', date_trunc('second', last_updated) FROM degree_courses
+)
+GROUP BY table_name, written_at
+"""

@@ -490,3 +490,8 @@ def requirement_text_dedup(spark, root):
 
 def requirement_sentence_languages(spark, root):
     return modules.requirement_sentence_languages(spark, _c(spark, root, "admission_requirements"))
+
+
+def audit_timestamps(spark, root):
+    return stats.audit_timestamps(_c(spark, root, "universities"),
+                                  _c(spark, root, "degree_courses"))
