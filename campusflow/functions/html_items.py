@@ -140,13 +140,15 @@ def match_selector(doc: ElementIndex, selector: dict) -> list[int]:
 ANCHOR = frozenset({"a"})
 
 
-def item_fields(doc: ElementIndex, i: int, heading_tags: frozenset) -> tuple:
+def item_fields(doc: ElementIndex, i: int, heading_tags: frozenset,
+                with_text: bool = True) -> tuple:
     """Fields of one matched item.
 
     Returns (tag, item_text, own_href, anchor_present, anchor_text, anchor_href,
     heading_text, first_a_present, first_a_href). The anchor is the item itself
     when it is an ``a``, else its first descendant ``a``; the heading is the
-    first descendant whose tag is listed, whatever its level.
+    first descendant whose tag is listed, whatever its level. ``item_text`` is
+    NULL unless ``with_text``.
     """
     tag = doc.tags[i]
     own_href = doc.attrs[i].get("href")
@@ -155,7 +157,7 @@ def item_fields(doc: ElementIndex, i: int, heading_tags: frozenset) -> tuple:
     heading = doc.first_descendant(i, heading_tags) if heading_tags else None
     return (
         tag,
-        doc.text(i),
+        doc.text(i) if with_text else None,
         own_href,
         anchor is not None,
         doc.text(anchor) if anchor is not None else None,

@@ -57,7 +57,11 @@ _PROFILE_COLUMNS = ("html", "selectors", "heading_tags", "max_items")
 
 
 def _page_rows(html, selectors, heading_tags, max_items, chosen_only):
-    """Yield the item tuples of one page (without its key)."""
+    """Yield the item tuples of one page (without its key).
+
+    The whole text of a matched element is only kept when every selector's
+    matches are emitted; the chosen items need just their title and link.
+    """
     doc = ElementIndex(html or "")
     heads = frozenset(h.lower() for h in (heading_tags or []) if h is not None)
     matches = [match_selector(doc, s) if s is not None else [] for s in (selectors or [])]
@@ -71,7 +75,8 @@ def _page_rows(html, selectors, heading_tags, max_items, chosen_only):
             if chosen_only and max_items is not None and pos >= max_items:
                 break
             emitted = True
-            yield (rank, pos, chosen, chosen_n) + item_fields(doc, i, heads)
+            fields = item_fields(doc, i, heads, with_text=not chosen_only)
+            yield (rank, pos, chosen, chosen_n) + fields
     if not emitted:
         yield (None, None, chosen, chosen_n) + (None,) * 9
 
