@@ -293,7 +293,7 @@ def source_run_summary(spark, root, names=None):
 
 def extraction_funnel(spark, root, names=None):
     ex = ingest.extract(spark, root, names)
-    return runs.extraction_funnel(ex.sources, ex.scan, ex.items, ex.checked, ex.records)
+    return runs.extraction_funnel(ex.sources, ex.scan, ex.items)
 
 
 def quarantine_rejected_items(spark, root, names=None):

@@ -242,7 +242,7 @@ def test_failed_source_saves_nothing(run):
 
 def test_funnel_laws(run):
     sources, scan, items, checked, records = run
-    for r in runs.extraction_funnel(sources, scan, items, checked, records).collect():
+    for r in runs.extraction_funnel(sources, scan, items).collect():
         assert r.capped_items == r.rejected_items + r.courses
         assert r.capped_items <= r.matched_items
 
