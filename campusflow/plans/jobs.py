@@ -298,10 +298,14 @@ def extraction_funnel(spark, root, names=None):
 
 def quarantine_rejected_items(spark, root, names=None):
     """Rejected items of a run, written next to the run's output."""
-    ex = ingest.extract(spark, root, names)
+    ex = ingest.extract(spark, root, names, persist=True)
     out = new_output_dir(spark, "quarantine_rejected_items")
-    runs.quarantine_rejected_items(ex.sources, ex.checked, ex.records) \
-        .write.parquet(f"{out}/rejected_items.parquet")
+    try:
+        runs.quarantine_rejected_items(ex.sources, ex.checked, ex.records) \
+            .write.parquet(f"{out}/rejected_items.parquet")
+    finally:
+        ex.checked.unpersist()
+        ex.items.unpersist()
     return spark.read.parquet(f"{out}/rejected_items.parquet")
 
 
