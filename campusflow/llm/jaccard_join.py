@@ -9,24 +9,30 @@ threshold. Candidates come from an index of token-combination prefixes:
 2. Each set is ordered with its rarest shingles first. Two similar sets have their first
    common shingle within their prefixes (the part that may be missing, plus one). If it is
    rare, it is indexed singly.
-3. Otherwise the two sets have no rare shingle in common. Then the prefix is extended to
-   all frequent shingles, which are indexed in combinations: by their hash they fall into
-   more groups than two similar sets can have differences, so one whole group is equal.
-4. Candidates are verified with both whole texts.
+3. Otherwise both prefixes reach into the frequent shingles. For these *dense* documents,
+   mostly members of large groups of near copies, the shingles themselves are counted, and
+   steps 1 and 2 are repeated with the new counts.
+4. If the first common shingle is frequent by these counts too, the two sets have no rare
+   one in common. Then the prefix is extended to all frequent shingles, which are indexed
+   in combinations: by their hash they fall into more groups than two similar sets can have
+   differences, so one whole group is equal.
+5. Candidates are verified with both whole texts.
 
 Equal sets are one class with one representative, so copies are never compared. Within an
-index bucket, members are first compared with the smallest member only. What that leaves
-unconnected is then compared with the rest, unless the triangle inequality of the Jaccard
-distance already rules the pair out.
+index bucket, members are first compared with one pivot, the member with the fewest rare
+shingles. What that leaves unconnected is then compared with the rest, unless the number of
+rare shingles, the sizes or the triangle inequality of the Jaccard distance already rule the
+pair out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,47 +40,89 @@ from campusflow.llm.components import connected_components
 from campusflow.llm.stored import stored
 from campusflow.llm.words import mix, shingle, word_batches
 
-#: The sketch has 2**SKETCH_BITS one-byte counters, sent in 2**6 pieces.
+#: Sketches have 2**SKETCH_BITS one-byte counters, sent in 64 pieces.
 SKETCH_BITS = 22
 _PIECES = 64
 
 
-def _slots(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+def _slots(hashes: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def word_sketch(docs: DataFrame) -> np.ndarray:
-    """Upper bounds of how often each word occurs, up to 255, as 2**SKETCH_BITS bytes."""
+def _sketch(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None],
+            bits: int = SKETCH_BITS) -> np.ndarray:
+    """Counts up to 255 in 2**bits bytes; `add` enters a batch into an array of counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.int64)
+        counts = np.zeros(1 << bits, np.int32)
         for batch in batches:
-            for _, words, _ in word_batches(batch.column(0), lower=True):
-                counts += np.bincount(_slots(words), minlength=len(counts))
+            add(counts, batch)
         pieces = np.minimum(counts, 255).astype(np.uint8).reshape(_PIECES, -1)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(_PIECES), pa.int32()), pa.array([p.tobytes() for p in pieces])],
             ["piece", "counts"])
 
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 << SKETCH_BITS) // _PIECES, np.int64)
+    def total(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((1 << bits) // _PIECES, np.int64)
         for batch in batches:
-            for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_buffer(), np.uint8)
-        total = np.minimum(total, 255).astype(np.uint8)
+            for part in batch.column("counts"):
+                counts += np.frombuffer(part.as_buffer(), np.uint8)
+        counts = np.minimum(counts, 255).astype(np.uint8)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])],
+            [pa.array([key[0].as_py()], pa.int32()), pa.array([counts.tobytes()])],
             ["piece", "counts"])
 
     schema = "piece int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema) \
-        .groupBy("piece").applyInArrow(add, schema).collect()
-    sketch = np.zeros((_PIECES, (1 << SKETCH_BITS) // _PIECES), np.uint8)
-    for piece, counts in rows:
+    found = rows.mapInArrow(count, schema).groupBy("piece").applyInArrow(total, schema).collect()
+    sketch = np.zeros((_PIECES, (1 << bits) // _PIECES), np.uint8)
+    for piece, counts in found:
         sketch[piece] = np.frombuffer(counts, np.uint8)
     return sketch.reshape(-1)
 
 
+def word_sketch(docs: DataFrame) -> np.ndarray:
+    """Upper bounds of how often each word occurs in the column `text`."""
+
+    def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+        for _, words, _ in word_batches(batch.column(0), lower=True):
+            counts += np.bincount(_slots(words), minlength=len(counts)).astype(np.int32)
+
+    return _sketch(docs.select("text"), add)
+
+
+def _shingle_sets(texts: pa.Array, word_counts: np.ndarray,
+                  words_each: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, its distinct shingles and the count of the rarest word in each."""
+    for _, words, offsets in word_batches(texts, lower=True):
+        bounds = word_counts[_slots(words)]
+        for start, end in zip(offsets[:-1], offsets[1:], strict=True):
+            found, at = np.unique(shingle(words[start:end], words_each), return_index=True)
+            at += start
+            least = bounds[at]
+            for k in range(1, min(words_each, end - start)):
+                least = np.minimum(least, bounds[at + k])
+            yield found, least
+
+
+def _is_dense(counts: np.ndarray, percent: int, rare: int) -> bool:
+    """Whether the prefix of a set reaches into its frequent shingles."""
+    return len(counts) > 0 and np.count_nonzero(counts <= rare) < prefix_length(len(counts), percent)
+
+
+def dense_sketch(docs: DataFrame, word_counts: Broadcast, words_each: int, percent: int, rare: int) -> np.ndarray:
+    """Upper bounds of how many dense documents hold each shingle."""
+
+    def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+        waiting = []
+        for found, least in _shingle_sets(batch.column(0), word_counts.value, words_each):
+            if _is_dense(least, percent, rare):
+                waiting.append(_slots(found))
+        if waiting:
+            counts += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.int32)
+
+    return _sketch(docs.select("text"), add)
+
+
 @cache
 def _bands(percent: int) -> np.ndarray:
     """Upper ends of size bands such that similar sets are in the same or adjacent bands."""
@@ -89,63 +137,81 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
-def signatures(shingles: np.ndarray, counts: np.ndarray, percent: int, rare: int) -> np.ndarray:
-    """Index keys of one set: `shingles` are distinct and sorted, `counts` bound their documents."""
-    size, length = len(shingles), prefix_length(len(shingles), percent)
-    is_rare = counts <= rare
-    if np.count_nonzero(is_rare) >= length:
-        order = np.lexsort((shingles, counts))
-        return shingles[order[:length]]
-    frequent = shingles[~is_rare]
+def _prefix(shingles: np.ndarray, counts: np.ndarray, length: int, rare: int) -> np.ndarray:
+    """The rare ones among the first `length` shingles, rarest first; even numbers."""
+    kept = counts <= rare
+    shingles, counts = shingles[kept], counts[kept]
+    return shingles[np.lexsort((shingles, counts))[:length]] & ~np.uint64(1)
+
+
+def combinations(frequent: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """Keys for the groups of a set's frequent shingles (sorted); odd numbers.
+
+    A set has groups for pairs whose larger set is in its own size band, and for pairs
+    whose larger set is in the next one. Empty groups count too.
+    """
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(frequent))])
-    keys = [shingles[is_rare]]
-    ends = _bands(percent)
+    ends, keys = _bands(percent), []
     own = int(np.searchsorted(ends, size))
     for band in (own, own + 1):
         groups = 2 * int(ends[band]) * (100 - percent) // (100 + percent) + 1
         cuts = np.searchsorted(frequent >> np.uint64(1),
                                (np.arange(groups + 1) * (2.0**63 / groups)).astype(np.uint64))
         cuts[-1] = len(frequent)
-        number = mix(np.arange(groups) + (band << 40))
-        keys.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + number))
-    return np.concatenate(keys)
+        keys.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(np.arange(groups) + (band << 40))))
+    return np.concatenate(keys) | np.uint64(1)
 
 
-def _document_keys(docs: DataFrame, sketch: np.ndarray, words_each: int, percent: int, rare: int) -> DataFrame:
-    """Per document: size of its set, a 128-bit fingerprint of the set, and its index keys."""
-    shared = docs.sparkSession.sparkContext.broadcast(sketch)
+def _document_keys(docs: DataFrame, word_counts: Broadcast, dense_counts: Broadcast,
+                   words_each: int, percent: int, rare: int) -> DataFrame:
+    """Per document: size and 128-bit fingerprint of its set, how many of its shingles are
+    rare among dense documents (0 if it is not dense), and its index keys."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value
         for batch in batches:
-            ids = batch.column(0)
-            for first, words, offsets in word_batches(batch.column(1), lower=True):
-                word_counts = counts[_slots(words)]
-                n = len(offsets) - 1
-                sizes, prints, lists = np.zeros(n, np.int64), np.zeros((2, n), np.uint64), []
-                for i in range(n):
-                    own = words[offsets[i]:offsets[i + 1]]
-                    if not len(own):
-                        lists.append(own)
-                        continue
-                    found, at = np.unique(shingle(own, words_each), return_index=True)
-                    bound = word_counts[offsets[i]:offsets[i + 1]]
-                    least = bound[at]
-                    for k in range(1, min(words_each, len(own))):
-                        least = np.minimum(least, bound[at + k])
-                    sizes[i] = len(found)
-                    prints[0, i], prints[1, i] = mix(found).sum(), mix(~found).sum()
-                    lists.append(signatures(found, least, percent, rare))
-                ends = np.concatenate([[0], np.cumsum([len(x) for x in lists])])
-                flat = np.concatenate(lists).view(np.int64) if lists else np.zeros(0, np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(first, n), pa.array(sizes), pa.array(prints[0].view(np.int64)),
-                     pa.array(prints[1].view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                    ["id", "n", "p1", "p2", "keys"])
+            sizes, prints, own, lists = [], [], [], []
+            for found, least in _shingle_sets(batch.column(1), word_counts.value, words_each):
+                size, held = len(found), 0
+                length = prefix_length(size, percent)
+                index = [_prefix(found, least, length, rare)]
+                if _is_dense(least, percent, rare):
+                    counts = dense_counts.value[_slots(found)]
+                    held = int(np.count_nonzero(counts <= rare))
+                    index.append(_prefix(found, counts, length, rare))
+                    if held < length:
+                        index.append(combinations(found[counts > rare], size, percent))
+                sizes.append(size)
+                prints.append((mix(found).sum(), mix(~found).sum()))
+                own.append(held)
+                lists.append(np.unique(np.concatenate(index)) if size else found)
+            ends = np.cumsum([0, *map(len, lists)])
+            flat = np.concatenate([np.zeros(0, np.uint64), *lists]).view(np.int64)
+            prints = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints[:, 0]),
+                 pa.array(prints[:, 1]), pa.array(own, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
+                ["id", "n", "p1", "p2", "own", "keys"])
 
     return docs.select("id", "text").mapInArrow(
-        keys, "id long, n long, p1 long, p2 long, keys array<long>")
+        keys, "id long, n long, p1 long, p2 long, own long, keys array<long>")
+
+
+def _only_near(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with the given ids and a few others, found without a shuffle of texts."""
+    bits = SKETCH_BITS + 2
+
+    def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+        counts[_slots(mix(batch.column(0).to_numpy()), bits)] = 1
+
+    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(_sketch(ids, add, bits)))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = _slots(mix(batch.column(0).to_numpy()), bits)
+            yield batch.filter(pa.array(wanted.value[slots >> 3] << (slots & 7) & 128 > 0))
+
+    return docs.select("id", "text").mapInArrow(keep, "id long, text string")
 
 
 def _similarities(pairs: DataFrame, docs: DataFrame, words_each: int) -> DataFrame:
@@ -194,40 +260,47 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"),
                        F.col(text_column).alias("text")).where("id is not null")
-    found = stored(_document_keys(docs, word_sketch(docs), words_each, percent, rare), "shingle-keys")
+    send = docs.sparkSession.sparkContext.broadcast
+    words = send(word_sketch(docs))
+    dense = send(dense_sketch(docs, words, words_each, percent, rare))
+    found = stored(_document_keys(docs, words, dense, words_each, percent, rare), "shingle-keys")
     same = ["n", "p1", "p2"]
     classes = found.where("n > 0").groupBy(*same).agg(F.min("id").alias("class_id"))
     members = stored(found.where("n > 0").select("id", *same).join(classes, same)
                      .select("id", "class_id", "n"), "shingle-classes")
 
     index = found.join(members.where("id = class_id").select("id"), "id") \
-        .select(F.explode("keys").alias("key"), "id", "n")
-    buckets = index.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("held")) \
-        .where("held > 1")
-    held = stored(index.join(buckets, "key").where("id <> pivot"), "shingle-buckets")
-    fits = f"100 * least(n, m) >= {percent} * greatest(n, m)"
-    sizes = members.select(F.col("id").alias("pivot"), F.col("n").alias("m"))
-    pairs = held.select("pivot", "id", "n").distinct().join(sizes, "pivot").where(fits) \
-        .select(F.col("pivot").alias("a"), F.col("id").alias("b"))
-    tested = stored(_similarities(pairs, docs, words_each), "shingle-pairs")
+        .select(F.explode("keys").alias("key"), "id", "n", "own")
+    buckets = index.groupBy("key") \
+        .agg(F.min(F.struct("own", "id", "n")).alias("pivot"), F.count("*").alias("held")) \
+        .where("held > 1").selectExpr("key", "held", "pivot.id as a", "pivot.n as n_a", "pivot.own as own_a")
+    held = stored(index.join(buckets, "key").where("id <> a"), "shingle-buckets")
+    # Members of a combination's bucket have no rare shingle in common that matters here:
+    # pairs with one also meet in the bucket of that shingle.
+    fits = f"""100 * least(n, n_a) >= {percent} * greatest(n, n_a) and (key % 2 = 0 or {100 + percent}
+        * (own + own_a + abs(n - own - n_a + own_a)) <= {100 - percent} * (n + n_a))"""
+    ordered = [F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")]
+    near = stored(_only_near(docs, held.select("id").union(held.select("a")).distinct()), "shingle-texts")
+    pairs = held.where(fits).select(*ordered).distinct()
+    tested = stored(_similarities(pairs, near, words_each), "shingle-pairs")
     linked = f"100 * both >= {percent} * union"
     labels = connected_components(tested.where(linked))
 
     # What is not yet connected within its bucket is compared with the bucket's other parts.
-    label = F.coalesce("component", "id").alias("label")
-    far = tested.select(F.col("a").alias("pivot"), F.col("b").alias("id"),
-                        (1 - F.col("both") / F.col("union")).alias("far"))
-    rest = held.where("held > 2").join(labels, "id", "left").select("key", "pivot", "id", "n", label)
+    far = F.lit(1) - F.col("both") / F.col("union")
+    far = tested.select("a", F.col("b").alias("id"), far.alias("far")) \
+        .union(tested.select("b", "a", far))
+    rest = held.where("held > 2").join(labels, "id", "left") \
+        .select("key", "a", "id", "n", "own", F.coalesce("component", "id").alias("label"))
     open_keys = rest.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
         .where("low <> high").select("key")
-    rest = stored(rest.join(open_keys, "key").join(far, ["pivot", "id"], "left"), "shingle-rest")
-    one = rest.select("key", F.col("id").alias("a"), F.col("n").alias("m"),
-                      F.col("label").alias("label_a"), F.col("far").alias("far_a"))
-    two = rest.select("key", F.col("id").alias("b"), "n", "label", "far")
-    near = f"coalesce(abs(far - far_a) <= {1 - percent / 100} + 1e-9, true)"
-    more = one.join(two, "key").where(f"a < b and label <> label_a and {fits} and {near}") \
-        .select("a", "b").distinct()
-    more = stored(_similarities(more, docs, words_each), "shingle-pairs").where(linked)
+    rest = stored(rest.join(open_keys, "key").join(far, ["a", "id"], "left").drop("a"), "shingle-rest")
+    other = rest.select("key", *[F.col(c).alias(f"{c}_a") for c in ("n", "own", "label", "far")],
+                        F.col("id").alias("a"))
+    apart = f"coalesce(abs(far - far_a) <= {1 - percent / 100} + 1e-9, true)"
+    more = rest.join(other, "key").where(f"a < id and label <> label_a and {fits} and {apart}") \
+        .select(*ordered).distinct()
+    more = stored(_similarities(more, near, words_each), "shingle-pairs").where(linked)
     if not more.isEmpty():
         labels = connected_components(tested.where(linked).union(more))
 
