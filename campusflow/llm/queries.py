@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from campusflow.llm import jaccard_join
+from campusflow.llm import jaccard_join, kd_shards, quality_rules
 from campusflow.sources.tables import table_path
 
 
@@ -15,3 +16,22 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.similar_documents(_documents(spark, root), words_each=3, percent=90)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes, close in metadata."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _documents(spark, root).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"), "source", "lang", "n_chars")
+    placed = kd_shards.kd_shards(rows, "size", ["source", "lang", "n_chars"], shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"),
+                         F.col("shard").cast("int"), F.col("slot").cast("long"),
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The measures of every document, and whether the rules together keep it."""
+    judged = quality_rules.judged(_documents(spark, root), keep=["doc_id"])
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept", "quality_probability")
