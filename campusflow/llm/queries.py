@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import jaccard_join, kd_shards, quality_rules
+from campusflow.llm import byte_bpe, jaccard_join, kd_shards, nearest, quality_rules
 from campusflow.sources.tables import table_path
 
 
@@ -35,3 +37,18 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     judged = quality_rules.judged(_documents(spark, root), keep=["doc_id"])
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "quality_probability")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids, and of the bytes they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = byte_bpe.decoded(byte_bpe.encoded(_documents(spark, root), ranks), ranks)
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = spark.read.parquet(table_path(root, "embeddings"))
+    return nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
