@@ -216,6 +216,9 @@ def _only_near(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _similarities(pairs: DataFrame, docs: DataFrame, words_each: int) -> DataFrame:
     """Sizes of intersection and union for the pairs (a, b), from the whole texts."""
+    pairs = stored(pairs, "shingle-candidates")
+    near = _only_near(docs, pairs.select("a").union(pairs.select("b")).distinct())
+    texts = stored(near, "shingle-texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, last_set = None, None
@@ -240,7 +243,6 @@ def _similarities(pairs: DataFrame, docs: DataFrame, words_each: int) -> DataFra
                     [part.column(0), part.column(1), pa.array(both), pa.array(union)],
                     ["a", "b", "both", "union"])
 
-    texts = docs.select("id", "text")
     joined = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b") \
         .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     return joined.select("a", "b", "text_a", "text_b") \
@@ -280,9 +282,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     fits = f"""100 * least(n, n_a) >= {percent} * greatest(n, n_a) and (key % 2 = 0 or {100 + percent}
         * (own + own_a + abs(n - own - n_a + own_a)) <= {100 - percent} * (n + n_a))"""
     ordered = [F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")]
-    near = stored(_only_near(docs, held.select("id").union(held.select("a")).distinct()), "shingle-texts")
     pairs = held.where(fits).select(*ordered).distinct()
-    tested = stored(_similarities(pairs, near, words_each), "shingle-pairs")
+    tested = stored(_similarities(pairs, docs, words_each), "shingle-pairs")
     linked = f"100 * both >= {percent} * union"
     labels = connected_components(tested.where(linked))
 
@@ -300,7 +301,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     apart = f"coalesce(abs(far - far_a) <= {1 - percent / 100} + 1e-9, true)"
     more = rest.join(other, "key").where(f"a < id and label <> label_a and {fits} and {apart}") \
         .select(*ordered).distinct()
-    more = stored(_similarities(more, near, words_each), "shingle-pairs").where(linked)
+    more = stored(_similarities(more, docs, words_each), "shingle-pairs").where(linked)
     if not more.isEmpty():
         labels = connected_components(tested.where(linked).union(more))
 
