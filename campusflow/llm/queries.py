@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import byte_bpe, jaccard_join, kd_shards, nearest, quality_rules
+from campusflow.llm import byte_bpe, jaccard_join, kd_shards, nearest, quality_rules, warc
 from campusflow.sources.tables import table_path
 
 
@@ -52,3 +52,12 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = spark.read.parquet(table_path(root, "embeddings"))
     return nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to seekable archives and read back: its record and payload digest."""
+    pages = spark.read.parquet(table_path(root, "pages")) \
+        .select(F.col("page_id").alias("record_id"), "url", F.col("html").alias("payload"))
+    read = warc.read_archives(warc.write_archives(pages))
+    return read.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+                       "record_type", "refers_to")
