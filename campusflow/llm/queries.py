@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import byte_bpe, jaccard_join, kd_shards, nearest, quality_rules, warc
+from campusflow.llm import byte_bpe, jaccard_join, kd_shards, nearest, packing, quality_rules, warc
 from campusflow.sources.tables import table_path
 
 
@@ -61,3 +61,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     read = warc.read_archives(warc.write_archives(pages))
     return read.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest",
                        "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, tokenised and packed into sequences of 2048 tokens."""
+    words = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.packed(packing.cut_documents(_documents(spark, root), words))

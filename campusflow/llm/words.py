@@ -8,6 +8,7 @@ a word. Two different words share a hash with a chance of about 2**-63.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,11 @@ CHUNK_BYTES = 2 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+# Letters are 1 and punctuation marks are 2, so that they add up to 3; nothing else does.
+_KIND = np.zeros(256, dtype=np.uint8)
+_KIND[[ord(c) for c in string.ascii_letters]] = 1
+_KIND[[ord(c) for c in string.punctuation if c != "'"]] = 2
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers so that every input bit affects every output bit."""
@@ -62,16 +68,25 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the n + 1 offsets of the texts among them."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+def word_starts(data: np.ndarray, offsets: np.ndarray, marks: bool = False) -> np.ndarray:
+    """Where each word begins. With `marks`, words also end between a letter A-Z and an ASCII
+    punctuation mark other than the apostrophe."""
     blank = _SPACE[data]
     begins = ~blank
     begins[1:] &= blank[:-1]
     heads = offsets[:-1][offsets[:-1] < len(data)]
     begins[heads] = ~blank[heads]
-    starts = np.flatnonzero(begins)
+    if marks:
+        kind = _KIND[data]
+        begins[1:] |= kind[1:] + kind[:-1] == 3
+    return np.flatnonzero(begins)
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False,
+               starts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the n + 1 offsets of the texts among them."""
+    if starts is None:
+        starts = word_starts(data, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     first = starts[0]
