@@ -10,6 +10,7 @@ group holds them all or exchanging saves no more sequences.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -28,16 +29,45 @@ GROUP = 50_000
 
 
 @cache
-def _tokenizer(definition: str) -> Tokenizer:
+def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer, and for each id whether it ends a word."""
     found = Tokenizer.from_str(definition)
     found.encode_special_tokens = True
-    return found
+    suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+    ends = np.zeros(found.get_vocab_size(), bool)
+    ends[[k for token, k in found.get_vocab().items() if token.endswith(suffix)]] = True
+    return found, ends
+
+
+def _word_ids(words: list[str], definition: str) -> tuple[np.ndarray, np.ndarray]:
+    """The number of ids of each word, and all ids end to end.
+
+    Words of letters only are encoded as running text, where their last ids tell them apart.
+    """
+    codec, ends = _tokenizer(definition)
+    plain = np.array([word.lower().isalpha() for word in words], bool)
+    letters = [word for word, own in zip(words, plain.tolist(), strict=True) if own]
+    others = [word for word, own in zip(words, plain.tolist(), strict=True) if not own]
+    runs = [" ".join(letters[i:i + 1000]) for i in range(0, len(letters), 1000)]
+    sizes, found = np.zeros(len(words), np.int64), []
+    for encoded in codec.encode_batch_fast(runs, add_special_tokens=False):
+        found.append(np.array(encoded.ids, np.uint32))
+    first = np.concatenate([np.zeros(0, np.uint32), *found])
+    sizes[plain] = np.diff(np.flatnonzero(ends[first]), prepend=-1)
+    found = [encoded.ids for encoded in codec.encode_batch_fast(others, add_special_tokens=False)]
+    sizes[~plain] = [len(ids) for ids in found]
+    second = np.array([k for ids in found for k in ids], np.uint32)
+    owner = np.repeat(plain, sizes)
+    together = np.zeros(len(owner), np.uint32)
+    together[owner], together[~owner] = first, second
+    return sizes, together
 
 
 def token_ids(texts: pa.Array, definition: str, end: int) -> Iterator[np.ndarray]:
     """The ids of each text, with the id `end` after them.
 
-    For tokenizers that drop white space and split words from punctuation: every distinct word
+    For tokenizers that drop white space, split words from punctuation and mark the ends of
+    words: every distinct word
     of the batch is encoded once, and its ids are copied to where it occurs.
     """
     data, offsets = text_buffer(texts)
@@ -54,15 +84,13 @@ def token_ids(texts: pa.Array, definition: str, end: int) -> Iterator[np.ndarray
     starts = np.concatenate([*starts, [len(data)]]).astype(np.int64)
     _, first, where = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]),
                                 return_index=True, return_inverse=True)
-    codec, raw, encoded, sizes = _tokenizer(definition), data.tobytes(), [], []
-    for i in range(0, len(first), 10_000):
-        words = [raw[starts[k]:starts[k + 1]].strip(b" \t\n\v\f\r").decode() for k in first[i:i + 10_000]]
-        ids = [e.ids for e in codec.encode_batch_fast(words, add_special_tokens=False)]
-        sizes += map(len, ids)
-        encoded.append(np.fromiter((x for word in ids for x in word), np.uint32))
-    sizes = np.array(sizes, np.int64)
+    raw, found = data.tobytes(), []
+    for i in range(0, len(first), 100_000):
+        words = [raw[starts[k]:starts[k + 1]].strip(b" \t\n\v\f\r").decode() for k in first[i:i + 100_000]]
+        found.append(_word_ids(words, definition))
+    sizes = np.concatenate([np.zeros(0, np.int64), *[x for x, _ in found]])
+    encoded = np.concatenate([np.zeros(0, np.uint32), *[x for _, x in found]])
     places = np.cumsum(sizes) - sizes
-    encoded = np.concatenate([np.zeros(0, np.uint32), *encoded])
     for i in range(len(offsets) - 1):
         own = where[ends[i]:ends[i + 1]]
         lengths = sizes[own]
