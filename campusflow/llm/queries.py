@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import byte_bpe, jaccard_join, kd_shards, nearest, packing, quality_rules, warc
+from campusflow.llm import (
+    backoff_lm,
+    byte_bpe,
+    jaccard_join,
+    kd_shards,
+    nearest,
+    packing,
+    quality_rules,
+    warc,
+)
 from campusflow.sources.tables import table_path
 
 
@@ -67,3 +76,10 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents, tokenised and packed into sequences of 2048 tokens."""
     words = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.packed(packing.cut_documents(_documents(spark, root), words))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The log-probability of every document under a model trained on four fifths of them."""
+    found = backoff_lm.scored(_documents(spark, root), "crc32(cast(doc_id as string)) % 5 <> 1")
+    return found.select("doc_id", (~F.col("in_training")).alias("held_out"), "n_tokens", "n_known",
+                        "train_tokens", "base_score", "score")
