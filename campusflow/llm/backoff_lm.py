@@ -49,6 +49,17 @@ def _path(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, mix(mix(before) ^ tokens) | np.uint64(1), np.array(ends)
 
 
+def _distinct(tokens: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All distinct keys in order, and where each token and each pair is among them."""
+    words, at = np.unique(tokens, return_inverse=True)
+    found, pair_at = np.unique(pairs, return_inverse=True)
+    keys = np.concatenate([words, found])
+    order = np.argsort(keys)
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.arange(len(keys))
+    return keys[order], place[at], place[len(words) + pair_at]
+
+
 def _unpacked(column: pa.ChunkedArray) -> list[bytes]:
     reader = zstandard.ZstdDecompressor()
     return [reader.decompress(x) for x in column.to_pylist()]
@@ -83,14 +94,8 @@ def scored(docs: DataFrame, training: str, id_column: str = "doc_id", text_colum
     def count(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         tokens, pairs, ends = _path(_unpacked(table["text"]))
         learn = np.repeat(table["learn"].to_numpy(), np.diff(ends))
-        found, counts = [], []
-        for keys in (tokens, pairs):
-            own, where = np.unique(keys, return_inverse=True)
-            found.append(own)
-            counts.append(np.bincount(where, learn, len(own)).astype(np.uint32))
-        found, counts = np.concatenate(found), np.concatenate(counts)
-        order = np.argsort(found)
-        found, counts = found[order], counts[order]
+        found, at, pair_at = _distinct(tokens, pairs)
+        counts = (np.bincount(at, learn, len(found)) + np.bincount(pair_at, learn, len(found))).astype(np.uint32)
         cuts = np.searchsorted(found >> np.uint64(1), (np.arange(1, slices) * (2.0**63 / slices)).astype(np.uint64))
         return pa.table({
             "slice": pa.array(range(slices), pa.int32()), "block": pa.array([key[0].as_py()] * slices, pa.int64()),
@@ -120,9 +125,8 @@ def scored(docs: DataFrame, training: str, id_column: str = "doc_id", text_colum
         tokens, pairs, ends = _path(_unpacked(texts["text"]))
         answers = answers.sort_by("slice")["totals"].to_pylist()
         totals = np.concatenate([np.frombuffer(x, np.int64) for x in answers])
-        found = np.unique(np.concatenate([np.unique(tokens), np.unique(pairs)]))
-        seen = totals[np.searchsorted(found, tokens)]
-        arcs = totals[np.searchsorted(found, pairs)]
+        _, at, pair_at = _distinct(tokens, pairs)
+        seen, arcs = totals[at], totals[pair_at]
         contexts = np.concatenate([seen[-1:], seen[:-1]])  # what precedes a text is an end
         chance = (seen + 0.5) / (trained + 0.5 * (known + 1))
         failure = SMOOTHING / (contexts + SMOOTHING)

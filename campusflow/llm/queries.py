@@ -13,6 +13,7 @@ from campusflow.llm import (
     jaccard_join,
     kd_shards,
     nearest,
+    ordinal_quality,
     packing,
     quality_rules,
     warc,
@@ -24,6 +25,12 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
 
 
+def document_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Labels as grades: 0 for toxic texts, 1 for others of low quality, 2 for good ones."""
+    return spark.read.parquet(table_path(root, "labels")).select(
+        "doc_id", F.expr("CASE WHEN toxic = 1 THEN 0 WHEN quality = 0 THEN 1 WHEN quality = 1 THEN 2 END").alias("grade"))
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.similar_documents(_documents(spark, root), words_each=3, percent=90)
@@ -83,3 +90,11 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     found = backoff_lm.scored(_documents(spark, root), "crc32(cast(doc_id as string)) % 5 <> 1")
     return found.select("doc_id", (~F.col("in_training")).alias("held_out"), "n_tokens", "n_known",
                         "train_tokens", "base_score", "score")
+
+
+def document_grades(spark: SparkSession, root: str) -> DataFrame:
+    """The expected grade of every document, and whether it is likely of the top grade."""
+    docs = _documents(spark, root)
+    model = ordinal_quality.train(docs, document_ratings(spark, root))
+    return ordinal_quality.graded(docs.select("doc_id", "text"), model) \
+        .select("doc_id", "expected_grade", "top_probability", (F.col("top_probability") >= 0.5).alias("selected"))
