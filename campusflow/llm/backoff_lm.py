@@ -26,7 +26,7 @@ from campusflow.llm.stored import stored
 from campusflow.llm.words import mix, word_batches
 
 #: Text in a block, on average.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 10 << 20
 
 #: How many imagined words the empty context adds to a state's own; larger means smoother.
 SMOOTHING = 8.0
