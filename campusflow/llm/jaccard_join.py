@@ -21,8 +21,8 @@ threshold. Candidates come from an index of token-combination prefixes:
 Equal sets are one class with one representative, so copies are never compared. Within an
 index bucket, members are first compared with one pivot, the member with the fewest rare
 shingles. What that leaves unconnected is then compared with the rest, unless the number of
-rare shingles, the sizes or the triangle inequality of the Jaccard distance already rule the
-pair out.
+rare shingles, the sizes, a bitmap of each set or the triangle inequality of the Jaccard distance
+already rule the pair out.
 """
 
 from __future__ import annotations
@@ -165,11 +165,13 @@ def combinations(frequent: np.ndarray, size: int, percent: int) -> np.ndarray:
 def _document_keys(docs: DataFrame, word_counts: Broadcast, dense_counts: Broadcast,
                    words_each: int, percent: int, rare: int) -> DataFrame:
     """Per document: size and 128-bit fingerprint of its set, how many of its shingles are
-    rare among dense documents (0 if it is not dense), and its index keys."""
+    rare among dense documents (0 if it is not dense), its index keys, and 512 marks. A mark
+    says whether an odd number of the shingles fall on it, so two sets differ in at least as
+    many shingles as marks."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, own, lists = [], [], [], []
+            sizes, prints, own, lists, marks = [], [], [], [], []
             for found, least in _shingle_sets(batch.column(1), word_counts.value, words_each):
                 size, held = len(found), 0
                 length = prefix_length(size, percent)
@@ -183,6 +185,8 @@ def _document_keys(docs: DataFrame, word_counts: Broadcast, dense_counts: Broadc
                 sizes.append(size)
                 prints.append((mix(found).sum(), mix(~found).sum()))
                 own.append(held)
+                odd = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=512) & 1
+                marks.append(np.packbits(odd.astype(bool)).view(np.int64))
                 lists.append(np.unique(np.concatenate(index)) if size else found)
             ends = np.cumsum([0, *map(len, lists)])
             flat = np.concatenate([np.zeros(0, np.uint64), *lists]).view(np.int64)
@@ -190,11 +194,12 @@ def _document_keys(docs: DataFrame, word_counts: Broadcast, dense_counts: Broadc
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints[:, 0]),
                  pa.array(prints[:, 1]), pa.array(own, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                ["id", "n", "p1", "p2", "own", "keys"])
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
+                 pa.array(marks, pa.list_(pa.int64()))],
+                ["id", "n", "p1", "p2", "own", "keys", "marks"])
 
     return docs.select("id", "text").mapInArrow(
-        keys, "id long, n long, p1 long, p2 long, own long, keys array<long>")
+        keys, "id long, n long, p1 long, p2 long, own long, keys array<long>, marks array<long>")
 
 
 def _only_near(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -295,11 +300,14 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         .select("key", "a", "id", "n", "own", F.coalesce("component", "id").alias("label"))
     open_keys = rest.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
         .where("low <> high").select("key")
-    rest = stored(rest.join(open_keys, "key").join(far, ["a", "id"], "left").drop("a"), "shingle-rest")
-    other = rest.select("key", *[F.col(c).alias(f"{c}_a") for c in ("n", "own", "label", "far")],
+    rest = rest.join(open_keys, "key").join(far, ["a", "id"], "left").drop("a")
+    rest = stored(rest.join(found.select("id", "marks"), "id"), "shingle-rest")
+    other = rest.select("key", *[F.col(c).alias(f"{c}_a") for c in ("n", "own", "label", "far", "marks")],
                         F.col("id").alias("a"))
     apart = f"coalesce(abs(far - far_a) <= {1 - percent / 100} + 1e-9, true)"
-    more = rest.join(other, "key").where(f"a < id and label <> label_a and {fits} and {apart}") \
+    marked = " + ".join(f"bit_count(marks[{i}] ^ marks_a[{i}])" for i in range(8))
+    alike = f"{100 + percent} * ({marked}) <= {100 - percent} * (n + n_a)"
+    more = rest.join(other, "key").where(f"a < id and label <> label_a and {fits} and {apart} and {alike}") \
         .select(*ordered).distinct()
     more = stored(_similarities(more, docs, words_each), "shingle-pairs").where(linked)
     if not more.isEmpty():
