@@ -41,14 +41,17 @@ class ElementIndex(HTMLParser):
         self.end: list[int] = []
         self.chunks: list[str] = []
         self._open: list[int] = []
-        try:
-            self.feed(html)
-            self.close()
-        except Exception:
-            pass
+        self.feed(html)
+        self.close()
         while self._open:
             self._finish(self._open.pop())
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Read a marked section other than CDATA as a comment that ends at the next '>'."""
+        if self.rawdata.startswith("<![", i) and not self.rawdata.startswith("<![CDATA[", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
     def _begin(self, tag: str, attrs) -> int:
         i = len(self.tags)
         first: dict = {}

@@ -25,10 +25,14 @@ def name_key(c: Column) -> Column:
     return F.lower(clean_text(c))
 
 
-def extract_number(c: Column) -> Column:
-    """First run of ASCII digits as a 64-bit integer; NULL if none or too large."""
-    digits = F.regexp_extract(c.cast("string"), "[0-9]+", 0)
-    return F.when(digits == "", F.lit(None).cast("bigint")).otherwise(digits.try_cast("bigint"))
+def extract_number(c: Column, pattern: str = "[0-9]+") -> Column:
+    """First match of a pattern, by default a run of ASCII digits, as a 64-bit integer.
+
+    The whole match counts, whatever groups the pattern has. NULL if nothing matches, or if
+    the match is not a decimal integer with an optional sign, or is too large.
+    """
+    found = F.regexp_extract(c.cast("string"), pattern, 0)
+    return F.when(found.rlike(r"\A[+-]?[0-9]+\z"), found.try_cast("bigint"))
 
 
 def letter_words(c: Column) -> Column:

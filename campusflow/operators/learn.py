@@ -151,7 +151,9 @@ TITLE_WORDS = {
                 "ingegneria", "scienze", "della", "delle", "di", "e", "per"],
     "German": ["und", "der", "die", "für", "wirtschaft", "wirtschaftsinformatik",
                "maschinenbau", "wissenschaft", "studiengang"],
-    "French": ["de", "des", "et", "humaine", "géographie", "sciences", "licence",
+    "English": ["and", "of", "in", "the", "science", "engineering", "management", "studies",
+                "business", "life", "with", "for", "bachelor", "master"],
+    "French": ["des", "et", "humaine", "géographie", "licence",
                "économie", "droit"],
     "Spanish": ["grado", "máster", "y", "del", "ciencias", "derecho", "economía"],
 }

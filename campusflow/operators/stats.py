@@ -8,7 +8,7 @@ SQL that states its result beside it, for tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -183,3 +183,33 @@ FROM (
 )
 GROUP BY table_name, written_at
 """
+
+
+# What stands before an amount, and the currency it means.
+CURRENCY_MARKS = {"€": "EUR", "£": "GBP", "CHF": "CHF"}
+
+
+def tuition_fee_ranges(courses: DataFrame) -> DataFrame:
+    """Lowest and highest amount in the fee texts, per university, currency and period.
+
+    An amount follows a currency mark and is made of digits, or of digits in groups of three
+    after commas, whichever reads further. Courses that state no amount are left out.
+    """
+    fees = F.col("tuition_fees")
+    number = r"[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*" \
+             r"([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)"
+
+    def stated(mark: str, currency: str) -> Column:
+        found = F.regexp_extract_all(fees, F.lit(mark + number), 1)
+        return F.transform(found, lambda n: F.struct(F.lit(currency).alias("currency"), n.alias("number")))
+
+    period = F.when(F.lower(fees).contains("per term"), "term") \
+        .when(F.lower(fees).contains("per semester"), "semester")
+    amount = F.regexp_replace("stated.number", ",", "").try_cast("bigint")
+    return courses.where(fees.isNotNull()) \
+        .select("university_id", "degree_course_code", period.alias("period"),
+                F.explode(F.concat(*[stated(*pair) for pair in CURRENCY_MARKS.items()])).alias("stated")) \
+        .select("*", "stated.currency", amount.alias("amount")).where("amount is not null") \
+        .groupBy("university_id", "currency", "period") \
+        .agg(F.count_distinct("degree_course_code").alias("courses"),
+             F.min("amount").alias("lowest"), F.max("amount").alias("highest"))

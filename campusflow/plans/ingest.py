@@ -46,10 +46,12 @@ class Extraction:
 
 
 def extract(spark: SparkSession, inputs_root: str, names=None,
-            last_fetch_id: int | None = None, persist: bool = False) -> Extraction:
+            last_fetch_id: int | None = None, up_to: int | None = None,
+            persist: bool = False) -> Extraction:
     """Selected sources -> seeds -> stored pages -> capped items -> course records.
 
-    With ``last_fetch_id`` only fetches with a greater id are considered.
+    With ``last_fetch_id`` only fetches with a greater id are considered, and with
+    ``up_to`` none with an id above it.
     ``persist`` keeps the extracted items for jobs that read them several times.
     """
     profiles = read_table(spark, inputs_root, "site_profiles")
@@ -58,6 +60,8 @@ def extract(spark: SparkSession, inputs_root: str, names=None,
     pages = read_table(spark, inputs_root, "crawled_pages")
     if last_fetch_id is not None:
         pages = pages.where(F.col("fetch_id") > F.lit(last_fetch_id))
+    if up_to is not None:
+        pages = pages.where(F.col("fetch_id") <= F.lit(up_to))
     scan = listing.page_scan(seeds, pages)
     items = it.listing_items(scan, sources, capped=True)
     if persist:
@@ -140,9 +144,12 @@ def ingest_catalog(spark: SparkSession, inputs_root: str, catalog_root: str, run
     rejected_items, run_summary and catalog_statistics; returns degree_courses.
 
     With ``last_fetch_id`` it is the incremental run over newer fetches only,
-    and ``ingest_checkpoint`` records the largest fetch_id read.
+    and ``ingest_checkpoint`` records the largest fetch_id read. That bound is taken
+    before anything is read, so fetches that arrive during the run are left to the next.
     """
-    ex = extract(spark, inputs_root, names, last_fetch_id=last_fetch_id, persist=True)
+    newest = newest_fetch(spark, inputs_root, last_fetch_id)
+    ex = extract(spark, inputs_root, names, last_fetch_id=last_fetch_id, up_to=newest,
+                 persist=True)
     try:
         unis = ingest_universities(spark, inputs_root, catalog_root, run_dir, run_ts, names)
         stored = catalog_scan(spark, catalog_root, "degree_courses")
@@ -153,24 +160,18 @@ def ingest_catalog(spark: SparkSession, inputs_root: str, catalog_root: str, run
         write_table(runs.source_run_summary(ex.sources, ex.records), run_dir, "run_summary")
         courses = read_table(spark, run_dir, "degree_courses")
         write_table(stats.catalog_statistics(unis, courses), run_dir, "catalog_statistics")
-        write_checkpoint(spark, inputs_root, run_dir, last_fetch_id)
+        write_text_file(spark, f"{run_dir}/ingest_checkpoint.json",
+                        json.dumps({"last_fetch_id": newest}))
     finally:
         ex.checked.unpersist()
         ex.items.unpersist()
     return courses
 
 
-def write_checkpoint(spark: SparkSession, inputs_root: str, run_dir: str,
-                     last_fetch_id: int | None) -> int | None:
-    """Store the largest fetch_id a run read, next to the catalog it wrote."""
-    pages = read_table(spark, inputs_root, "crawled_pages")
-    if last_fetch_id is not None:
-        pages = pages.where(F.col("fetch_id") > F.lit(last_fetch_id))
-    top = pages.agg(F.max("fetch_id")).first()[0]
-    new = top if top is not None else last_fetch_id
-    write_text_file(spark, f"{run_dir}/ingest_checkpoint.json",
-                    json.dumps({"last_fetch_id": new}))
-    return new
+def newest_fetch(spark: SparkSession, inputs_root: str, last_fetch_id: int | None) -> int | None:
+    """The largest stored fetch_id, or the given one if no fetch is newer."""
+    top = read_table(spark, inputs_root, "crawled_pages").agg(F.max("fetch_id")).first()[0]
+    return max((x for x in (top, last_fetch_id) if x is not None), default=None)
 
 
 def read_checkpoint(spark: SparkSession, run_dir: str) -> int | None:

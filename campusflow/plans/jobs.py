@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.functions import text
 from campusflow.operators import (
     approx, crawl, history, learn, listing, modules, quality, runs, sample, similar, stats,
 )
@@ -101,6 +102,19 @@ def extract_number(spark, root):
     return quality.fee_amounts(_c(spark, root, "degree_courses"))
 
 
+def extract_number_by_pattern(spark, root, column: str = "website_course",
+                              pattern: str = "[0-9]{2,}"):
+    """The number that a site gives a course in its link, or another pattern's first match."""
+    return _c(spark, root, "degree_courses").select(
+        "degree_course_code", column,
+        text.extract_number(F.col(column), pattern).alias("amount"))
+
+
+def tuition_fee_ranges(spark, root):
+    """Lowest and highest fee that each university states, per currency and period."""
+    return stats.tuition_fee_ranges(_c(spark, root, "degree_courses"))
+
+
 def course_code(spark, root):
     return quality.stored_course_codes(_c(spark, root, "degree_courses"),
                                        _t(spark, root, "site_profiles"))
