@@ -276,8 +276,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     members = stored(found.where("n > 0").select("id", *same).join(classes, same)
                      .select("id", "class_id", "n"), "shingle-classes")
 
-    index = found.join(members.where("id = class_id").select("id"), "id") \
-        .select(F.explode("keys").alias("key"), "id", "n", "own")
+    index = found.select(F.explode("keys").alias("key"), "id")
+    shared = index.groupBy("key").count().where("count > 1").select("key")
+    chosen = found.select("id", "n", "own").join(members.where("id = class_id").select("id"), "id")
+    index = stored(index.join(shared, "key").join(chosen, "id"), "shingle-index")
     buckets = index.groupBy("key") \
         .agg(F.min(F.struct("own", "id", "n")).alias("pivot"), F.count("*").alias("held")) \
         .where("held > 1").selectExpr("key", "held", "pivot.id as a", "pivot.n as n_a", "pivot.own as own_a")
