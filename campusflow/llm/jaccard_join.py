@@ -202,28 +202,36 @@ def _document_keys(docs: DataFrame, word_counts: Broadcast, dense_counts: Broadc
         keys, "id long, n long, p1 long, p2 long, own long, keys array<long>, marks array<long>")
 
 
-def _only_near(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with the given ids and a few others, found without a shuffle of texts."""
+def _id_marks(ids: DataFrame) -> Broadcast:
+    """A bitmap of fixed size with a mark for each of the given ids; others may share a mark."""
     bits = SKETCH_BITS + 2
 
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         counts[_slots(mix(batch.column(0).to_numpy()), bits)] = 1
 
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(_sketch(ids, add, bits)))
+    return ids.sparkSession.sparkContext.broadcast(np.packbits(_sketch(ids, add, bits)))
+
+
+def _by_mark(docs: DataFrame, id_column: str, marks: Broadcast, marked: bool = True) -> DataFrame:
+    """The documents whose ids have a mark, or those without one; a null id has none."""
+    column, bits = docs.columns.index(id_column), SKETCH_BITS + 2
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = _slots(mix(batch.column(0).to_numpy()), bits)
-            yield batch.filter(pa.array(wanted.value[slots >> 3] << (slots & 7) & 128 > 0))
+            ids = batch.column(column)
+            slots = _slots(mix(ids.fill_null(0).to_numpy()), bits)
+            found = marks.value[slots >> 3] << (slots & 7) & 128 > 0
+            found &= ids.is_valid().to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(found == marked))
 
-    return docs.select("id", "text").mapInArrow(keep, "id long, text string")
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def _similarities(pairs: DataFrame, docs: DataFrame, words_each: int) -> DataFrame:
     """Sizes of intersection and union for the pairs (a, b), from the whole texts."""
     pairs = stored(pairs, "shingle-candidates")
-    near = _only_near(docs, pairs.select("a").union(pairs.select("b")).distinct())
-    texts = stored(near, "shingle-texts")
+    marks = _id_marks(pairs.select("a").union(pairs.select("b")).distinct())
+    texts = stored(_by_mark(docs.select("id", "text"), "id", marks), "shingle-texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, last_set = None, None
@@ -320,3 +328,19 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     alone = found.where("n = 0").select("id", "n", F.col("id").alias("class_id"), F.col("id").alias("component_id"))
     return reached.union(alone).select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
                                        "class_id", "component_id")
+
+
+def one_of_each(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Keep the document with the smallest id of each component, with all its columns.
+
+    `found` is the result of `similar_documents` for `docs`. Only documents that may have to go
+    are shuffled; all others stay where they are read. Documents without an id were compared
+    with nothing and stay. Of repeated rows with the same id and text, one stays.
+    """
+    ids = stored(
+        found.groupBy(id_column).agg(F.bool_or(F.col(id_column) == F.col("component_id")).alias("first"),
+                                     F.count("*").alias("rows")).where("not first or rows > 1"), "surplus-documents")
+    marks = _id_marks(ids.select(F.col(id_column).cast("long")))
+    unsure = _by_mark(docs, id_column, marks).join(ids.where("not first"), id_column, "left_anti")
+    return _by_mark(docs, id_column, marks, marked=False) \
+        .unionByName(unsure.dropDuplicates([id_column, text_column]))

@@ -30,7 +30,7 @@ def keep_top_grade(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     found = jaccard_join.similar_documents(docs, words_each=5, percent=80)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id").select(docs.columns)
+    return jaccard_join.one_of_each(docs, found)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from campusflow.llm.jaccard_join import similar_documents
+from campusflow.llm.jaccard_join import one_of_each, similar_documents
 
 
 def shingles(text: str | None, size: int) -> frozenset:
@@ -51,3 +51,13 @@ def test_finds_every_link(spark, size, percent):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_keeps_one_of_each(spark):
+    copy, other, short = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(7, copy, "x"), (3, copy + " more", None), (5, other, "y"), (5, other, "y"), (5, short, "z"),
+            (None, copy, "w"), (8, None, None), (9, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, component_id string")
+    kept = one_of_each(docs, similar_documents(docs))
+    assert kept.schema == docs.schema
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, {*rows} - {rows[0]}))
