@@ -15,7 +15,6 @@ from campusflow.functions.classify import classify_area, course_code, degree_of
 from campusflow.functions.links import resolve_link
 from campusflow.functions.text import clean_text
 from campusflow.operators.extract import extract_items
-from campusflow.session import ship_package
 
 # Profile columns an item needs after extraction.
 PROFILE_FIELDS = [
@@ -88,7 +87,6 @@ def with_resolved_links(items: DataFrame) -> DataFrame:
     A NULL or empty href gives the site root; a heading-style item without any
     anchor gives ''; a malformed href cannot be resolved (ok false).
     """
-    ship_package(items.sparkSession)
     resolved = resolve_link(F.col("base_url"), F.col("href"))
     no_anchor = (~_anchor_style()) & (~F.coalesce(F.col("first_a_present"), F.lit(False)))
     return items.select(

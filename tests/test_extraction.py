@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from campusflow import schemas
 from campusflow.functions.html_items import ElementIndex, item_fields, match_selector
-from campusflow.functions.links import resolve_one
+from campusflow.functions.links import resolve_link
 from campusflow.operators import items as it
 from campusflow.operators import listing, runs
 
@@ -101,21 +101,32 @@ def test_first_heading_by_document_order_not_level():
     assert f[6] == "Small" and f[7] is True and f[8] == "/m"
 
 
-@pytest.mark.parametrize("href,expected", [
-    (None, "https://u.example"), ("", "https://u.example"),
-    ("/a/b", "https://u.example/a/b"), ("a/b", "https://u.example/a/b"),
-    ("../a", "https://u.example/a"), ("./a/../b", "https://u.example/b"),
-    ("//cdn.example/x", "https://cdn.example/x"), ("?q=1", "https://u.example?q=1"),
-    ("#top", "https://u.example#top"), ("/è", "https://u.example/è"),
-    ("https://o.example/a/../b", "https://o.example/a/../b"),
-    ("mailto:x@u.example", "mailto:x@u.example"),
-])
-def test_links_resolve_against_the_site_root(href, expected):
-    assert resolve_one("https://u.example", href) == (expected, True)
-
-
-def test_malformed_host_cannot_be_resolved():
-    assert resolve_one("https://u.example", "http://[bad") == (None, False)
+LINKS = {
+    None: "https://u.example", "": "https://u.example",
+    "/a/b": "https://u.example/a/b", "a/b": "https://u.example/a/b",
+    "../a": "https://u.example/a", "./a/../b": "https://u.example/b", "/a/b/..": "https://u.example/a/",
+    "//cdn.example/x": "https://cdn.example/x", "?q=1": "https://u.example?q=1",
+    "#top": "https://u.example#top", "/è": "https://u.example/è", "a?x=/../y": "https://u.example/a?x=/../y",
+    "https://o.example/a/../b": "https://o.example/a/../b",
+    "https://o.example/a?": "https://o.example/a?", "https://o.example/a#": "https://o.example/a#",
+    "HTTPS://O.example/A": "HTTPS://O.example/A", "https://o.example/a\tb\n": "https://o.example/a\tb\n",
+    "mailto:x@u.example": "mailto:x@u.example", "http://[::1]:80/x": "http://[::1]:80/x",
+    "http://[bad": None, "//bad]/x": None,
+}
+
+
+def test_links_resolve_against_the_site_root(spark):
+    hrefs = spark.createDataFrame([(href,) for href in LINKS], "href string")
+    rows = hrefs.select("href", resolve_link(F.lit("https://u.example"), F.col("href")).alias("r")).collect()
+    assert {r.href: r.r.url for r in rows} == LINKS
+    assert all(r.r.ok == (r.r.url is not None) for r in rows)
+
+
+def test_links_resolve_against_a_folder(spark):
+    row = spark.range(1).select(*[
+        resolve_link(F.lit("https://u.example/en/x?z=1#f"), F.lit(href))["url"] for href in ("a", "../b", "?q", "#t")])
+    assert list(row.first()) == ["https://u.example/en/a", "https://u.example/b", "https://u.example/en/x?q",
+                                 "https://u.example/en/x?z=1#t"]
 
 
 # --- the Spark pipeline on made-up pages -------------------------------------------------------
