@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from campusflow import schemas
 from campusflow.functions.links import resolve_link
-from campusflow.session import ship_package
 
 ALL = "all"
 
@@ -46,7 +45,6 @@ def seed_urls(sources: DataFrame, seeds: DataFrame) -> DataFrame:
     same position, the one with a level, then the latest added, is used. The
     URL is the path resolved against the source's site root.
     """
-    ship_package(seeds.sparkSession)
     one_per_pos = (
         seeds.groupBy("source_name", "seed_pos")
         .agg(F.max_by(F.struct("path", "level"),
@@ -69,34 +67,43 @@ def usable_fetches(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
 
 
-def page_scan(seed_list: DataFrame, pages: DataFrame) -> DataFrame:
-    """Give every listing URL its latest usable stored page, or say why it has none.
+def page_status(seed_list: DataFrame, pages: DataFrame) -> DataFrame:
+    """Choose the latest usable fetch of every listing URL, or say why it has none.
 
-    The page is the status-200 fetch with HTML of exactly that URL with the
-    greatest (fetched_at, fetch_id); redelivered copies change nothing. The
-    choice is a partial ``max_by`` aggregation, so a URL fetched very often
-    never lands in one task as a whole. status is 'ok', 'error' (fetched, but
-    never usably) or 'missing' (never fetched).
+    That is the status-200 fetch with HTML of exactly that URL with the greatest
+    (fetched_at, fetch_id). status is 'ok', 'error' (fetched, but never usably) or
+    'missing' (never fetched). Of the HTML, only whether it is there takes part.
     """
-    wanted = seed_list.select("url").distinct()
-    candidates = pages.select("url", "fetch_id", "fetched_at", "http_status", "html") \
-        .join(wanted, "url", "left_semi")
-    latest = (
-        usable_fetches(candidates)
+    usable = (F.col("http_status") == 200) & F.col("has_html")
+    chosen = (
+        pages.select("url", "fetch_id", "fetched_at", "http_status", F.col("html").isNotNull().alias("has_html"))
+        .join(seed_list.select("url").distinct(), "url", "left_semi")
         .groupBy("url")
-        .agg(F.max_by(F.struct("fetch_id", "html"), F.struct("fetched_at", "fetch_id")).alias("f"))
-        .select("url", F.col("f.fetch_id").alias("fetch_id"), F.col("f.html").alias("html"))
+        .agg(F.max(F.when(usable, F.struct("fetched_at", "fetch_id"))).alias("latest"))
+        .select("url", F.col("latest.fetch_id").alias("fetch_id"), F.lit(True).alias("was_fetched"))
     )
-    fetched = pages.select("url").join(wanted, "url", "left_semi").distinct() \
-        .withColumn("was_fetched", F.lit(True))
-    out = seed_list.join(latest, "url", "left").join(fetched, "url", "left")
     status = (
         F.when(F.col("fetch_id").isNotNull(), F.lit("ok"))
         .when(F.col("was_fetched"), F.lit("error"))
         .otherwise(F.lit("missing"))
     )
-    cols = [c for c in seed_list.columns]
-    return out.select(*cols, status.alias("status"), "fetch_id", "html")
+    return seed_list.join(chosen, "url", "left") \
+        .select(*seed_list.columns, status.alias("status"), "fetch_id")
+
+
+def page_scan(seed_list: DataFrame, pages: DataFrame) -> DataFrame:
+    """Give every listing URL its latest usable stored page, or say why it has none.
+
+    The fetch is chosen by `page_status`; then the HTML of the chosen fetches alone is
+    looked up by fetch_id. Redelivered copies of a fetch count once.
+    """
+    chosen = page_status(seed_list, pages)
+    html = usable_fetches(pages).select("fetch_id", "url", "html") \
+        .join(chosen.where("fetch_id is not null").select("fetch_id", "url").distinct(),
+              ["fetch_id", "url"], "left_semi") \
+        .dropDuplicates(["fetch_id", "url"])
+    return chosen.join(html, ["fetch_id", "url"], "left") \
+        .select(*seed_list.columns, "status", "fetch_id", "html")
 
 
 def fetches_of_seeds(seed_list: DataFrame, pages: DataFrame) -> DataFrame:

@@ -217,7 +217,7 @@ def page_scan(spark, root, names=None):
 def missing_listing_pages(spark, root):
     seeds = listing.seed_urls(_t(spark, root, "site_profiles"), _t(spark, root, "listing_seeds"))
     pages = _t(spark, root, "crawled_pages")
-    return crawl.missing_listing_pages(listing.page_scan(seeds, pages), pages)
+    return crawl.missing_listing_pages(listing.page_status(seeds, pages), pages)
 
 
 def page_fetch_health(spark, root):
