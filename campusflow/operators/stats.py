@@ -29,11 +29,18 @@ COUNT_COURSES_SQL = "SELECT count(*) AS courses FROM degree_courses"
 
 
 def university_course_join(universities: DataFrame, courses: DataFrame) -> DataFrame:
-    """Left outer join of universities to their courses by exact university_id."""
-    c = courses.where(F.col("university_id").isNotNull()).select(
-        "university_id", "degree_course_code", "degree_course_name", "course_area")
-    return universities.select("university_id", "university_name") \
-        .join(c, "university_id", "left")
+    """Left outer join of universities to their courses by exact university_id.
+
+    The matches are an inner join, for which Spark broadcasts the universities while they
+    are small, so courses are not shuffled by university; beyond that size, adaptive
+    execution can split a university with very many courses. Universities without a course
+    are added from the distinct ids alone.
+    """
+    u = universities.select("university_id", "university_name")
+    matches = u.join(courses.select("university_id", "degree_course_code", "degree_course_name", "course_area"),
+                     "university_id")
+    without = u.join(courses.select("university_id").distinct(), "university_id", "left_anti")
+    return matches.unionByName(without, allowMissingColumns=True)
 
 
 UNIVERSITY_COURSE_JOIN_SQL = """
