@@ -136,8 +136,9 @@ def judged(docs: DataFrame, text_column: str = "text", keep: list[str] | None =
 
     `keep` names the columns to carry along (all, if not given); what it leaves out is not
     stored. `base_failed` holds for texts under 50 words, or with more than half of their words
-    repeated; these are never kept, and the rules are weighed on the others. Those are kept if they are more likely good than bad. Null
-    and empty texts have no words and so fail. Columns of `docs` with the name of a measure are
+    repeated; these are never kept, but the rules are weighed on them too, as some rules look for
+    such texts. The others are kept if they are more likely good than bad. Null and empty texts
+    have no words and so fail. Columns of `docs` with the name of a measure are
     replaced. An empty table gives an empty result.
     """
     rules = rules or RULES
@@ -148,7 +149,7 @@ def judged(docs: DataFrame, text_column: str = "text", keep: list[str] | None =
     found = stored(found, "document-quality")
     votes = [_vote(rule).alias(rule.name) for rule in rules]
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
-    counts = found.where(~failed).select(*votes).groupBy(*[rule.name for rule in rules]).count().collect()
+    counts = found.select(*votes).groupBy(*[rule.name for rule in rules]).count().collect()
     prior, weights = estimate([(tuple(row)[:-1], row["count"]) for row in counts])
     odds = F.lit(prior)
     for rule, added in zip(rules, weights, strict=False):

@@ -69,6 +69,15 @@ def test_measures_of_repetition(spark):
     assert len(re.findall(r"\S", TEXTS[5])) == row.word_chars
 
 
+def test_rules_are_weighed_on_short_texts_too(spark):
+    long = " ".join(f"word{k}" for k in range(60))
+    rows = [(k, long) for k in range(200)] + [(k, "cost$ of it") for k in range(200, 300)]
+    df = spark.createDataFrame([*rows, (300, "a few plain words")], "doc_id long, text string")
+    rules = [r for r in quality_rules.RULES if r.name in ("length", "symbols", "capitals", "exclamations")]
+    found = {r.doc_id: r.quality_probability for r in quality_rules.judged(df, rules=rules).collect()}
+    assert found[300] < 0.5 < found[0]
+
+
 def test_nearest_of_ties_and_unusable_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [0.0, 0.0]), (5, None), (6, [None, 1.0]), (7, [0.5, 9.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
