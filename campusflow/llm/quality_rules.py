@@ -135,11 +135,10 @@ def judged(docs: DataFrame, text_column: str = "text", keep: list[str] | None =
     """Add the measures, `quality_probability`, `base_failed` and `kept` to the documents.
 
     `keep` names the columns to carry along (all, if not given); what it leaves out is not
-    stored. `base_failed` holds for texts under 50 words, or with more than half of their words
-    repeated; these are never kept, but the rules are weighed on them too, as some rules look for
-    such texts. The others are kept if they are more likely good than bad. Null and empty texts
-    have no words and so fail. Columns of `docs` with the name of a measure are
-    replaced. An empty table gives an empty result.
+    stored. Texts are kept if they are more likely good than bad, whatever their length; those
+    with more than half of their words repeated, or without words (null and empty ones too),
+    never are. `base_failed` also holds for texts under 50 words. Columns of `docs` with the name
+    of a measure are replaced. An empty table gives an empty result.
     """
     rules = rules or RULES
     keep = docs.columns if keep is None else keep
@@ -148,12 +147,11 @@ def judged(docs: DataFrame, text_column: str = "text", keep: list[str] | None =
         found = found.drop(text_column)
     found = stored(found, "document-quality")
     votes = [_vote(rule).alias(rule.name) for rule in rules]
-    failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     counts = found.select(*votes).groupBy(*[rule.name for rule in rules]).count().collect()
     prior, weights = estimate([(tuple(row)[:-1], row["count"]) for row in counts])
     odds = F.lit(prior)
     for rule, added in zip(rules, weights, strict=False):
         odds += F.when(_vote(rule) == 1, added[1]).when(_vote(rule) == -1, added[-1]).otherwise(0.0)
     return found.withColumn("quality_probability", 1 / (1 + F.exp(-odds))) \
-        .withColumn("base_failed", failed) \
-        .withColumn("kept", ~failed & (F.col("quality_probability") >= 0.5))
+        .withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")) \
+        .withColumn("kept", F.expr("n_words > 0 and 100 * n_repeat_words <= 50 * n_words and quality_probability >= 0.5"))

@@ -49,10 +49,11 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """The measures of every document, and whether the rules together keep it."""
+    """The measures of every document, and whether it passes the base test and the rules together."""
     judged = quality_rules.judged(_documents(spark, root), keep=["doc_id"])
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                         "n_repeat_words", "base_failed", "kept", "quality_probability")
+                         "n_repeat_words", "base_failed", (~F.col("base_failed") & F.col("kept")).alias("kept"),
+                         "quality_probability")
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import corpus_pipeline
 import numpy as np
 
 from campusflow.llm import backoff_lm, byte_bpe, kd_shards, nearest, packing, quality_rules, token_counts, warc
@@ -78,6 +79,14 @@ def test_rules_are_weighed_on_short_texts_too(spark):
     assert found[300] < 0.5 < found[0]
 
 
+def test_clean_short_texts_stay_in_the_corpus(spark):
+    long = " ".join(f"word{k}" for k in range(60))
+    texts = [long] * 50 + ["a few plain words of a short note", "$$ ## %% !!", "", " \n", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.keep_clean(spark, df, "").where("doc_id >= 50").collect()
+    assert [r.doc_id for r in kept] == [50]
+
+
 def test_nearest_of_ties_and_unusable_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [0.0, 0.0]), (5, None), (6, [None, 1.0]), (7, [0.5, 9.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
