@@ -159,8 +159,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
 def read_archives(index: DataFrame) -> DataFrame:
     """Read indexed records: record_id, record_type, refers_to, payload_digest, payload_bytes, payload.
 
-    Only the frames that the index names are read and unpacked. The payload of a revisit is null;
-    its digest and length are those of the record that it refers to.
+    Only the frames that the index names are read and unpacked. Digest and length are those of the
+    payload as it was read, so damage shows. The payload of a revisit is null; its digest and
+    length are what its headers state of the record that it refers to.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened, file, starts, frame_at, frame = None, None, [], None, b""
@@ -177,10 +178,12 @@ def read_archives(index: DataFrame) -> DataFrame:
                     frame_at = number
                 headers, payload = parse_record(frame[place:place + length])
                 refers = headers.get("WARC-Refers-To")
-                rows.append((record_id, headers["WARC-Type"],
-                             None if refers is None else int(refers.strip("<>").rpartition(":")[2]),
-                             headers["WARC-Payload-Digest"].removeprefix("sha1:"),
-                             int(headers["WARC-Payload-Length"]), None if refers else payload))
+                if refers is None:
+                    rows.append((record_id, headers["WARC-Type"], None, payload_digest(payload), len(payload), payload))
+                else:
+                    rows.append((record_id, headers["WARC-Type"], int(refers.strip("<>").rpartition(":")[2]),
+                                 headers["WARC-Payload-Digest"].removeprefix("sha1:"),
+                                 int(headers["WARC-Payload-Length"]), None))
             kinds = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary())
             columns = list(zip(*rows, strict=True)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(

@@ -8,6 +8,7 @@ import re
 
 import corpus_pipeline
 import numpy as np
+import zstandard
 
 from campusflow.llm import backoff_lm, byte_bpe, kd_shards, nearest, packing, quality_rules, token_counts, warc
 
@@ -64,6 +65,19 @@ def test_archives_round_trip(spark, tmp_path):
         assert bytes(rows[first].payload).decode() == (text or "")
 
 
+def test_digests_are_of_the_payload_that_is_read(spark, tmp_path):
+    # Made-up damage: one payload is changed and one is cut, while their headers stay as they were.
+    whole = warc.record(1, None, b"payload", warc.payload_digest(b"payload"), None)
+    records = [whole, whole.replace(b"\r\n\r\npayload", b"\r\n\r\npayl0ad"), whole[:-len("oad\r\n\r\n")]]
+    frames = [zstandard.compress(r) for r in records]
+    path = tmp_path / "damaged.warc.zst"
+    path.write_bytes(b"".join(frames) + warc.seek_table([(len(f), len(r)) for f, r in zip(frames, records, strict=True)]))
+    index = spark.createDataFrame([(k, str(path), k, 0, len(r)) for k, r in enumerate(records)],
+                                  "record_id long, file string, frame long, place long, length long")
+    found = {r.record_id: (r.payload_digest, r.payload_bytes) for r in warc.read_archives(index).collect()}
+    assert found == {k: (warc.payload_digest(p), len(p)) for k, p in enumerate([b"payload", b"payl0ad", b"payl"])}
+
+
 def test_measures_of_repetition(spark):
     row = quality_rules.judged(documents(spark)).where("doc_id = 5").first()
     assert (row.n_words, row.n_dup_lines, row.n_repeat_words, row.kept) == (12, 1, 12, False)
