@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from campusflow.llm import (
     backoff_lm,
     byte_bpe,
+    contamination,
     jaccard_join,
     kd_shards,
     nearest,
@@ -99,3 +100,12 @@ def document_grades(spark: SparkSession, root: str) -> DataFrame:
     model = ordinal_quality.train(docs, document_ratings(spark, root))
     return ordinal_quality.graded(docs.select("doc_id", "text"), model) \
         .select("doc_id", "expected_grade", "top_probability", (F.col("top_probability") >= 0.5).alias("selected"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands in a benchmark item, in windows of ten words, and in which items."""
+    found = contamination.contaminated(_documents(spark, root), spark.read.parquet(table_path(root, "benchmark")))
+    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    items = F.concat_ws(",", F.array_sort(F.col("items").cast("array<string>")))
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(items, 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))

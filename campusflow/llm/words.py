@@ -121,3 +121,18 @@ def shingle(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = mix(total ^ words[k:len(words) - size + 1 + k])
     return total
+
+
+def translated_batches(texts: pa.Array, table: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (index of the first text, UTF-8 bytes, offsets of the texts among them) by chunks.
+
+    Each byte is replaced by its entry in `table`. A text is never split.
+    """
+    data, offsets = text_buffer(texts)
+    start = 0
+    while start < len(offsets) - 1:
+        end = int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, side="right")) - 1
+        end = min(max(end, start + 1), len(offsets) - 1)
+        own = offsets[start:end + 1]
+        yield start, table[data[own[0]:own[-1]]], own - own[0]
+        start = end
