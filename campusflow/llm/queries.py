@@ -16,6 +16,7 @@ from campusflow.llm import (
     nearest,
     ordinal_quality,
     packing,
+    phrases,
     quality_rules,
     warc,
 )
@@ -109,3 +110,8 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     items = F.concat_ws(",", F.array_sort(F.col("items").cast("array<string>")))
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(items, 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def collocated_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return phrases.collocations(_documents(spark, root), least=100, longest=5, top=2000)
