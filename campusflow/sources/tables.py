@@ -156,4 +156,10 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def delete_output_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run got from ``new_output_dir``."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)
+
+
 CATALOG_SCAN_SQL = "SELECT * FROM degree_courses"
