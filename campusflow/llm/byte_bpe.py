@@ -17,6 +17,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
+from campusflow.session import ship_package
+
 #: Splits off contractions, then words, numbers and other characters, each with a leading space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -57,6 +59,7 @@ def encoded(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_co
     Null and empty texts have no ids. Text that looks like a special token is ordinary text.
     Rows are neither merged nor reordered; other columns are left out.
     """
+    ship_package(docs.sparkSession)
     with open(ranks_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -80,6 +83,7 @@ def decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
 
     Bytes, not text: a slice of a text's ids may begin or end inside a character.
     """
+    ship_package(tokens.sparkSession)
     with open(ranks_path, "rb") as file:
         ranks = tokens.sparkSession.sparkContext.broadcast(file.read())
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campusflow.session import ship_package
+
 #: Vectors in a block at most, on average.
 CANDIDATES, QUERIES = 8192, 1024
 
@@ -76,6 +78,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_column: str = "ve
     component take no part, and vectors are only compared with those of their own length. Ids
     are distinct integers. A query with no candidates, or an empty table, gives no rows.
     """
+    ship_package(vectors.sparkSession)
     def usable(df: DataFrame) -> DataFrame:
         vector = F.col(vector_column).cast("array<double>")
         odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))

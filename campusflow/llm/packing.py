@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 
 from campusflow.llm.stored import stored
 from campusflow.llm.words import hash_words, text_buffer, word_starts
+from campusflow.session import ship_package
 
 #: Pieces in a group, on average.
 GROUP = 50_000
@@ -107,6 +108,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end:
     and ids_crc32 (of its ids as little-endian 32-bit numbers). Null and empty texts are the
     one id `end`.
     """
+    ship_package(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -168,6 +170,7 @@ def packed(pieces: DataFrame, length: int = 2048) -> DataFrame:
     Other columns stay as they are; rows need no key. Sequence ids are arbitrary; offsets are
     gapless from 0 in each sequence. An empty table gives an empty result.
     """
+    ship_package(pieces.sparkSession)
     schema = pieces.drop("sequence_id", "offset", "open").schema
     pieces = stored(pieces.select(schema.names), "pieces")
     full = pieces.where(F.col("length") == length)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.llm.stored import stored
+from campusflow.session import ship_package
 from campusflow.sources.tables import new_output_dir
 
 #: A frame is closed once it holds this many bytes; a larger record has a frame of its own.
@@ -92,6 +93,7 @@ def deduplicated(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     `pages` has the columns record_id, url and payload (text; null is empty). `refers_to` is null
     for the record with the smallest id, and for payloads under `least_bytes`.
     """
+    ship_package(pages.sparkSession)
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(payload_digest(text), len(text))
@@ -117,6 +119,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
     revisited by the other records. Null payloads are empty, null urls are left out. The folder
     defaults to a new one in the cluster's shared folder. No pages give no index rows.
     """
+    ship_package(pages.sparkSession)
     folder = folder or new_output_dir(pages.sparkSession, "warc")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,6 +166,7 @@ def read_archives(index: DataFrame) -> DataFrame:
     payload as it was read, so damage shows. The payload of a revisit is null; its digest and
     length are what its headers state of the record that it refers to.
     """
+    ship_package(index.sparkSession)
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened, file, starts, frame_at, frame = None, None, [], None, b""
         for batch in batches:
