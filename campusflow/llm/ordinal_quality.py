@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campusflow.llm.words import hash_words, text_buffer, word_starts
+from campusflow.session import ship_package
 
 #: Texts are hashed into 2**BITS features.
 BITS = 18
@@ -70,24 +71,26 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -500, 500)))
 
 
-def fit(texts: list[str | None], grades: list[int], rounds: int = 300, rate: float = 0.05,
+def fit(owner: np.ndarray, number: np.ndarray, grades: np.ndarray, rounds: int = 300, rate: float = 0.05,
         penalty: float = 1e-3, least_texts: int = 5) -> OrdinalModel:
     """Fit by gradient steps on the likelihood of the grades, which are 0, 1, ... in order.
 
-    Features of fewer than `least_texts` texts keep a weight of 0.
+    The text `owner[i]` has the feature `number[i]`. Features of fewer than `least_texts` texts
+    keep a weight of 0. Without any text, both of two grades are equally likely.
     """
-    owner, number, value = features(pa.array(texts, pa.string()))
-    common = np.bincount(number, minlength=1 << BITS)[number] >= min(least_texts, len(texts))
-    owner, number, value = owner[common], number[common], value[common]
+    if not len(grades):
+        return OrdinalModel(np.zeros(1 << BITS), np.zeros(1))
+    common = np.bincount(number, minlength=1 << BITS)[number] >= min(least_texts, len(grades))
+    owner, number = owner[common], number[common]
     used, column = np.unique(number, return_inverse=True)
-    grades, levels = np.array(grades), max(grades) + 1
+    levels = max(2, int(grades.max()) + 1)
     weights, gaps = np.zeros(len(used)), np.concatenate([[-1.0], np.zeros(max(0, levels - 2))])
     state = [np.zeros(len(used) + len(gaps)) for _ in range(2)]
     share = np.bincount(grades, minlength=levels) / len(grades)
     balance = (1 / np.sqrt(np.maximum(share, 1e-3)))[grades]
     balance /= balance.sum()
     for step in range(1, rounds + 1):
-        score = np.bincount(owner, weights[column] * value, len(grades))
+        score = np.bincount(owner, weights[column], len(grades))
         thresholds = np.cumsum(np.concatenate([gaps[:1], np.exp(gaps[1:])]))
         upper = np.concatenate([thresholds, [np.inf]])[grades] - score
         lower = np.concatenate([[-np.inf], thresholds])[grades] - score
@@ -99,7 +102,7 @@ def fit(texts: list[str | None], grades: list[int], rounds: int = 300, rate: flo
         np.add.at(by_threshold, grades, low)
         by_threshold = by_threshold[1:-1]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1.0], np.exp(gaps[1:])])
-        by_weight = np.bincount(column, (high - low)[owner] * value, len(used)) + penalty * weights
+        by_weight = np.bincount(column, (high - low)[owner], len(used)) + penalty * weights
         slope = np.concatenate([by_weight, by_gap])
         state[0] = 0.9 * state[0] + 0.1 * slope
         state[1] = 0.999 * state[1] + 0.001 * slope**2
@@ -121,12 +124,24 @@ def train(docs: DataFrame, ratings: DataFrame, count: int = 8000, id_column: str
     """Fit on a sample of `count` rated documents; `ratings` has the id and an integer `grade`.
 
     Grades run from 0, and any number of them may be used. Unrated documents, and ratings
-    without a grade or document, are left out; with none left, no model can be fitted.
+    without a grade or document, are left out. With none left, every document gets an even chance
+    of the upper of two grades. Texts are turned into feature numbers where they are read.
     """
-    rows = sample(docs, ratings, count, id_column).select("text", "grade").collect()
-    if not rows:
-        raise ValueError("no document has a grade")
-    return fit([row["text"] for row in rows], [row["grade"] for row in rows])
+    ship_package(docs.sparkSession)
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, number, _ = features(batch.column(0))
+            ends = np.searchsorted(owner, np.arange(len(batch) + 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(1).cast(pa.int32()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(number, pa.int32()))],
+                ["grade", "numbers"])
+
+    rows = sample(docs, ratings, count, id_column).select("text", "grade") \
+        .mapInArrow(numbered, "grade int, numbers array<int>").toArrow()
+    numbers = rows["numbers"].combine_chunks()
+    owner = np.repeat(np.arange(len(numbers)), numbers.value_lengths().to_numpy())
+    return fit(owner, numbers.flatten().to_numpy(), rows["grade"].to_numpy())
 
 
 def graded(docs: DataFrame, model: OrdinalModel, text_column: str = "text") -> DataFrame:
@@ -135,6 +150,7 @@ def graded(docs: DataFrame, model: OrdinalModel, text_column: str = "text") -> D
     Null and empty texts have no features, so their score is 0. Columns of these names are
     replaced, all others kept.
     """
+    ship_package(docs.sparkSession)
     docs = docs.drop("expected_grade", "top_probability")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     column = docs.columns.index(text_column)
