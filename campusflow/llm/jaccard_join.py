@@ -18,7 +18,8 @@ threshold. Candidates come from an index of token-combination prefixes:
    differences, so one whole group is equal.
 5. Candidates are verified with both whole texts.
 
-Equal sets are one class with one representative, so copies are never compared. Within an
+Equal sets are one class with one representative, so copies are never compared. Pairs whose bitmaps
+differ too much are ruled out before any text is read. Within an
 index bucket, members are first compared with one pivot, the member with the fewest rare
 shingles. What that leaves unconnected is then compared with the rest, unless the number of
 rare shingles, the sizes, a bitmap of each set or the triangle inequality of the Jaccard distance
@@ -37,8 +38,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.llm.components import connected_components
-from campusflow.llm.stored import stored
+from campusflow.llm.stored import intermediate_tables, stored
 from campusflow.llm.words import mix, shingle, word_batches
+from campusflow.session import ship_package
 
 #: Sketches have 2**SKETCH_BITS one-byte counters, sent in 64 pieces.
 SKETCH_BITS = 22
@@ -50,34 +52,37 @@ def _slots(hashes: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
 
 
 def _sketch(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None],
-            bits: int = SKETCH_BITS) -> np.ndarray:
-    """Counts up to 255 in 2**bits bytes; `add` enters a batch into an array of counts."""
+            bits: int = SKETCH_BITS, packed: bool = False) -> np.ndarray:
+    """Counts up to 255 in 2**bits bytes; `add` enters a batch into an array of counts.
+
+    If `packed`, a bit for each count says whether it is above zero.
+    """
+
+    def pack(counts: np.ndarray) -> bytes:
+        return (np.packbits(counts > 0) if packed else np.minimum(counts, 255).astype(np.uint8)).tobytes()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.int32)
         for batch in batches:
             add(counts, batch)
-        pieces = np.minimum(counts, 255).astype(np.uint8).reshape(_PIECES, -1)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(_PIECES), pa.int32()), pa.array([p.tobytes() for p in pieces])],
+            [pa.array(range(_PIECES), pa.int32()), pa.array([pack(p) for p in counts.reshape(_PIECES, -1)])],
             ["piece", "counts"])
 
     def total(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((1 << bits) // _PIECES, np.int64)
         for batch in batches:
             for part in batch.column("counts"):
-                counts += np.frombuffer(part.as_buffer(), np.uint8)
-        counts = np.minimum(counts, 255).astype(np.uint8)
+                values = np.frombuffer(part.as_buffer(), np.uint8)
+                counts += np.unpackbits(values) if packed else values
         yield pa.RecordBatch.from_arrays(
-            [pa.array([key[0].as_py()], pa.int32()), pa.array([counts.tobytes()])],
+            [pa.array([key[0].as_py()], pa.int32()), pa.array([pack(counts)])],
             ["piece", "counts"])
 
     schema = "piece int, counts binary"
-    found = rows.mapInArrow(count, schema).groupBy("piece").applyInArrow(total, schema).collect()
-    sketch = np.zeros((_PIECES, (1 << bits) // _PIECES), np.uint8)
-    for piece, counts in found:
-        sketch[piece] = np.frombuffer(counts, np.uint8)
-    return sketch.reshape(-1)
+    found = dict(rows.mapInArrow(count, schema).groupBy("piece").applyInArrow(total, schema).collect())
+    nothing = pack(np.zeros((1 << bits) // _PIECES))
+    return np.frombuffer(b"".join(found.get(piece, nothing) for piece in range(_PIECES)), np.uint8)
 
 
 def word_sketch(docs: DataFrame) -> np.ndarray:
@@ -209,7 +214,7 @@ def _id_marks(ids: DataFrame) -> Broadcast:
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         counts[_slots(mix(batch.column(0).to_numpy()), bits)] = 1
 
-    return ids.sparkSession.sparkContext.broadcast(np.packbits(_sketch(ids, add, bits)))
+    return ids.sparkSession.sparkContext.broadcast(_sketch(ids, add, bits, packed=True))
 
 
 def _by_mark(docs: DataFrame, id_column: str, marks: Broadcast, marked: bool = True) -> DataFrame:
@@ -275,6 +280,14 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"),
                        F.col(text_column).alias("text")).where("id is not null")
+    ship_package(docs.sparkSession)
+    with intermediate_tables(docs.sparkSession):
+        found = stored(_grouped(docs, words_each, percent, rare), "similar-documents", keep=True)
+    return found.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id", "class_id")
+
+
+def _grouped(docs: DataFrame, words_each: int, percent: int, rare: int) -> DataFrame:
+    """Size, class and component of each document (id, text)."""
     send = docs.sparkSession.sparkContext.broadcast
     words = send(word_sketch(docs))
     dense = send(dense_sketch(docs, words, words_each, percent, rare))
@@ -297,7 +310,12 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     fits = f"""100 * least(n, n_a) >= {percent} * greatest(n, n_a) and (key % 2 = 0 or {100 + percent}
         * (own + own_a + abs(n - own - n_a + own_a)) <= {100 - percent} * (n + n_a))"""
     ordered = [F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")]
-    pairs = held.where(fits).select(*ordered).distinct()
+    marked = " + ".join(f"bit_count(marks[{i}] ^ marks_a[{i}])" for i in range(8))
+    alike = f"{100 + percent} * ({marked}) <= {100 - percent} * (n + n_a)"
+    pairs = held.where(fits).select(*ordered).distinct() \
+        .join(found.select(F.col("id").alias("b"), "n", "marks"), "b") \
+        .join(found.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("marks").alias("marks_a")), "a") \
+        .where(alike).select("a", "b")
     tested = stored(_similarities(pairs, docs, words_each), "shingle-pairs")
     linked = f"100 * both >= {percent} * union"
     labels = connected_components(tested.where(linked))
@@ -315,8 +333,6 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     other = rest.select("key", *[F.col(c).alias(f"{c}_a") for c in ("n", "own", "label", "far", "marks")],
                         F.col("id").alias("a"))
     apart = f"coalesce(abs(far - far_a) <= {1 - percent / 100} + 1e-9, true)"
-    marked = " + ".join(f"bit_count(marks[{i}] ^ marks_a[{i}])" for i in range(8))
-    alike = f"{100 + percent} * ({marked}) <= {100 - percent} * (n + n_a)"
     more = rest.join(other, "key").where(f"a < id and label <> label_a and {fits} and {apart} and {alike}") \
         .select(*ordered).distinct()
     more = stored(_similarities(more, docs, words_each), "shingle-pairs").where(linked)
@@ -326,8 +342,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     reached = members.join(labels.withColumnRenamed("id", "class_id"), "class_id", "left") \
         .select("id", "n", "class_id", F.coalesce("component", "class_id").alias("component_id"))
     alone = found.where("n = 0").select("id", "n", F.col("id").alias("class_id"), F.col("id").alias("component_id"))
-    return reached.union(alone).select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
-                                       "class_id", "component_id")
+    return reached.union(alone)
 
 
 def one_of_each(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
