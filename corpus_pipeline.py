@@ -9,16 +9,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campusflow.llm import jaccard_join, ordinal_quality, packing, quality_rules
 from campusflow.llm.queries import document_ratings
-from campusflow.llm.stored import stored
+from campusflow.llm.stored import intermediate_tables, stored
 from campusflow.sources.tables import table_path
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return quality_rules.judged(docs).where("kept").select(docs.columns)
+    """Drop documents that the quality rules reject; repeated rows go together."""
+    known = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    rejected = quality_rules.judged(known, keep=["_row"]).where("not kept").select("_row").distinct()
+    return known.join(rejected, "_row", "left_anti").select(docs.columns)
 
 
 def keep_top_grade(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -50,5 +53,6 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents in the folder `root`."""
     docs = spark.read.parquet(table_path(root, "documents"))
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+        with intermediate_tables(spark):
+            docs = stored(stage(spark, docs, root), name.replace(" ", "-"), keep=True)
     return docs
