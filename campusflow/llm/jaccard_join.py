@@ -359,3 +359,13 @@ def one_of_each(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", te
     unsure = _by_mark(docs, id_column, marks).join(ids.where("not first"), id_column, "left_anti")
     return _by_mark(docs, id_column, marks, marked=False) \
         .unionByName(unsure.dropDuplicates([id_column, text_column]))
+
+
+def without(docs: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
+    """Drop the documents whose id is among `ids`, a stored table of one column of integers.
+
+    Like `one_of_each`, this shuffles only documents that may have to go.
+    """
+    marks = _id_marks(ids)
+    return _by_mark(docs, id_column, marks, marked=False) \
+        .unionByName(_by_mark(docs, id_column, marks).join(ids, id_column, "left_anti"))
