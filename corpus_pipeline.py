@@ -21,7 +21,7 @@ def keep_clean(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject; repeated rows go together."""
     known = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     rejected = quality_rules.judged(known, keep=["_row"]).where("not kept").select("_row").distinct()
-    return known.join(rejected, "_row", "left_anti").select(docs.columns)
+    return jaccard_join.without(known, stored(rejected, "rejected-documents"), "_row").select(docs.columns)
 
 
 def keep_top_grade(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
