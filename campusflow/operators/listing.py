@@ -67,42 +67,39 @@ def usable_fetches(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
 
 
+#: Where a row of a stored table is: its file and its number there.
+ADDRESS = "struct(_metadata.file_path, _metadata.row_index) AS address"
+
+
 def page_status(seed_list: DataFrame, pages: DataFrame) -> DataFrame:
     """Choose the latest usable fetch of every listing URL, or say why it has none.
 
     That is the status-200 fetch with HTML of exactly that URL with the greatest
     (fetched_at, fetch_id). status is 'ok', 'error' (fetched, but never usably) or
-    'missing' (never fetched). Of the HTML, only whether it is there takes part.
+    'missing' (never fetched). ``address`` is where the fetch is stored; of copies
+    delivered more than once, one is chosen. ``pages`` must be read from files.
     """
-    usable = (F.col("http_status") == 200) & F.col("has_html")
-    chosen = (
-        pages.select("url", "fetch_id", "fetched_at", "http_status", F.col("html").isNotNull().alias("has_html"))
-        .join(seed_list.select("url").distinct(), "url", "left_semi")
-        .groupBy("url")
-        .agg(F.max(F.when(usable, F.struct("fetched_at", "fetch_id"))).alias("latest"))
-        .select("url", F.col("latest.fetch_id").alias("fetch_id"), F.lit(True).alias("was_fetched"))
-    )
+    usable = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    chosen = pages.select("url", F.when(usable, F.struct("fetched_at", "fetch_id", F.expr(ADDRESS))).alias("fetch")) \
+        .groupBy("url").agg(F.max("fetch").alias("latest"), F.lit(True).alias("was_fetched"))
     status = (
-        F.when(F.col("fetch_id").isNotNull(), F.lit("ok"))
+        F.when(F.col("latest").isNotNull(), F.lit("ok"))
         .when(F.col("was_fetched"), F.lit("error"))
         .otherwise(F.lit("missing"))
     )
     return seed_list.join(chosen, "url", "left") \
-        .select(*seed_list.columns, status.alias("status"), "fetch_id")
+        .select(*seed_list.columns, status.alias("status"), "latest.fetch_id", "latest.address")
 
 
 def page_scan(seed_list: DataFrame, pages: DataFrame) -> DataFrame:
     """Give every listing URL its latest usable stored page, or say why it has none.
 
-    The fetch is chosen by `page_status`; then the HTML of the chosen fetches alone is
-    looked up by fetch_id. Redelivered copies of a fetch count once.
+    The fetch is chosen by `page_status`, then its HTML is looked up by address. An address
+    is unique, so no HTML is compared, grouped or sorted; the hint builds the lookup table
+    from the seeds and lets the pages stream past it.
     """
-    chosen = page_status(seed_list, pages)
-    html = usable_fetches(pages).select("fetch_id", "url", "html") \
-        .join(chosen.where("fetch_id is not null").select("fetch_id", "url").distinct(),
-              ["fetch_id", "url"], "left_semi") \
-        .dropDuplicates(["fetch_id", "url"])
-    return chosen.join(html, ["fetch_id", "url"], "left") \
+    html = usable_fetches(pages).selectExpr(ADDRESS, "html")
+    return page_status(seed_list, pages).hint("shuffle_hash").join(html, "address", "left") \
         .select(*seed_list.columns, "status", "fetch_id", "html")
 
 

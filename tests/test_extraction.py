@@ -158,7 +158,7 @@ MANY_PAGE = "<html><body>" + "".join(
 
 
 @pytest.fixture(scope="module")
-def run(spark):
+def run(spark, tmp_path_factory):
     profiles = spark.createDataFrame([
         profile("linky", 0, "LNK", "https://l.example", "anchor"),
         profile("heady", 1, "HED", "https://h.example", "heading"),
@@ -183,6 +183,9 @@ def run(spark):
         (14, "https://c.example/many", None, 200, "text/html", MANY_PAGE),
         (15, "https://b.example/x", None, 200, "text/html", LINK_PAGE),
     ], schemas.CRAWLED_PAGES).withColumn("fetched_at", F.current_timestamp())
+    path = str(tmp_path_factory.mktemp("pages") / "crawled_pages.parquet")
+    pages.union(pages).write.parquet(path)
+    pages = spark.read.parquet(path)
     sources = listing.select_sources(profiles)
     seed_list = listing.seed_urls(sources, seeds)
     scan = listing.page_scan(seed_list, pages)
