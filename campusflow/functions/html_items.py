@@ -101,6 +101,12 @@ class ElementIndex(HTMLParser):
         return None
 
 
+def link_targets(html: str) -> list[str]:
+    """The different hrefs of a page's anchors, raw, in document order."""
+    doc = ElementIndex(html)
+    return list(dict.fromkeys(a["href"] for tag, a in zip(doc.tags, doc.attrs) if tag == "a" and "href" in a))
+
+
 _REGEX_CACHE: dict[str, re.Pattern] = {}
 
 

@@ -422,31 +422,47 @@ def legacy_duplicate_courses(courses: DataFrame, profiles: DataFrame) -> DataFra
     )
 
 
+def stable_codes(courses: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The courses with `new_code`, their stable code, and `clean_name`.
+
+    A row with a university, a link and a profile gets the code computed from its cleaned name;
+    other rows keep their code and name.
+    """
+    clean = clean_text(F.col("degree_course_name"))
+    moves = F.col("university_id").isNotNull() & F.col("website_course").isNotNull() \
+        & F.coalesce(F.col("has_profile"), F.lit(False))
+    code = course_code(F.col("university_id"), clean, F.col("website_course"), F.col("code_prefix_len"))
+    return with_rules(courses, profiles).select(
+        *courses.columns, F.when(moves, code).otherwise(F.col("degree_course_code")).alias("new_code"),
+        F.when(moves, clean).otherwise(F.col("degree_course_name")).alias("clean_name"), moves.alias("moves"))
+
+
 def rekey_legacy_courses(courses: DataFrame, profiles: DataFrame) -> DataFrame:
     """The course table under stable hash codes, same-course rows merged into one.
 
-    A row with a university, a link and a profile gets its cleaned name and the
-    key computed from it; among rows that get the same key the latest
-    (last_updated, then old code) survives. Other rows stay as they are.
+    Among rows that get the same new code the latest (last_updated, then old code) survives.
+    Rows that get none stay as they are.
     """
     cols = courses.columns
-    r = with_rules(courses, profiles)
-    eligible = F.col("university_id").isNotNull() & F.col("website_course").isNotNull() \
-        & F.coalesce(F.col("has_profile"), F.lit(False))
-    clean = clean_text(F.col("degree_course_name"))
-    moved = r.where(eligible).select(
-        *[c for c in cols if c not in ("degree_course_code", "degree_course_name")],
-        F.col("degree_course_code").alias("old_code"),
-        clean.alias("degree_course_name"),
-        course_code(F.col("university_id"), clean, F.col("website_course"),
-                    F.col("code_prefix_len")).alias("degree_course_code"),
-    )
+    coded = stable_codes(courses, profiles)
     others = [c for c in cols if c != "degree_course_code"]
-    merged = moved.groupBy("degree_course_code").agg(
-        F.max_by(F.struct(*others), F.struct("last_updated", "old_code")).alias("w")
-    ).select("degree_course_code", *[F.col(f"w.{c}").alias(c) for c in others])
-    unchanged = r.where(~eligible).select(*cols)
-    return unchanged.unionByName(merged.select(*cols))
+    moved = coded.where("moves").withColumn("degree_course_name", F.col("clean_name"))
+    merged = moved.groupBy("new_code").agg(
+        F.max_by(F.struct(*others), F.struct("last_updated", "degree_course_code")).alias("w")
+    ).select(F.col("new_code").alias("degree_course_code"), *[F.col(f"w.{c}").alias(c) for c in others])
+    return coded.where("not moves").select(*cols).unionByName(merged.select(*cols))
+
+
+def with_new_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Carry new course codes into a table that refers to courses; adds `old_code`.
+
+    `codes` maps each stored `degree_course_code` to its `new_code`. References to no stored
+    course stay as they are.
+    """
+    return rows.withColumnRenamed("degree_course_code", "old_code") \
+        .join(codes.withColumnRenamed("degree_course_code", "old_code"), "old_code", "left") \
+        .withColumn("degree_course_code", F.coalesce("new_code", "old_code")) \
+        .select(*rows.columns, "old_code")
 
 
 def stale_courses(courses: DataFrame, incoming: DataFrame, as_of: datetime,

@@ -21,7 +21,7 @@ from campusflow.operators import (
 from campusflow.operators import items as it
 from campusflow.operators.merge import conform_courses, isolate_failed
 from campusflow.plans import export, ingest
-from campusflow.sources.tables import catalog_scan, new_output_dir, read_table
+from campusflow.sources.tables import catalog_scan, new_output_dir, read_table, table_path, write_table
 
 # The run time used when none is given, and the reporting date of stale checks.
 RUN_TS = datetime(2026, 1, 2, tzinfo=timezone.utc)
@@ -177,6 +177,27 @@ def rekey_legacy_courses(spark, root):
     return read_table(spark, out, "degree_courses")
 
 
+def rekey_catalog(spark, root):
+    """Move the whole catalog to stable course codes and write it to a new folder.
+
+    Modules and admission requirements get the new code of the course they refer to, also where
+    that course was merged into another. Returns the old and new code of each of their rows.
+    """
+    courses, profiles = _c(spark, root, "degree_courses"), _t(spark, root, "site_profiles")
+    out = new_output_dir(spark, "rekey_catalog")
+    write_table(quality.rekey_legacy_courses(courses, profiles), out, "degree_courses")
+    write_table(quality.stable_codes(courses, profiles).where("new_code <> degree_course_code")
+                .select("degree_course_code", "new_code"), out, "new_codes")
+    codes = spark.read.parquet(table_path(out, "new_codes"))
+    changes = []
+    for table, key in (("learning_modules", "learning_code"), ("admission_requirements", "requirement_id")):
+        write_table(quality.with_new_codes(_c(spark, root, table), codes), out, table)
+        changes.append(spark.read.parquet(table_path(out, table)).select(
+            F.lit(table).alias("table_name"), F.col(key).alias("row_key"), "old_code",
+            F.col("degree_course_code").alias("new_code")))
+    return changes[0].unionByName(changes[1])
+
+
 def stale_courses(spark, root, as_of: datetime = AS_OF, days: int = STALE_DAYS):
     return quality.stale_courses(_c(spark, root, "degree_courses"),
                                  _t(spark, root, "incoming_courses"), as_of, days)
@@ -225,10 +246,22 @@ def page_fetch_health(spark, root):
                                    _t(spark, root, "crawled_pages"))
 
 
+def crawl_frontier(spark, root):
+    """Pages that the crawled ones link to and a crawler should fetch next."""
+    profiles = _t(spark, root, "site_profiles")
+    return crawl.crawl_frontier(profiles, listing.seed_urls(profiles, _t(spark, root, "listing_seeds")),
+                                _t(spark, root, "crawled_pages"))
+
+
 # --- extraction -------------------------------------------------------------------------
 
-def _uncapped_items(spark, root, names=None):
+def _uncapped_items(spark, root, names=None, style: str | None = None):
+    """Items of the chosen selectors; with a style, only pages of sources of that style are read."""
     sources = _sources(spark, root, names)
+    if style:
+        sources = sources.where(F.col("title_from") == style)
+        seeds = listing.seed_urls(sources, _t(spark, root, "listing_seeds"))
+        return it.listing_items(listing.page_scan(seeds, _t(spark, root, "crawled_pages")), sources, capped=False)
     return it.listing_items(_scan(spark, root, names), sources, capped=False)
 
 
@@ -260,15 +293,15 @@ def selector_fallback(spark, root, names=None):
 
 
 def link_item_fields(spark, root, names=None):
-    rows = it.with_item_fields(it.item_rows(_uncapped_items(spark, root, names)))
-    return rows.where(F.col("title_from") == "anchor").select(
+    rows = it.with_item_fields(it.item_rows(_uncapped_items(spark, root, names, "anchor")))
+    return rows.select(
         "source_name", "seed_pos", "item_pos", "has_link",
         F.col("anchor_text").alias("link_text"), "href")
 
 
 def heading_item_fields(spark, root, names=None):
-    rows = it.with_item_fields(it.item_rows(_uncapped_items(spark, root, names)))
-    return rows.where(F.col("title_from") != "anchor").select(
+    rows = it.with_item_fields(it.item_rows(_uncapped_items(spark, root, names, "heading")))
+    return rows.select(
         "source_name", "seed_pos", "item_pos", "heading_text", "has_link", "href")
 
 
@@ -323,11 +356,11 @@ def quarantine_rejected_items(spark, root, names=None):
     return spark.read.parquet(f"{out}/rejected_items.parquet")
 
 
-def _all_fetch_items(spark, root):
+def _all_fetch_items(spark, root, capped: bool = True):
     sources = _t(spark, root, "site_profiles")
     seeds = listing.seed_urls(sources, _t(spark, root, "listing_seeds"))
     fetched = listing.fetches_of_seeds(seeds, _t(spark, root, "crawled_pages"))
-    return sources, it.listing_items(fetched, sources, capped=True)
+    return sources, it.listing_items(fetched, sources, capped=capped)
 
 
 def selector_drift_report(spark, root):
@@ -343,6 +376,26 @@ def fetch_course_records(spark, root):
                           "degree_course_type", "website_course")
 
 
+def retire_delisted_courses(spark, root):
+    """Move courses that universities no longer list from the stored catalog into an archive.
+
+    Writes what each fetch listed, the archived rows, and the catalog without them to a new folder.
+    A page's cap on items is ignored: a course pushed down its page is still listed.
+    """
+    _, found = _all_fetch_items(spark, root, capped=False)
+    records = it.course_records(it.valid_items(it.checked_items(found)))
+    out = new_output_dir(spark, "retire_delisted_courses")
+    records.select("source_name", "seed_pos", "fetch_id", "fetched_at", "degree_course_code") \
+        .write.parquet(f"{out}/listings.parquet")
+    courses = _c(spark, root, "degree_courses")
+    crawl.delisted_courses(spark.read.parquet(f"{out}/listings.parquet"), courses) \
+        .write.parquet(f"{out}/archived_courses.parquet")
+    archived = spark.read.parquet(f"{out}/archived_courses.parquet")
+    courses.join(archived.select("degree_course_code"), "degree_course_code", "left_anti") \
+        .select(courses.columns).write.parquet(f"{out}/degree_courses.parquet")
+    return archived.select("degree_course_code", "university_id", "last_listed_at")
+
+
 # --- merges and runs ----------------------------------------------------------------------
 
 def catalog_scan_courses(spark, root):
