@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cache
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,3 +125,76 @@ def course_duplicate_clusters(courses: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         "degree_course_code", F.col("label").alias("cluster_id"),
         F.col("cluster_size").cast("bigint"))
+
+
+@cache
+def _parts(size: int) -> np.ndarray:
+    """Which words belong to each indexed part of a set: one row per part.
+
+    Parts lack few of the set's words, or hold only one or two. Up to six words have all their
+    parts; longer sets have the fewer, the longer they are.
+    """
+    lacking = 3 if size <= 24 else 2 if size <= 64 else 1
+    held = {n for n in (1, 2) if n <= size and (n == 1 or size <= 64)} | set(range(max(1, size - lacking), size + 1))
+    chosen = [c for n in sorted(held) for c in combinations(range(size), n)]
+    rows = np.zeros((len(chosen), size), np.uint64)
+    for row, words in zip(rows, chosen):
+        row[list(words)] = 1
+    return rows
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _part_keys(hashes: pd.Series) -> pd.Series:
+    """Keys of a set's parts, each the sum of its word hashes."""
+    with np.errstate(over="ignore"):
+        return hashes.map(lambda h: (_parts(len(h)) @ np.asarray(h).astype(np.int64).view(np.uint64)).view(np.int64))
+
+
+def _first(rows: DataFrame, per: list[str], k: int, *order: Column) -> DataFrame:
+    """The first rows of each group that hold k from other universities, whichever is left out.
+
+    At most k rows come from one university (null stands for several), and 2k in all.
+    """
+    for group, most in (([*per, "only_university"], k), (per, 2 * k)):
+        ranked = Window.partitionBy(*group).orderBy(*order)
+        rows = rows.withColumn("_place", F.row_number().over(ranked)).where(F.col("_place") <= most).drop("_place")
+    return rows
+
+
+def course_alternatives(courses: DataFrame, k: int = 5) -> DataFrame:
+    """For every course, the k courses of other universities whose names share the most words.
+
+    Similarity is the Jaccard similarity of the names' word sets. Courses with equal sets are
+    handled as one. Every set is indexed under its parts. Of the sets that hold a part, the
+    shortest are the most similar to any set with exactly this part in common, so a short list
+    per part is enough, and neither the courses nor the sets are compared all with all. Names of
+    up to six words get their true best; longer ones may miss a match that shares little.
+    """
+    ship_package(courses.sparkSession)
+    ensure_checkpoint_dir(courses.sparkSession)
+    named = courses.where(F.col("university_id").isNotNull()).select(
+        "degree_course_code", "university_id",
+        F.array_sort(F.array_distinct(alnum_words(name_key(F.col("degree_course_name"))))).alias("words")) \
+        .where(F.size("words") > 0).withColumn("set", F.xxhash64("words"))
+    offers = _first(named.withColumn("only_university", F.col("university_id")), ["set"], k, F.col("degree_course_code"))
+    same = F.min("university_id") == F.max("university_id")
+    sets = offers.groupBy("set").agg(
+        F.first("words").alias("words"), F.when(same, F.min("university_id")).alias("only_university"),
+        F.collect_list(F.struct("university_id", "degree_course_code")).alias("offers")).checkpoint()
+
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
+    parts = sets.select("set", "only_university", F.size("words").alias("n"), F.explode(_part_keys(hashes)).alias("part")).checkpoint()
+    lists = _first(parts, ["part"], k, F.col("n"), F.col("set")).select("part", F.col("set").alias("other"))
+    pairs = parts.select("part", "set").join(lists, "part").select("set", "other").distinct()
+
+    both = F.size(F.array_intersect("words", "other_words"))
+    near = pairs.join(sets.select("set", "words"), "set") \
+        .join(sets.select(F.col("set").alias("other"), F.col("words").alias("other_words"), "only_university", "offers"), "other") \
+        .withColumn("similarity", both / (F.size("words") + F.size("other_words") - both))
+    near = _first(near, ["set"], k, F.desc("similarity"), F.col("other")).select("set", "similarity", F.explode("offers").alias("offer"))
+
+    best = Window.partitionBy("degree_course_code").orderBy(F.desc("similarity"), "alternative_code")
+    return named.select("degree_course_code", "university_id", "set").join(near, "set") \
+        .where(F.col("university_id") != F.col("offer.university_id")) \
+        .select("degree_course_code", F.col("offer.degree_course_code").alias("alternative_code"), "similarity") \
+        .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).drop("place")

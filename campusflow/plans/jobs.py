@@ -523,6 +523,11 @@ def near_duplicate_titles(spark, root):
     return similar.near_duplicate_titles(_c(spark, root, "degree_courses"))
 
 
+def course_alternatives(spark, root, k: int = 5):
+    """Similar courses at other universities, for applicants who compare offers."""
+    return similar.course_alternatives(_c(spark, root, "degree_courses"), k)
+
+
 def course_duplicate_clusters(spark, root):
     return similar.course_duplicate_clusters(_c(spark, root, "degree_courses"))
 
