@@ -123,8 +123,15 @@ RECORD_SELECT = [
 ]
 
 
-def course_records(valid: DataFrame) -> DataFrame:
-    """The 13-field course record of every valid item, plus its position columns.
+def tagged_records(checked: DataFrame) -> DataFrame:
+    """Every checked item as a course record, with `kind` ('record' or 'rejected') and reason."""
+    titled = checked.withColumn("title", clean_text(F.col("raw_title")))
+    return course_records(titled, "reject_reason") \
+        .withColumn("kind", F.when(F.col("reject_reason").isNull(), "record").otherwise("rejected"))
+
+
+def course_records(valid: DataFrame, *more: str) -> DataFrame:
+    """The 13-field course record of every valid item, plus its position and ``more`` columns.
 
     Name and link come from the page; key, degree and area are derived; the
     rest are the profile's defaults.
@@ -133,7 +140,7 @@ def course_records(valid: DataFrame) -> DataFrame:
     degree = degree_of(F.col("degree_from"), F.col("level"), name)
     keep = [c for c in valid.columns if c in (
         "source_name", "source_order", "seed_pos", "item_pos", "url", "fetch_id",
-        "fetched_at", "university_name")]
+        "fetched_at", "university_name", *more)]
     return valid.select(
         *keep,
         course_code(F.col("university_id"), name, F.col("website_course"),

@@ -1,9 +1,9 @@
 """Fitting batches to tables and merging them into keyed Parquet tables.
 
-Plain Parquet has no MERGE, so an upsert is a join: the stored rows whose key
-is not in the batch, plus the batch's winning row per key. Winners are picked
-with ``max_by`` over an explicit order, which aggregates partially on the map
-side, so a key repeated very often never gathers in one task.
+Plain Parquet has no MERGE, so an upsert aggregates the stored rows and the
+batch by key. Winners are picked with ``max_by`` over an explicit order, which
+aggregates partially on the map side, so a key repeated very often never gathers
+in one task.
 """
 
 from __future__ import annotations
@@ -75,24 +75,20 @@ def isolate_failed(records: DataFrame, batch_cols: Sequence[str],
     return records.join(bad, list(batch_cols), "left_anti")
 
 
-def winners(batch: DataFrame, key: str, order: Sequence[str | Column],
-            columns: Sequence[str]) -> DataFrame:
-    """Per key, the batch row greatest in ``order``; NULLs in order sort lowest."""
-    order_struct = F.struct(*[o if isinstance(o, Column) else F.col(o) for o in order])
-    values = F.struct(*[F.col(c) for c in columns if c != key])
-    picked = batch.groupBy(key).agg(F.max_by(values, order_struct).alias("w"))
-    return picked.select(key, *[F.col(f"w.{c}").alias(c) for c in columns if c != key])
-
-
-def upsert(stored: DataFrame, batch_winners: DataFrame, key: str,
+def upsert(stored: DataFrame, batch: DataFrame, key: str, order: Sequence[str],
            schema: T.StructType) -> DataFrame:
     """Insert or wholly replace rows by key; stored rows absent from the batch stay.
 
-    ``batch_winners`` holds one row per key with every column of the table.
+    Of the batch's rows for a key the greatest in ``order`` wins (NULLs sort lowest). Both tables
+    are read once and meet in one aggregation by key, where any batch row beats the stored one.
     """
-    names = [f.name for f in schema.fields]
-    kept = stored.join(batch_winners.select(key), key, "left_anti").select(*names)
-    return kept.unionByName(batch_winners.select(*names))
+    names = [f.name for f in schema.fields if f.name != key]
+    rows = stored.select(key, F.struct(*names).alias("row"), F.lit(False).alias("_new")).unionByName(
+        batch.select(key, F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != key])
+                     .alias("row"), F.lit(True).alias("_new"), *[F.col(c).alias(f"_by_{c}") for c in order]),
+        allowMissingColumns=True)
+    won = rows.groupBy(key).agg(F.max_by("row", F.struct("_new", *[f"_by_{c}" for c in order])).alias("row"))
+    return won.select(*[key if f.name == key else F.col(f"row.{f.name}") for f in schema.fields])
 
 
 def dense_sequence(df: DataFrame, order: Sequence[str], name: str = "seq") -> DataFrame:

@@ -104,19 +104,24 @@ FROM degree_courses GROUP BY university_id, course_area
 
 
 def catalog_statistics(universities: DataFrame, courses: DataFrame) -> DataFrame:
-    """The four statistics as one long table of (metric, label, value)."""
-    null_label = F.lit(None).cast("string")
-    totals = universities.agg(F.count(F.lit(1)).alias("value")) \
-        .select(F.lit("universities").alias("metric"), null_label.alias("label"), "value")
-    courses_total = courses.agg(F.count(F.lit(1)).alias("value")) \
-        .select(F.lit("courses").alias("metric"), null_label.alias("label"), "value")
-    by_uni = courses_by_university(universities, courses).select(
-        F.lit("by_university").alias("metric"), F.col("university_id").alias("label"),
-        F.col("course_count").alias("value"))
-    by_area = courses_by_area(courses).select(
-        F.lit("by_area").alias("metric"), F.col("course_area").alias("label"),
-        F.col("course_count").alias("value"))
-    return totals.unionByName(courses_total).unionByName(by_uni).unionByName(by_area)
+    """The four statistics as one long table of (metric, label, value).
+
+    Universities and courses meet in one table of rows to count, which is grouped as a whole, by
+    university and by area at once, so each table is read once. One more row that counts nothing
+    gives empty tables their totals.
+    """
+    rows = courses.select("university_id", "course_area", F.lit(1).alias("course"), F.lit(0).alias("university")) \
+        .unionByName(universities.selectExpr("university_id", "cast(null as string) as course_area", "0 as course", "1 as university")) \
+        .unionByName(courses.sparkSession.range(1).selectExpr(
+            "cast(null as string) as university_id", "cast(null as string) as course_area", "0 as course", "0 as university"))
+    counted = rows.groupingSets([[], ["university_id"], ["course_area"]], "university_id", "course_area").agg(
+        F.grouping_id().alias("kind"), F.sum("course").alias("courses"), F.sum("university").alias("universities"))
+    one = "named_struct('metric', '{}', 'label', {}, 'value', {})".format
+    return counted.selectExpr(f"""inline(CASE
+        WHEN kind = 3 THEN array({one("universities", "cast(null AS string)", "universities")},
+                                 {one("courses", "cast(null AS string)", "courses")})
+        WHEN kind = 1 AND universities > 0 THEN array({one("by_university", "university_id", "courses")})
+        WHEN kind = 2 AND courses > 0 THEN array({one("by_area", "course_area", "courses")}) END)""")
 
 
 CATALOG_STATISTICS_SQL = """

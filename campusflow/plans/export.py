@@ -2,15 +2,16 @@
 
 Exports are written by the executors, one folder of part files per dataset,
 under ``<root>/<format>/<yyyyMMdd_HHmmss>``; one export time is shared by all
-formats of a run. Returned rows count what was written by reading it back.
+formats of a run. Rows are counted as they are written.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,54 +40,47 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def stamp(run_ts: datetime) -> str:
     """Folder name of a run's exports: its run time as yyyyMMdd_HHmmss."""
     return run_ts.strftime("%Y%m%d_%H%M%S")
 
 
-def _schema_of(dataset: str) -> T.StructType:
-    return schemas.CATALOG[DATASETS[dataset]][0]
-
-
-def _counts(spark: SparkSession, paths: dict[str, str], reader, run_ts: datetime) -> DataFrame:
-    out = None
-    for name, path in paths.items():
-        c = reader(path, _schema_of(name)).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("dataset"), "rows",
-            F.lit(run_ts).cast("timestamp").alias("export_date"))
-        out = c if out is None else out.unionByName(c)
-    return out
+def _write(tables: dict[str, DataFrame], folder: str, run_ts: datetime,
+           save: Callable[[DataFrameWriter, str], None]) -> DataFrame:
+    """Write each dataset to its folder; returns their row counts, taken as the rows are written."""
+    rows = []
+    for name, df in tables.items():
+        counted = Observation(name)
+        save(df.observe(counted, F.count(F.lit(1)).alias("rows")).write, f"{folder}/{name}")
+        rows.append((name, counted.get["rows"]))
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(rows, "dataset string, rows long") \
+        .withColumn("export_date", F.lit(run_ts).cast("timestamp"))
 
 
 def export_json(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                 run_ts: datetime) -> DataFrame:
     """JSON Lines per dataset, NULL fields written as null, plus a manifest."""
     folder = f"{root.rstrip('/')}/json/{stamp(run_ts)}"
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{folder}/{name}"
-        df.write.option("ignoreNullFields", "false") \
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(paths[name])
+    counts = _write(tables, folder, run_ts, lambda writer, path: writer.options(**JSON_OPTIONS).json(path))
     write_text_file(spark, f"{folder}/manifest.json",
                     json.dumps({"export_date": run_ts.isoformat(),
-                                "datasets": sorted(paths)}))
-    return _counts(spark, paths, lambda p, s: read_json(spark, p, s), run_ts)
+                                "datasets": sorted(tables)}))
+    return counts
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema) \
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
 
 
 def export_csv(spark: SparkSession, tables: dict[str, DataFrame], root: str, run_ts: datetime,
                fmt: str = "csv") -> DataFrame:
     """CSV with a header per dataset; quoting as spreadsheets expect, NULL as an empty field."""
     folder = f"{root.rstrip('/')}/{fmt}/{stamp(run_ts)}"
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{folder}/{name}"
-        df.write.options(**CSV_OPTIONS).csv(paths[name])
-    return _counts(spark, paths, lambda p, s: read_csv(spark, p, s), run_ts)
+    return _write(tables, folder, run_ts, lambda writer, path: writer.options(**CSV_OPTIONS).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

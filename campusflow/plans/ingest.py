@@ -19,14 +19,14 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from campusflow import schemas
 from campusflow.operators import items as it
 from campusflow.operators import listing, runs, stats
-from campusflow.operators.merge import isolate_failed, run_time, upsert, winners
+from campusflow.operators.merge import isolate_failed, run_time, upsert
 from campusflow.sources.tables import (
     catalog_scan, publish_pointer, read_pointer, read_table, read_text_file, write_table,
     write_text_file,
@@ -46,13 +46,11 @@ class Extraction:
 
 
 def extract(spark: SparkSession, inputs_root: str, names=None,
-            last_fetch_id: int | None = None, up_to: int | None = None,
-            persist: bool = False) -> Extraction:
+            last_fetch_id: int | None = None, up_to: int | None = None) -> Extraction:
     """Selected sources -> seeds -> stored pages -> capped items -> course records.
 
     With ``last_fetch_id`` only fetches with a greater id are considered, and with
     ``up_to`` none with an id above it.
-    ``persist`` keeps the extracted items for jobs that read them several times.
     """
     profiles = read_table(spark, inputs_root, "site_profiles")
     sources = listing.select_sources(profiles, names)
@@ -64,39 +62,44 @@ def extract(spark: SparkSession, inputs_root: str, names=None,
         pages = pages.where(F.col("fetch_id") <= F.lit(up_to))
     scan = listing.page_scan(seeds, pages)
     items = it.listing_items(scan, sources, capped=True)
-    if persist:
-        items = items.persist(StorageLevel.MEMORY_AND_DISK)
     checked = it.checked_items(items)
-    if persist:
-        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     records = it.course_records(it.valid_items(checked))
     return Extraction(sources, seeds, scan, items, checked, records)
 
 
+def write_extracted(ex: Extraction, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write every item once, as a course record or a rejected item, and read both back.
+
+    The table is partitioned by ``kind``, so whoever needs one kind reads only its files,
+    and no page is parsed again.
+    """
+    path = f"{folder}/extracted_items.parquet"
+    it.tagged_records(ex.checked).write.partitionBy("kind").parquet(path)
+    kinds = T.StructType([*it.tagged_records(ex.checked).drop("kind").schema.fields, T.StructField("kind", T.StringType())])
+    items = ex.checked.sparkSession.read.schema(kinds).parquet(path)
+    return items.where("kind = 'record'"), items.where("kind = 'rejected'")
+
+
 # --- merges -------------------------------------------------------------------
 
 def merge_run_courses(stored: DataFrame, sources: DataFrame, records: DataFrame,
                       run_ts) -> DataFrame:
     """Merge one run's records: failed sources contribute nothing, last row wins."""
-    batch = runs.saved_records(sources, records)
-    won = winners(batch, "degree_course_code", runs.BATCH_ORDER, schemas.RECORD_COLUMNS) \
-        .withColumn("last_updated", run_time(run_ts))
-    return upsert(stored, won, "degree_course_code", schemas.DEGREE_COURSES)
+    batch = runs.saved_records(sources, records).withColumn("last_updated", run_time(run_ts))
+    return upsert(stored, batch, "degree_course_code", runs.BATCH_ORDER, schemas.DEGREE_COURSES)
 
 
 def merge_institutions(stored: DataFrame, records: DataFrame, run_ts) -> DataFrame:
     """Merge institution records: NULL ids or names are not written, larger source_order wins."""
     batch = records.where(F.col("university_id").isNotNull()
                           & F.col("university_name").isNotNull())
-    won = winners(batch, "university_id", ["source_order"], schemas.INSTITUTION_COLUMNS) \
-        .withColumn("last_updated", run_time(run_ts))
-    return upsert(stored, won, "university_id", schemas.UNIVERSITIES)
+    return upsert(stored, batch.withColumn("last_updated", run_time(run_ts)), "university_id",
+                  ["source_order"], schemas.UNIVERSITIES)
 
 
 def incoming_with_order(incoming: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Incoming records once per record_id, with their source's source_order."""
-    orders = profiles.select("source_name", "source_order")
-    return incoming.dropDuplicates(["record_id"]).join(orders, "source_name", "left")
+    """Incoming records with their source's source_order."""
+    return incoming.join(profiles.select("source_name", "source_order"), "source_name", "left")
 
 
 INCOMING_ORDER = ["run_ts", "run_id", "source_order", "seed_pos", "item_pos", "record_id"]
@@ -106,24 +109,19 @@ def merge_incoming(stored: DataFrame, incoming: DataFrame, profiles: DataFrame)
     """Merge all incoming records: failed (run, source) batches drop out, newest run wins.
 
     Each winner's 13 fields replace the stored row, with last_updated its own
-    run_ts truncated to the second.
+    run_ts truncated to the second. Records delivered twice change nothing.
     """
     records = isolate_failed(incoming_with_order(incoming, profiles), ["run_id", "source_name"])
-    won = winners(records, "degree_course_code", INCOMING_ORDER,
-                  schemas.RECORD_COLUMNS + ["run_ts"])
-    won = won.withColumn("last_updated", run_time(F.col("run_ts"))).drop("run_ts")
-    return upsert(stored, won, "degree_course_code", schemas.DEGREE_COURSES)
+    return upsert(stored, records.withColumn("last_updated", run_time(F.col("run_ts"))),
+                  "degree_course_code", INCOMING_ORDER, schemas.DEGREE_COURSES)
 
 
 def merge_one_run(stored: DataFrame, incoming: DataFrame, profiles: DataFrame, run_id: int,
                   run_ts) -> DataFrame:
     """Merge one run's incoming batch; records without a code are left out."""
     batch = incoming_with_order(incoming.where(F.col("run_id") == F.lit(run_id)), profiles) \
-        .where(F.col("degree_course_code").isNotNull())
-    won = winners(batch, "degree_course_code",
-                  ["source_order", "seed_pos", "item_pos", "record_id"], schemas.RECORD_COLUMNS)
-    return upsert(stored, won.withColumn("last_updated", run_time(run_ts)),
-                  "degree_course_code", schemas.DEGREE_COURSES)
+        .where(F.col("degree_course_code").isNotNull()).withColumn("last_updated", run_time(run_ts))
+    return upsert(stored, batch, "degree_course_code", INCOMING_ORDER[2:], schemas.DEGREE_COURSES)
 
 
 # --- runs -----------------------------------------------------------------------
@@ -140,7 +138,7 @@ def ingest_universities(spark: SparkSession, inputs_root: str, catalog_root: str
 
 def ingest_catalog(spark: SparkSession, inputs_root: str, catalog_root: str, run_dir: str,
                    run_ts: datetime, names=None, last_fetch_id: int | None = None) -> DataFrame:
-    """The default run. Writes to ``run_dir``: universities, degree_courses,
+    """The default run. Writes to ``run_dir``: extracted_items, universities, degree_courses,
     rejected_items, run_summary and catalog_statistics; returns degree_courses.
 
     With ``last_fetch_id`` it is the incremental run over newer fetches only,
@@ -148,23 +146,17 @@ def ingest_catalog(spark: SparkSession, inputs_root: str, catalog_root: str, run
     before anything is read, so fetches that arrive during the run are left to the next.
     """
     newest = newest_fetch(spark, inputs_root, last_fetch_id)
-    ex = extract(spark, inputs_root, names, last_fetch_id=last_fetch_id, up_to=newest,
-                 persist=True)
-    try:
-        unis = ingest_universities(spark, inputs_root, catalog_root, run_dir, run_ts, names)
-        stored = catalog_scan(spark, catalog_root, "degree_courses")
-        merged = merge_run_courses(stored, ex.sources, ex.records, run_ts)
-        write_table(merged, run_dir, "degree_courses")
-        write_table(runs.quarantine_rejected_items(ex.sources, ex.checked, ex.records),
-                    run_dir, "rejected_items")
-        write_table(runs.source_run_summary(ex.sources, ex.records), run_dir, "run_summary")
-        courses = read_table(spark, run_dir, "degree_courses")
-        write_table(stats.catalog_statistics(unis, courses), run_dir, "catalog_statistics")
-        write_text_file(spark, f"{run_dir}/ingest_checkpoint.json",
-                        json.dumps({"last_fetch_id": newest}))
-    finally:
-        ex.checked.unpersist()
-        ex.items.unpersist()
+    ex = extract(spark, inputs_root, names, last_fetch_id=last_fetch_id, up_to=newest)
+    records, rejected = write_extracted(ex, run_dir)
+    unis = ingest_universities(spark, inputs_root, catalog_root, run_dir, run_ts, names)
+    stored = catalog_scan(spark, catalog_root, "degree_courses")
+    write_table(merge_run_courses(stored, ex.sources, records, run_ts), run_dir, "degree_courses")
+    write_table(runs.quarantine_rejected_items(ex.sources, rejected, records), run_dir, "rejected_items")
+    write_table(runs.source_run_summary(ex.sources, records), run_dir, "run_summary")
+    courses = read_table(spark, run_dir, "degree_courses")
+    write_table(stats.catalog_statistics(unis, courses), run_dir, "catalog_statistics")
+    write_text_file(spark, f"{run_dir}/ingest_checkpoint.json",
+                    json.dumps({"last_fetch_id": newest}))
     return courses
 
 
@@ -263,10 +255,8 @@ def resume_ingest(spark: SparkSession, inputs_root: str, catalog_root: str, run_
     if batch is None:
         merged = stored
     else:
-        batch = batch.where(F.col("source_name").isin(wanted))
-        won = winners(batch, "degree_course_code", runs.BATCH_ORDER, schemas.RECORD_COLUMNS) \
-            .withColumn("last_updated", run_time(run_ts))
-        merged = upsert(stored, won, "degree_course_code", schemas.DEGREE_COURSES)
+        batch = batch.where(F.col("source_name").isin(wanted)).withColumn("last_updated", run_time(run_ts))
+        merged = upsert(stored, batch, "degree_course_code", runs.BATCH_ORDER, schemas.DEGREE_COURSES)
     published = f"{run_dir}/published/{uuid.uuid4().hex}"
     write_table(merged, published, "degree_courses")
     publish_pointer(spark, f"{run_dir}/current", f"{time.time_ns():020d}", published)

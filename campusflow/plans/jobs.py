@@ -345,14 +345,10 @@ def extraction_funnel(spark, root, names=None):
 
 def quarantine_rejected_items(spark, root, names=None):
     """Rejected items of a run, written next to the run's output."""
-    ex = ingest.extract(spark, root, names, persist=True)
+    ex = ingest.extract(spark, root, names)
     out = new_output_dir(spark, "quarantine_rejected_items")
-    try:
-        runs.quarantine_rejected_items(ex.sources, ex.checked, ex.records) \
-            .write.parquet(f"{out}/rejected_items.parquet")
-    finally:
-        ex.checked.unpersist()
-        ex.items.unpersist()
+    records, rejected = ingest.write_extracted(ex, out)
+    runs.quarantine_rejected_items(ex.sources, rejected, records).write.parquet(f"{out}/rejected_items.parquet")
     return spark.read.parquet(f"{out}/rejected_items.parquet")
 
 
@@ -470,7 +466,7 @@ def catalog_diff(spark, root):
 
 def course_history_scd2(spark, root):
     return history.course_history_scd2(ingest.incoming_with_order(
-        _t(spark, root, "incoming_courses"), _t(spark, root, "site_profiles")))
+        _t(spark, root, "incoming_courses").dropDuplicates(["record_id"]), _t(spark, root, "site_profiles")))
 
 
 def new_courses_per_run(spark, root):

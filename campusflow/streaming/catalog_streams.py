@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from campusflow import schemas
 from campusflow.operators import items as it
 from campusflow.operators import listing
-from campusflow.operators.merge import run_time, upsert, winners
+from campusflow.operators.merge import run_time, upsert
 from campusflow.plans import ingest
 from campusflow.sources.tables import path_exists, publish_pointer, read_text_file
 
@@ -192,11 +192,9 @@ def upsert_incoming_stream(spark: SparkSession, records: DataFrame, stored: Data
             .select("run_id", "source_name").distinct()
         ok = candidates.join(failed, ["run_id", "source_name"], "left_anti") \
             .join(orders, "source_name", "left")
-        won = winners(ok, "degree_course_code", ingest.INCOMING_ORDER,
-                      schemas.RECORD_COLUMNS + ["run_ts"]) \
-            .withColumn("last_updated", run_time(F.col("run_ts"))).drop("run_ts")
-        now = upsert(stored.join(codes, "degree_course_code", "left_semi"), won,
-                     "degree_course_code", schemas.DEGREE_COURSES) \
+        now = upsert(stored.join(codes, "degree_course_code", "left_semi"),
+                     ok.withColumn("last_updated", run_time(F.col("run_ts"))),
+                     "degree_course_code", ingest.INCOMING_ORDER, schemas.DEGREE_COURSES) \
             .withColumn("present", F.lit(True))
         gone = codes.join(now, "degree_course_code", "left_anti").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "degree_course_code"
@@ -279,8 +277,5 @@ def catalog_from_pages(spark: SparkSession, stored: DataFrame, out: str) -> Data
     paths = [f"{attempt}/best" for _, attempt in committed_attempts(spark, out)]
     if not paths:
         return stored
-    best = spark.read.parquet(*paths).drop("batch_id").groupBy("degree_course_code").agg(
-        F.max_by(F.struct(*[c for c in BEST_COLUMNS if c != "degree_course_code"]),
-                 F.struct(*PAGE_ORDER)).alias("w")
-    ).select("degree_course_code", "w.*").withColumn("last_updated", run_time(F.col("fetched_at")))
-    return upsert(stored, best, "degree_course_code", schemas.DEGREE_COURSES)
+    best = spark.read.parquet(*paths).withColumn("last_updated", run_time(F.col("fetched_at")))
+    return upsert(stored, best, "degree_course_code", PAGE_ORDER, schemas.DEGREE_COURSES)
