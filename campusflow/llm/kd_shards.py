@@ -32,9 +32,17 @@ class _Search:
 
 
 def ordinal(column: Column, data_type: str) -> Column:
-    """A whole number that sorts like the column: text by its first six bytes, null first."""
+    """A whole number that sorts like the column: text by its first six bytes, null first.
+
+    Fractions are spread by their logarithm, so that small ones stay apart; NaN sorts last.
+    """
     if data_type == "string":
         column = F.conv(F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0"), 16, 10)
+    elif data_type == "date":
+        column = F.unix_date(column)
+    elif data_type in ("float", "double") or data_type.startswith("decimal"):
+        size = F.least(F.log1p(F.abs(column.cast("double"))), F.lit(710.0))
+        column = F.nanvl(F.signum(column.cast("double")) * size, F.lit(711.0)) * 2.0**40
     return F.coalesce(column.cast("long"), F.lit(-1).cast("long"))
 
 
@@ -113,10 +121,11 @@ def kd_shards(rows: DataFrame, weight: str, dimensions: list[str], target: int |
     Give either the target weight of a shard or the number of shards. `weight` is a column of
     positive whole numbers; `dimensions` are number, text, date or boolean columns, and null
     sorts first. Every row gets a place, repeated rows too. An empty table gives an empty
-    result. Only the columns of `rows` are stored, so leave out large ones.
+    result. Only the columns of `rows` are stored, so leave out large ones; `shard` and `slot`
+    are replaced.
     """
     types = dict(rows.dtypes)
-    kept = [F.col(c) for c in rows.columns]
+    kept = [F.col(c) for c in rows.columns if c.lower() not in ("shard", "slot")]
     table = stored(rows.select(
         F.struct(*kept).alias("data"), F.monotonically_increasing_id().alias("row"),
         F.col(weight).cast("long").alias("weight"),

@@ -186,14 +186,14 @@ def packed(pieces: DataFrame, length: int = 2048) -> DataFrame:
         if count == least_sequences(lengths, length):
             exchanged = bins == np.bincount(bins, lengths).argmin()
         number = (key[0].as_py() << 24) + bins
-        return table.drop(["group"]).append_column("sequence_id", pa.array(number)) \
+        return table.drop(["_group"]).append_column("sequence_id", pa.array(number)) \
             .append_column("offset", pa.array(places)).append_column("open", pa.array(exchanged))
 
     out = schema.add("sequence_id", "long").add("offset", "long").add("open", "boolean")
     while number := waiting.count():
         groups = -(-number // GROUP)
         group = F.floor(F.rand(seed=turn) * groups).cast("long") + (turn << 32)
-        done = stored(waiting.select(*pieces.columns, group.alias("group")).groupBy("group").applyInArrow(pack, out),
+        done = stored(waiting.select(*pieces.columns, group.alias("_group")).groupBy("_group").applyInArrow(pack, out),
                       "packed-pieces")
         used = done.where("open").agg(F.count_distinct("sequence_id")).first()[0]
         last = groups == 1 or (before is not None and used >= before)

@@ -16,6 +16,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.fs
@@ -38,14 +39,16 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(record_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC record; a revisit names the record that holds its payload and has none."""
+def record(record_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None,
+           date: datetime) -> bytes:
+    """One WARC record, archived at the given time (UTC); a revisit names the record that holds its
+    payload and has none. A record without a URL gets its own id as its target."""
     body = payload if refers_to is None else b""
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: <urn:record:{record_id}>", f"WARC-Payload-Digest: sha1:{digest}",
+             f"WARC-Record-ID: <urn:record:{record_id}>", f"WARC-Date: {date:%Y-%m-%dT%H:%M:%SZ}",
+             "WARC-Target-URI: " + (re.sub(r"[\x00-\x20]+", "%20", url) if url else f"urn:record:{record_id}"),
+             f"WARC-Payload-Digest: sha1:{digest}",
              f"WARC-Payload-Length: {len(payload)}"]
-    if url is not None:
-        lines.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20]+", "%20", url))
     if refers_to is not None:
         lines += [f"WARC-Refers-To: <urn:record:{refers_to}>",
                   "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
@@ -111,16 +114,18 @@ def deduplicated(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     return pages.join(refers, "record_id")
 
 
-def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int = 0) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int = 0,
+                   date: datetime | None = None) -> DataFrame:
     """Archive every page and return the index: record_id, file, frame, place and length.
 
     `pages` has record_id (distinct whole numbers), url and payload, and may have other columns.
     Repeated payloads of `least_bytes` or more are stored once, under the smallest id, and
-    revisited by the other records. Null payloads are empty, null urls are left out. The folder
-    defaults to a new one in the cluster's shared folder. No pages give no index rows.
+    revisited by the other records. Null payloads are empty. The folder defaults to a new
+    one in the cluster's shared folder, `date` (UTC) to the time of the call. No pages give no index rows.
     """
     ship_package(pages.sparkSession)
     folder = folder or new_output_dir(pages.sparkSession, "warc")
+    date = date or datetime.now(UTC)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = (part for b in batches for part in ([b] if b.num_rows else []))
@@ -142,7 +147,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
             for batch in (b for group in ([first], batches) for b in group):
                 for row in batch.to_pylist():
                     data = record(row["record_id"], row["url"], (row["payload"] or "").encode(),
-                                  row["payload_digest"], row["refers_to"])
+                                  row["payload_digest"], row["refers_to"], date)
                     if waiting and held + len(data) > FRAME_BYTES:
                         close()
                     index.append((row["record_id"], name, len(frames), held, len(data)))

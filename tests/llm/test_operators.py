@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from datetime import date, datetime
 
 import corpus_pipeline
 import numpy as np
@@ -67,7 +68,8 @@ def test_archives_round_trip(spark, tmp_path):
 
 def test_digests_are_of_the_payload_that_is_read(spark, tmp_path):
     # Made-up damage: one payload is changed and one is cut, while their headers stay as they were.
-    whole = warc.record(1, None, b"payload", warc.payload_digest(b"payload"), None)
+    whole = warc.record(1, None, b"payload", warc.payload_digest(b"payload"), None, datetime(2026, 1, 2, 3, 4, 5))
+    assert b"WARC-Date: 2026-01-02T03:04:05Z\r\nWARC-Target-URI: urn:record:1\r\n" in whole
     records = [whole, whole.replace(b"\r\n\r\npayload", b"\r\n\r\npayl0ad"), whole[:-len("oad\r\n\r\n")]]
     frames = [zstandard.compress(r) for r in records]
     path = tmp_path / "damaged.warc.zst"
@@ -119,3 +121,18 @@ def test_known_words_score_higher(spark):
                                "doc_id long, text string")
     score = {r.doc_id: r.score for r in backoff_lm.scored(df, "doc_id < 20").collect()}
     assert score[20] > score[21]
+
+
+def test_shards_of_dates_fractions_and_clashing_columns(spark):
+    rows = [(k, float("nan") if k % 7 == 0 else k / 1000, date(2025, 1, 1 + k % 28), 5, 6, 7) for k in range(200)]
+    df = spark.createDataFrame(rows, "id long, share double, day date, shard long, slot long, _group long").selectExpr("*", "1 as size")
+    found = kd_shards.kd_shards(df, "size", ["share"], shards=2).collect()
+    assert sorted(r.slot for r in found if r.shard == 0) == list(range(100))
+    low, high = ([r.share for r in found if r.shard == s and r.share == r.share] for s in (0, 1))
+    assert max(low) < min(high)
+    assert kd_shards.kd_shards(df, "size", ["day", "share"], shards=3).count() == 200
+
+
+def test_packing_keeps_columns_of_any_name(spark):
+    df = spark.createDataFrame([(k, 700 + k, f"g{k}") for k in range(10)], "id long, length long, group string")
+    assert {(r.id, r.group) for r in packing.packed(df).collect()} == {(k, f"g{k}") for k in range(10)}
