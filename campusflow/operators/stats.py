@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campusflow.functions.text import WHITESPACE_CLASS
+
 
 def count_rows(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
@@ -208,8 +210,7 @@ def tuition_fee_ranges(courses: DataFrame) -> DataFrame:
     after commas, whichever reads further. Courses that state no amount are left out.
     """
     fees = F.col("tuition_fees")
-    number = r"[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*" \
-             r"([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)"
+    number = WHITESPACE_CLASS + r"*([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)"
 
     def stated(mark: str, currency: str) -> Column:
         found = F.regexp_extract_all(fees, F.lit(mark + number), 1)

@@ -449,9 +449,9 @@ def ingest_new_fetches(spark, root, run_ts: datetime = RUN_TS, names=None,
                                  names, last_fetch_id=last_fetch_id)
 
 
-def restart_ingest(spark, root, run_ts: datetime = RUN_TS, names=None):
-    """Run (or resume) a resumable ingest in a fresh run folder."""
-    return ingest.resume_ingest(spark, root, root, new_output_dir(spark, "ingest"), run_ts, names)
+def restart_ingest(spark, root, run_ts: datetime = RUN_TS, names=None, run_dir: str | None = None):
+    """Resume the ingest that stopped in ``run_dir``, or start a resumable one in a new folder."""
+    return ingest.resume_ingest(spark, root, root, run_dir or new_output_dir(spark, "ingest"), run_ts, names)
 
 
 
