@@ -116,6 +116,27 @@ def merge_incoming(stored: DataFrame, incoming: DataFrame, profiles: DataFrame)
                   "degree_course_code", INCOMING_ORDER, schemas.DEGREE_COURSES)
 
 
+def undone_courses(stored: DataFrame, incoming: DataFrame, profiles: DataFrame, run_id: int) -> DataFrame:
+    """What taking back one run changes in the merged catalog: one row per code that the run won.
+
+    ``outcome`` is 'other_run' if a record of another run wins then, 'stored' if the stored row
+    returns, else 'removed'; ``record_id`` is the record that wins. Both winners of a code, with
+    and without the run, come from one aggregation.
+    """
+    records = isolate_failed(incoming_with_order(incoming, profiles), ["run_id", "source_name"])
+    place = F.struct(*INCOMING_ORDER)
+    won = records.groupBy("degree_course_code").agg(
+        F.max(place).alias("now"), F.max(F.when(F.col("run_id") != run_id, place)).alias("then")) \
+        .where(F.col("now.run_id") == run_id)
+    before = stored.select("degree_course_code", F.col("last_updated").alias("stored_at"))
+    other = F.col("then").isNotNull()
+    return won.join(before, "degree_course_code", "left").select(
+        "degree_course_code",
+        F.when(other, "other_run").when(F.col("stored_at").isNotNull(), "stored").otherwise("removed").alias("outcome"),
+        F.col("then.record_id").alias("record_id"),
+        F.when(other, run_time(F.col("then.run_ts"))).otherwise(F.col("stored_at")).alias("last_updated"))
+
+
 def merge_one_run(stored: DataFrame, incoming: DataFrame, profiles: DataFrame, run_id: int,
                   run_ts) -> DataFrame:
     """Merge one run's incoming batch; records without a code are left out."""

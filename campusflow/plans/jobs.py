@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions import text
 from campusflow.operators import (
-    approx, crawl, history, learn, listing, modules, quality, runs, sample, similar, stats,
+    approx, crawl, history, learn, listing, modules, quality, runs, sample, search, similar, stats,
 )
 from campusflow.operators import items as it
 from campusflow.operators.merge import conform_courses, isolate_failed
@@ -433,6 +433,19 @@ def upsert_incoming_courses(spark, root):
     return ingest.upsert_incoming_courses(spark, root, new_output_dir(spark, "upsert_incoming"))
 
 
+def undo_run(spark, root, run_id: int | None = None):
+    """Take back one run, by default the latest, and write the catalog without it to a new folder.
+
+    Returns the courses that change, and what becomes of each.
+    """
+    incoming, profiles = _t(spark, root, "incoming_courses"), _t(spark, root, "site_profiles")
+    stored = _c(spark, root, "degree_courses")
+    run_id = latest_run_id(spark, root) if run_id is None else run_id
+    write_table(ingest.merge_incoming(stored, incoming.where(F.col("run_id") != F.lit(run_id)), profiles),
+                new_output_dir(spark, "undo_run"), "degree_courses")
+    return ingest.undone_courses(stored, incoming, profiles, run_id)
+
+
 def ingest_universities(spark, root, run_ts: datetime = RUN_TS, names=None):
     return ingest.ingest_universities(spark, root, root, new_output_dir(spark, "ingest"),
                                       run_ts, names)
@@ -524,6 +537,19 @@ def course_alternatives(spark, root, k: int = 5):
     return similar.course_alternatives(_c(spark, root, "degree_courses"), k)
 
 
+def course_search_index(spark, root):
+    """Write the index of a course search and return it.
+
+    Its files are sorted by word, so a search for one word reads only the few parts that hold it.
+    """
+    index = search.course_search_index(_c(spark, root, "degree_courses"), _c(spark, root, "universities"),
+                                       _c(spark, root, "admission_requirements"))
+    path = f"{new_output_dir(spark, 'course_search_index')}/words.parquet"
+    order = ["word", "field", "degree_course_code"]
+    index.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def course_duplicate_clusters(spark, root):
     return similar.course_duplicate_clusters(_c(spark, root, "degree_courses"))
 
