@@ -10,12 +10,15 @@ threshold. Candidates come from an index of token-combination prefixes:
    common shingle within their prefixes (the part that may be missing, plus one). If it is
    rare, it is indexed singly.
 3. Otherwise both prefixes reach into the frequent shingles. For these *dense* documents,
-   mostly members of large groups of near copies, the shingles themselves are counted, and
-   steps 1 and 2 are repeated with the new counts.
+   members of large groups of near copies and most documents of a large corpus, the shingles
+   themselves are counted, and steps 1 and 2 are repeated with the new counts. Here a shingle is
+   rare if its counter is not far above the average one.
 4. If the first common shingle is frequent by these counts too, the two sets have no rare
    one in common. Then the prefix is extended to all frequent shingles, which are indexed
    in combinations: by their hash they fall into more groups than two similar sets can have
    differences, so one whole group is equal.
+   Single shingles are sent once, packed by ranges of keys, and only documents whose sizes and
+   places of the shingle allow a similar partner stay in the index.
 5. Candidates are verified with both whole texts.
 
 Equal sets are one class with one representative, so copies are never compared. Pairs whose bitmaps
@@ -46,20 +49,26 @@ from campusflow.session import ship_package
 SKETCH_BITS = 22
 _PIECES = 64
 
+#: Keys of single shingles that one task matches at a time, on average.
+RANGE_KEYS = 2 << 20
+
 
 def _slots(hashes: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _sketch(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None],
-            bits: int = SKETCH_BITS, packed: bool = False) -> np.ndarray:
-    """Counts up to 255 in 2**bits bytes; `add` enters a batch into an array of counts.
-
-    If `packed`, a bit for each count says whether it is above zero.
-    """
+def _counted(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None],
+             bits: int, number: type[np.integer]) -> DataFrame:
+    """2**bits counts in pieces, as `number`s up to the largest one; `add` enters a batch into an array of counts."""
+    most = min(np.iinfo(number).max, np.iinfo(np.int32).max)
 
     def pack(counts: np.ndarray) -> bytes:
-        return (np.packbits(counts > 0) if packed else np.minimum(counts, 255).astype(np.uint8)).tobytes()
+        values = np.minimum(counts, most).astype(number)
+        return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+    def unpack(part: pa.Scalar) -> np.ndarray:
+        values = np.frombuffer(part.as_buffer(), np.uint8).reshape(np.dtype(number).itemsize, -1).T
+        return np.ascontiguousarray(values).view(number)[:, 0]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.int32)
@@ -73,16 +82,20 @@ def _sketch(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None],
         counts = np.zeros((1 << bits) // _PIECES, np.int64)
         for batch in batches:
             for part in batch.column("counts"):
-                values = np.frombuffer(part.as_buffer(), np.uint8)
-                counts += np.unpackbits(values) if packed else values
+                counts += unpack(part)
+        counts = np.minimum(counts, most).astype(number)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([key[0].as_py()], pa.int32()), pa.array([pack(counts)])],
-            ["piece", "counts"])
+            [pa.array([key[0].as_py()], pa.int32()), pa.array([counts.tobytes()]), pa.array([counts.sum(dtype=np.int64)])],
+            ["piece", "counts", "total"])
+
+    return rows.mapInArrow(count, "piece int, counts binary") \
+        .groupBy("piece").applyInArrow(total, "piece int, counts binary, total long")
 
-    schema = "piece int, counts binary"
-    found = dict(rows.mapInArrow(count, schema).groupBy("piece").applyInArrow(total, schema).collect())
-    nothing = pack(np.zeros((1 << bits) // _PIECES))
-    return np.frombuffer(b"".join(found.get(piece, nothing) for piece in range(_PIECES)), np.uint8)
+
+def _joined(pieces: DataFrame, size: int) -> np.ndarray:
+    """The bytes of all pieces (piece, counts), each of `size` bytes; missing ones are zeros."""
+    found = dict(pieces.collect())
+    return np.frombuffer(b"".join(found.get(piece, bytes(size)) for piece in range(_PIECES)), np.uint8)
 
 
 def word_sketch(docs: DataFrame) -> np.ndarray:
@@ -92,7 +105,8 @@ def word_sketch(docs: DataFrame) -> np.ndarray:
         for _, words, _ in word_batches(batch.column(0), lower=True):
             counts += np.bincount(_slots(words), minlength=len(counts)).astype(np.int32)
 
-    return _sketch(docs.select("text"), add)
+    counts = _counted(docs.select("text"), add, SKETCH_BITS, np.uint8)
+    return _joined(counts.select("piece", "counts"), (1 << SKETCH_BITS) // _PIECES)
 
 
 def _shingle_sets(texts: pa.Array, word_counts: np.ndarray,
@@ -114,8 +128,18 @@ def _is_dense(counts: np.ndarray, percent: int, rare: int) -> bool:
     return len(counts) > 0 and np.count_nonzero(counts <= rare) < prefix_length(len(counts), percent)
 
 
-def dense_sketch(docs: DataFrame, word_counts: Broadcast, words_each: int, percent: int, rare: int) -> np.ndarray:
-    """Upper bounds of how many dense documents hold each shingle."""
+def levels(counts: np.ndarray, step: int) -> np.ndarray:
+    """Counts as bytes: one stays one, and every `step` more are a level higher, up to 255."""
+    return np.minimum(1 - (1 - counts.astype(np.int64)) // step, 255).astype(np.uint8)
+
+
+def dense_sketch(docs: DataFrame, word_counts: Broadcast, words_each: int, percent: int,
+                 rare: int) -> tuple[np.ndarray, int]:
+    """Levels of upper bounds of how many dense documents hold each shingle, and the highest rare level.
+
+    In a large corpus many shingles share a counter. What they add to it on average does not
+    make a shingle frequent, so the share of rare ones is the same at every size.
+    """
 
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         waiting = []
@@ -125,7 +149,17 @@ def dense_sketch(docs: DataFrame, word_counts: Broadcast, words_each: int, perce
         if waiting:
             counts += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.int32)
 
-    return _sketch(docs.select("text"), add)
+    counts = stored(_counted(docs.select("text"), add, SKETCH_BITS, np.uint32), "shingle-counts")
+    rare += (counts.agg(F.sum("total")).first()[0] or 0) >> (SKETCH_BITS - 1)
+    step = -(-rare // 200)
+
+    def level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [levels(np.frombuffer(x.as_buffer(), np.uint32), step).tobytes() for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["piece", "counts"])
+
+    pieces = counts.select("piece", "counts").mapInArrow(level, "piece int, counts binary")
+    return _joined(pieces, (1 << SKETCH_BITS) // _PIECES), 1 + (rare - 1) // step
 
 
 @cache
@@ -142,11 +176,106 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
-def _prefix(shingles: np.ndarray, counts: np.ndarray, length: int, rare: int) -> np.ndarray:
-    """The rare ones among the first `length` shingles, rarest first; even numbers."""
+def _prefix(shingles: np.ndarray, counts: np.ndarray, length: int, rare: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rare ones among the first `length` shingles, rarest first, and their places.
+
+    Those counted once are left out: no other document has them.
+    """
     kept = counts <= rare
     shingles, counts = shingles[kept], counts[kept]
-    return shingles[np.lexsort((shingles, counts))[:length]] & ~np.uint64(1)
+    order = np.lexsort((shingles, counts))[:length]
+    places = np.flatnonzero(counts[order] > 1)
+    return shingles[order[places]], places
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The bytes of 64-bit numbers, first all lowest ones, so that equal high ones compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(parts: pa.ChunkedArray) -> np.ndarray:
+    values = [np.frombuffer(x, np.uint8).reshape(8, -1).T for x in parts.to_pylist()]
+    return np.ascontiguousarray(np.concatenate(values)).view(np.uint64)[:, 0]
+
+
+def with_partners(keys: np.ndarray, sizes: np.ndarray, places: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows (sorted by key) may have a similar set in another row of the same key.
+
+    If a key is the first common shingle of two sets, they share at most what follows it in either.
+    Keys with more than 64 rows keep them all.
+    """
+    found, step = np.zeros(len(keys), bool), 1
+    left = sizes - places
+    while len(at := np.flatnonzero(keys[step:] == keys[:-step])):
+        if step == 64:
+            return found | np.isin(keys, keys[at])
+        to = at + step
+        fits = 100 * np.minimum(sizes[at], sizes[to]) >= percent * np.maximum(sizes[at], sizes[to])
+        fits &= (100 + percent) * np.minimum(left[at], left[to]) >= percent * (sizes[at] + sizes[to])
+        found[at[fits]] = found[to[fits]] = True
+        step += 1
+    return found
+
+
+def _shared_singles(found: DataFrame, percent: int) -> DataFrame:
+    """Rows (key, id) for the single shingles that documents which may be similar have in common.
+
+    Keys travel once, packed by ranges of keys. A range is of bounded size, because a rare shingle
+    is in few documents.
+    """
+    total = found.agg(F.sum(F.size("singles"))).first()[0] or 0
+    ranges = max(int(found.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // RANGE_KEYS))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, sizes, singles, places = batch.columns
+            held = np.diff(singles.offsets.to_numpy())
+            keys = singles.flatten().to_numpy().view(np.uint64)
+            order = np.argsort(keys)
+            keys = keys[order]
+            where = ((keys >> np.uint64(11)) * (ranges / 2.0**53)).astype(np.int64)
+            # Size and place share a number; no text has 2**32 words.
+            extent = np.repeat(sizes.to_numpy(), held) << 32 | places.flatten().to_numpy()
+            columns = [keys, np.repeat(ids.to_numpy(), held)[order], extent[order]]
+            own, starts = np.unique(where, return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own), *[pa.array([_packed(x) for x in np.split(c, starts[1:])][:len(own)], pa.binary())
+                                  for c in columns]], ["range", "keys", "ids", "extents"])
+
+    def match(table: pa.Table) -> pa.Table:
+        keys, ids, extents = (_unpacked(table[c]) for c in ("keys", "ids", "extents"))
+        order = np.argsort(keys)
+        keys, extents = keys[order], extents[order].view(np.int64)
+        kept = with_partners(keys, extents >> 32, extents & 0xFFFFFFFF, percent)
+        return pa.table({"key": keys[kept].view(np.int64), "id": ids[order][kept].view(np.int64)})
+
+    return found.select("id", "n", "singles", "places") \
+        .mapInArrow(pack, "range long, keys binary, ids binary, extents binary") \
+        .groupBy("range").applyInArrow(match, "key long, id long")
+
+
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each of 512 or more places, at least one for each shingle: whether an odd number fall there.
+
+    Two sets differ in at least as many shingles as marks. The halves of a longer row of marks,
+    combined by exclusive or, are the row of half its length.
+    """
+    bits = 512
+    while bits < len(shingles):
+        bits *= 2
+    at = (shingles >> np.uint64(20)) & np.uint64(bits - 1)
+    return np.packbits(np.bincount(at.astype(np.int64), minlength=bits) & 1).view(np.int64)
+
+
+def _marks_apart(a: str, b: str) -> str:
+    """SQL for the number of differing marks; 0 if one row is over twice as long as the other."""
+
+    def cut(x: str, y: str) -> str:
+        half = f"int(size({x}) / 2)"
+        return f"if(size({x}) > size({y}), zip_with(slice({x}, 1, {half}), slice({x}, {half} + 1, {half}), " \
+               f"(p, q) -> p ^ q), {x})"
+
+    return f"coalesce(aggregate(zip_with({cut(a, b)}, {cut(b, a)}, (p, q) -> bit_count(p ^ q)), 0, (t, x) -> t + x), 0)"
 
 
 def combinations(frequent: np.ndarray, size: int, percent: int) -> np.ndarray:
@@ -168,43 +297,43 @@ def combinations(frequent: np.ndarray, size: int, percent: int) -> np.ndarray:
 
 
 def _document_keys(docs: DataFrame, word_counts: Broadcast, dense_counts: Broadcast,
-                   words_each: int, percent: int, rare: int) -> DataFrame:
+                   words_each: int, percent: int, rare: int, rare_dense: int) -> DataFrame:
     """Per document: size and 128-bit fingerprint of its set, how many of its shingles are
-    rare among dense documents (0 if it is not dense), its index keys, and 512 marks. A mark
-    says whether an odd number of the shingles fall on it, so two sets differ in at least as
-    many shingles as marks."""
+    rare among dense documents (0 if it is not dense), its index keys, and its marks. Keys of
+    single shingles are even and come with the shingle's place; those of combinations are odd."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, own, lists, marks = [], [], [], [], []
+            sizes, prints, own, marks, lists = [], [], [], [], ([], [], [])
             for found, least in _shingle_sets(batch.column(1), word_counts.value, words_each):
-                size, held = len(found), 0
+                size, held, groups = len(found), 0, found[:0]
                 length = prefix_length(size, percent)
-                index = [_prefix(found, least, length, rare)]
+                singles, places = _prefix(found, least, length, rare)
                 if _is_dense(least, percent, rare):
                     counts = dense_counts.value[_slots(found)]
-                    held = int(np.count_nonzero(counts <= rare))
-                    index.append(_prefix(found, counts, length, rare))
+                    held = int(np.count_nonzero(counts <= rare_dense))
+                    more, at = _prefix(found, counts, length, rare_dense)
+                    singles, places = np.concatenate([singles, more]), np.concatenate([places, at])
                     if held < length:
-                        index.append(combinations(found[counts > rare], size, percent))
+                        groups = np.unique(combinations(found[counts > rare_dense], size, percent))
+                singles &= ~np.uint64(1)
+                order = np.lexsort((places, singles))  # of a shingle's places, the first counts
+                singles, first = np.unique(singles[order], return_index=True)
                 sizes.append(size)
                 prints.append((mix(found).sum(), mix(~found).sum()))
                 own.append(held)
-                odd = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=512) & 1
-                marks.append(np.packbits(odd.astype(bool)).view(np.int64))
-                lists.append(np.unique(np.concatenate(index)) if size else found)
-            ends = np.cumsum([0, *map(len, lists)])
-            flat = np.concatenate([np.zeros(0, np.uint64), *lists]).view(np.int64)
+                marks.append(_marks(found))
+                for values, part in zip(lists, (singles, places[order[first]], groups), strict=True):
+                    values.append(part.view(np.int64))
             prints = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints[:, 0]),
-                 pa.array(prints[:, 1]), pa.array(own, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
-                 pa.array(marks, pa.list_(pa.int64()))],
-                ["id", "n", "p1", "p2", "own", "keys", "marks"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints[:, 0]), pa.array(prints[:, 1]),
+                 pa.array(own, pa.int64()), *[pa.array(x, pa.list_(pa.int64())) for x in (*lists, marks)]],
+                ["id", "n", "p1", "p2", "own", "singles", "places", "groups", "marks"])
 
     return docs.select("id", "text").mapInArrow(
-        keys, "id long, n long, p1 long, p2 long, own long, keys array<long>, marks array<long>")
+        keys, "id long, n long, p1 long, p2 long, own long, singles array<long>, places array<long>, "
+              "groups array<long>, marks array<long>")
 
 
 def _id_marks(ids: DataFrame) -> Broadcast:
@@ -214,7 +343,13 @@ def _id_marks(ids: DataFrame) -> Broadcast:
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         counts[_slots(mix(batch.column(0).to_numpy()), bits)] = 1
 
-    return ids.sparkSession.sparkContext.broadcast(_sketch(ids, add, bits, packed=True))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.packbits(np.frombuffer(x.as_buffer(), np.uint8) > 0).tobytes() for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["piece", "counts"])
+
+    pieces = _counted(ids, add, bits, np.uint8).select("piece", "counts").mapInArrow(pack, "piece int, counts binary")
+    return ids.sparkSession.sparkContext.broadcast(_joined(pieces, (1 << bits) // _PIECES // 8))
 
 
 def _by_mark(docs: DataFrame, id_column: str, marks: Broadcast, marked: bool = True) -> DataFrame:
@@ -290,17 +425,18 @@ def _grouped(docs: DataFrame, words_each: int, percent: int, rare: int) -> DataF
     """Size, class and component of each document (id, text)."""
     send = docs.sparkSession.sparkContext.broadcast
     words = send(word_sketch(docs))
-    dense = send(dense_sketch(docs, words, words_each, percent, rare))
-    found = stored(_document_keys(docs, words, dense, words_each, percent, rare), "shingle-keys")
+    dense, rare_dense = dense_sketch(docs, words, words_each, percent, rare)
+    found = stored(_document_keys(docs, words, send(dense), words_each, percent, rare, rare_dense), "shingle-keys")
     same = ["n", "p1", "p2"]
     classes = found.where("n > 0").groupBy(*same).agg(F.min("id").alias("class_id"))
     members = stored(found.where("n > 0").select("id", *same).join(classes, same)
                      .select("id", "class_id", "n"), "shingle-classes")
 
-    index = found.select(F.explode("keys").alias("key"), "id")
-    shared = index.groupBy("key").count().where("count > 1").select("key")
+    groups = found.select(F.explode("groups").alias("key"), "id")
+    shared = groups.groupBy("key").count().where("count > 1").select("key")
     chosen = found.select("id", "n", "own").join(members.where("id = class_id").select("id"), "id")
-    index = stored(index.join(shared, "key").join(chosen, "id"), "shingle-index")
+    index = _shared_singles(found, percent).union(groups.join(shared, "key").select("key", "id"))
+    index = stored(index.join(chosen, "id"), "shingle-index")
     buckets = index.groupBy("key") \
         .agg(F.min(F.struct("own", "id", "n")).alias("pivot"), F.count("*").alias("held")) \
         .where("held > 1").selectExpr("key", "held", "pivot.id as a", "pivot.n as n_a", "pivot.own as own_a")
@@ -310,12 +446,14 @@ def _grouped(docs: DataFrame, words_each: int, percent: int, rare: int) -> DataF
     fits = f"""100 * least(n, n_a) >= {percent} * greatest(n, n_a) and (key % 2 = 0 or {100 + percent}
         * (own + own_a + abs(n - own - n_a + own_a)) <= {100 - percent} * (n + n_a))"""
     ordered = [F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")]
-    marked = " + ".join(f"bit_count(marks[{i}] ^ marks_a[{i}])" for i in range(8))
-    alike = f"{100 + percent} * ({marked}) <= {100 - percent} * (n + n_a)"
-    pairs = held.where(fits).select(*ordered).distinct() \
-        .join(found.select(F.col("id").alias("b"), "n", "marks"), "b") \
-        .join(found.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("marks").alias("marks_a")), "a") \
-        .where(alike).select("a", "b")
+    alike = f"{100 + percent} * {_marks_apart('marks', 'marks_a')} <= {100 - percent} * (n + n_a)"
+
+    def with_like_marks(pairs: DataFrame) -> DataFrame:
+        return pairs.distinct().join(found.select(F.col("id").alias("b"), "n", "marks"), "b") \
+            .join(found.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("marks").alias("marks_a")), "a") \
+            .where(alike).select("a", "b")
+
+    pairs = with_like_marks(held.where(fits).select(*ordered))
     tested = stored(_similarities(pairs, docs, words_each), "shingle-pairs")
     linked = f"100 * both >= {percent} * union"
     labels = connected_components(tested.where(linked))
@@ -329,13 +467,16 @@ def _grouped(docs: DataFrame, words_each: int, percent: int, rare: int) -> DataF
     open_keys = rest.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
         .where("low <> high").select("key")
     rest = rest.join(open_keys, "key").join(far, ["a", "id"], "left").drop("a")
-    rest = stored(rest.join(found.select("id", "marks"), "id"), "shingle-rest")
+    short = F.expr("""transform(sequence(0, 7), i ->
+        aggregate(filter(marks, (x, at) -> at % 8 = i), 0L, (total, x) -> total ^ x))""")
+    rest = stored(rest.join(found.select("id", short.alias("marks")), "id"), "shingle-rest")
     other = rest.select("key", *[F.col(c).alias(f"{c}_a") for c in ("n", "own", "label", "far", "marks")],
                         F.col("id").alias("a"))
     apart = f"coalesce(abs(far - far_a) <= {1 - percent / 100} + 1e-9, true)"
-    more = rest.join(other, "key").where(f"a < id and label <> label_a and {fits} and {apart} and {alike}") \
-        .select(*ordered).distinct()
-    more = stored(_similarities(more, docs, words_each), "shingle-pairs").where(linked)
+    marked = " + ".join(f"bit_count(marks[{i}] ^ marks_a[{i}])" for i in range(8))
+    near = f"{100 + percent} * ({marked}) <= {100 - percent} * (n + n_a)"
+    more = rest.join(other, "key").where(f"a < id and label <> label_a and {fits} and {apart} and {near}")
+    more = stored(_similarities(with_like_marks(more.select(*ordered)), docs, words_each), "shingle-pairs").where(linked)
     if not more.isEmpty():
         labels = connected_components(tested.where(linked).union(more))
 
