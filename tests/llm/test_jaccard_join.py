@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from campusflow.llm.jaccard_join import one_of_each, similar_documents
+from campusflow.llm.jaccard_join import levels, one_of_each, similar_documents, with_partners
 
 
 def shingles(text: str | None, size: int) -> frozenset:
@@ -61,3 +62,18 @@ def test_keeps_one_of_each(spark):
     kept = one_of_each(docs, similar_documents(docs))
     assert kept.schema == docs.schema
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, {*rows} - {rows[0]}))
+
+
+def test_keeps_rows_with_a_possible_partner():
+    keys = np.array([1, 2, 2, 3, 3, 4, 4, 4], np.uint64)
+    sizes = np.array([100, 100, 100, 100, 50, 100, 40, 95])
+    places = np.array([0, 0, 5, 0, 0, 0, 0, 2])
+    assert with_partners(keys, sizes, places, 80).tolist() == [False, True, True, False, False, True, False, True]
+    assert with_partners(keys[1:3], sizes[1:3], np.array([0, 12]), 80).tolist() == [False, False]
+    assert with_partners(np.repeat(keys[:1], 100), np.arange(100) ** 2 + 1, np.zeros(100, int), 80).all()
+    assert not len(with_partners(keys[:0], sizes[:0], places[:0], 80))
+
+
+def test_levels_keep_ones_apart():
+    assert levels(np.array([1, 2, 16, 255, 999], np.uint32), 1).tolist() == [1, 2, 16, 255, 255]
+    assert levels(np.array([1, 2, 11, 12, 9999], np.uint32), 10).tolist() == [1, 2, 2, 3, 255]
