@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from campusflow import schemas
 from campusflow.operators import items as it
 from campusflow.operators import listing
-from campusflow.operators.merge import run_time, upsert
+from campusflow.operators.merge import failed_batches, run_time, upsert
 from campusflow.plans import ingest
 from campusflow.sources.tables import path_exists, publish_pointer, read_text_file
 
@@ -146,9 +146,8 @@ def read_fetch_status_by_hour(spark: SparkSession, out: str) -> DataFrame:
 
 # --- incoming records merged into the catalog ------------------------------------------------
 
-CHANGE_SCHEMA = T.StructType(schemas.DEGREE_COURSES.fields
-                             + [T.StructField("present", T.BooleanType())])
-CODES = T.StructType([T.StructField("degree_course_code", T.StringType())])
+BEST = T.StructType(schemas.INCOMING_COURSES.fields + [T.StructField("source_order", T.IntegerType())])
+FAILED = T.StructType([f for f in schemas.INCOMING_COURSES.fields if f.name in ("run_id", "source_name")])
 
 
 def upsert_incoming_stream(spark: SparkSession, records: DataFrame, stored: DataFrame,
@@ -156,15 +155,12 @@ def upsert_incoming_stream(spark: SparkSession, records: DataFrame, stored: Data
                            available_now: bool = True) -> StreamingQuery:
     """Keep the course catalog merged with a stream of incoming records.
 
-    Each micro-batch appends its records to a record log and re-merges only
-    the codes it touches: its own codes, plus every code of any (run, source)
-    batch it added records to, since a late NULL record can fail a whole batch.
-    For those codes the batch merge's rules are applied over the log (failed
-    batches contribute nothing; the newest run wins; a late record of an older
-    run never displaces a newer one; redelivered records count once). The
-    micro-batch commits only the changed rows (tombstones for codes no longer
-    present), so its merge and its writes grow with the codes it touches, not
-    with the catalog.
+    A late NULL record can fail a whole (run, source) batch whose other records came long before.
+    So each micro-batch commits its winning record per code and (run, source) batch, and the
+    batches that it saw fail. The order of records is total: whatever order they arrive in, the
+    winner of a code is the greatest committed record of the batches that did not fail, and a
+    redelivered record changes nothing. A micro-batch reads and writes only its own records; the
+    ``stored`` catalog stays as it is, and ``catalog_of`` lays the winners over it.
     """
     orders = profiles.select("source_name", "source_order")
 
@@ -172,58 +168,27 @@ def upsert_incoming_stream(spark: SparkSession, records: DataFrame, stored: Data
         if _is_committed(spark, out, batch_id):
             return
         attempt = _new_attempt(out, batch_id)
-        _write_part(batch.dropDuplicates(["record_id"]), attempt, "log", batch_id)
-        new = spark.read.schema(_with_batch(schemas.INCOMING_COURSES)) \
-            .parquet(f"{attempt}/log").drop("batch_id")
-        earlier = _read_committed(spark, out, "log", schemas.INCOMING_COURSES)
-        log = new if earlier is None else earlier.drop("batch_id").unionByName(new)
-
-        touched_batches = new.select("run_id", "source_name").distinct()
-        log.join(touched_batches, ["run_id", "source_name"], "left_semi") \
-            .select("degree_course_code").unionByName(new.select("degree_course_code")) \
-            .where(F.col("degree_course_code").isNotNull()).distinct() \
-            .write.parquet(f"{attempt}/codes")
-        codes = spark.read.schema(CODES).parquet(f"{attempt}/codes")
-        candidates = log.join(codes, "degree_course_code", "left_semi") \
-            .dropDuplicates(["record_id"])
-        their_batches = candidates.select("run_id", "source_name").distinct()
-        failed = log.join(their_batches, ["run_id", "source_name"], "left_semi") \
-            .where(F.col("degree_course_code").isNull() | F.col("degree_course_name").isNull()) \
-            .select("run_id", "source_name").distinct()
-        ok = candidates.join(failed, ["run_id", "source_name"], "left_anti") \
-            .join(orders, "source_name", "left")
-        now = upsert(stored.join(codes, "degree_course_code", "left_semi"),
-                     ok.withColumn("last_updated", run_time(F.col("run_ts"))),
-                     "degree_course_code", ingest.INCOMING_ORDER, schemas.DEGREE_COURSES) \
-            .withColumn("present", F.lit(True))
-        gone = codes.join(now, "degree_course_code", "left_anti").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "degree_course_code"
-              else F.col("degree_course_code") for f in schemas.DEGREE_COURSES.fields],
-            F.lit(False).alias("present"))
-        _write_part(now.unionByName(gone), attempt, "changes", batch_id)
+        keys = ["degree_course_code", "run_id", "source_name"]
+        best = batch.where(F.col("degree_course_code").isNotNull()).join(orders, "source_name", "left") \
+            .groupBy(*keys).agg(F.max_by(F.struct(*[c for c in BEST.names if c not in keys]),
+                                         F.struct(*ingest.INCOMING_ORDER)).alias("w"))
+        _write_part(best.select(*keys, "w.*").select(*BEST.names), attempt, "best", batch_id)
+        _write_part(failed_batches(batch, FAILED.names, ["degree_course_code", "degree_course_name"]),
+                    attempt, "failed", batch_id)
         _commit(spark, out, batch_id, attempt)
 
     return _start(records, checkpoint, write, available_now)
 
 
-def _latest_changes(spark: SparkSession, out: str) -> DataFrame | None:
-    changes = _read_committed(spark, out, "changes", CHANGE_SCHEMA)
-    if changes is None:
-        return None
-    cols = [f.name for f in CHANGE_SCHEMA.fields if f.name != "degree_course_code"]
-    return changes.groupBy("degree_course_code").agg(
-        F.max_by(F.struct(*cols), F.col("batch_id")).alias("c")) \
-        .select("degree_course_code", "c.*")
-
-
 def catalog_of(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
-    """The catalog as merged so far: stored rows overlaid with the latest change per code."""
-    latest = _latest_changes(spark, out)
-    if latest is None:
+    """The catalog as merged so far: stored rows, replaced by the winning record of their code."""
+    best = _read_committed(spark, out, "best", BEST)
+    if best is None:
         return stored
-    names = [f.name for f in schemas.DEGREE_COURSES.fields]
-    keep = stored.join(latest.select("degree_course_code"), "degree_course_code", "left_anti")
-    return keep.unionByName(latest.where(F.col("present")).select(*names))
+    failed = _read_committed(spark, out, "failed", FAILED).select(*FAILED.names).distinct()
+    records = best.join(failed, FAILED.names, "left_anti")
+    return upsert(stored, records.withColumn("last_updated", run_time(F.col("run_ts"))),
+                  "degree_course_code", ingest.INCOMING_ORDER, schemas.DEGREE_COURSES)
 
 
 def courses_by_area_of(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:

@@ -16,3 +16,23 @@ def test_words_are_counted_where_their_texts_were_brought_together(spark, odd):
         "degree_courses", "universities", "admission_requirements")))
     plan = words._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[:plan.index("Generate")]
+
+
+def test_a_micro_batch_commits_only_its_own_records(spark, odd):
+    run = new_output_dir(spark, "own_records")
+    incoming = read_table(spark, odd, "incoming_courses").where("degree_course_code is not null")
+    middle = incoming.approxQuantile("record_id", [0.5], 0.0)[0]
+    parts = [incoming.where(F.col("record_id") <= middle), incoming.where(F.col("record_id") > middle)]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{run}/in")
+        stream = spark.readStream.schema(schemas.INCOMING_COURSES).parquet(f"{run}/in")
+        cs.run_to_end(cs.upsert_incoming_stream(
+            spark, stream, catalog_scan(spark, odd, "degree_courses"), read_table(spark, odd, "site_profiles"),
+            f"{run}/checkpoint", f"{run}/out"))
+    attempts = [path for _, path in cs.committed_attempts(spark, f"{run}/out")]
+    assert len(attempts) == 2
+    for part, path in zip(parts, attempts, strict=True):
+        own = {r[0] for r in part.select("degree_course_code").collect()}
+        held = {r[0] for r in spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true")
+                .parquet(path).select("degree_course_code").collect()} - {None}
+        assert held == own
