@@ -62,10 +62,10 @@ def _write(tables: dict[str, DataFrame], folder: str, run_ts: datetime,
 
 
 def export_json(spark: SparkSession, tables: dict[str, DataFrame], root: str,
-                run_ts: datetime) -> DataFrame:
+                run_ts: datetime, compression: str = "none") -> DataFrame:
     """JSON Lines per dataset, NULL fields written as null, plus a manifest."""
     folder = f"{root.rstrip('/')}/json/{stamp(run_ts)}"
-    counts = _write(tables, folder, run_ts, lambda writer, path: writer.options(**JSON_OPTIONS).json(path))
+    counts = _write(tables, folder, run_ts, lambda writer, path: writer.options(**JSON_OPTIONS).json(path, compression=compression))
     write_text_file(spark, f"{folder}/manifest.json",
                     json.dumps({"export_date": run_ts.isoformat(),
                                 "datasets": sorted(tables)}))
@@ -77,10 +77,10 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 
 def export_csv(spark: SparkSession, tables: dict[str, DataFrame], root: str, run_ts: datetime,
-               fmt: str = "csv") -> DataFrame:
+               fmt: str = "csv", compression: str = "none") -> DataFrame:
     """CSV with a header per dataset; quoting as spreadsheets expect, NULL as an empty field."""
     folder = f"{root.rstrip('/')}/{fmt}/{stamp(run_ts)}"
-    return _write(tables, folder, run_ts, lambda writer, path: writer.options(**CSV_OPTIONS).csv(path))
+    return _write(tables, folder, run_ts, lambda writer, path: writer.options(**CSV_OPTIONS).csv(path, compression=compression))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -94,10 +94,14 @@ def catalog_tables(spark: SparkSession, root: str, names=DATASETS) -> dict[str,
 
 def export_all(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                run_ts: datetime) -> DataFrame:
-    """Every format of a run: JSON, the two-table CSV and the all-table CSV."""
-    j = export_json(spark, tables, root, run_ts)
-    c = export_csv(spark, {k: tables[k] for k in ("universities", "courses")}, root, run_ts)
-    x = export_csv(spark, tables, root, run_ts, fmt="excel")
+    """Every format of a run: JSON, the two-table CSV and the all-table CSV.
+
+    The files are compressed with gzip, since a run writes the whole catalog three times as text.
+    ``read_json`` and ``read_csv`` read them as they are.
+    """
+    j = export_json(spark, tables, root, run_ts, "gzip")
+    c = export_csv(spark, {k: tables[k] for k in ("universities", "courses")}, root, run_ts, compression="gzip")
+    x = export_csv(spark, tables, root, run_ts, fmt="excel", compression="gzip")
     return j.withColumn("format", F.lit("json")) \
         .unionByName(c.withColumn("format", F.lit("csv"))) \
         .unionByName(x.withColumn("format", F.lit("excel")))

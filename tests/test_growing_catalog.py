@@ -36,3 +36,16 @@ def test_a_micro_batch_commits_only_its_own_records(spark, odd):
         held = {r[0] for r in spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true")
                 .parquet(path).select("degree_course_code").collect()} - {None}
         assert held == own
+
+
+def test_a_run_exports_compressed_text_that_reads_back(spark, odd):
+    run = new_output_dir(spark, "compressed_exports")
+    tables = export.catalog_tables(spark, odd)
+    export.export_all(spark, tables, run, jobs.RUN_TS)
+    stamp = export.stamp(jobs.RUN_TS)
+    for name, table in export.DATASETS.items():
+        path = f"{run}/json/{stamp}/{name}"
+        assert all(f.endswith(".gz") for f in spark.read.text(path).inputFiles())
+        back = export.read_json(spark, path, schemas.CATALOG[table][0])
+        assert back.exceptAll(tables[name]).isEmpty() and tables[name].exceptAll(back).isEmpty()
+        assert export.read_csv(spark, f"{run}/excel/{stamp}/{name}", schemas.CATALOG[table][0]).count() == tables[name].count()
