@@ -52,6 +52,18 @@ def _pipeline(label: str) -> Pipeline:
     ])
 
 
+def _spread(courses: DataFrame) -> DataFrame:
+    """The courses dealt evenly over all cores, in a fixed order.
+
+    A stored table may be read by few tasks, or by one. Every pass of the training would then
+    keep most cores waiting.
+    """
+    code = "degree_course_code"
+    cores = courses.sparkSession.sparkContext.defaultParallelism
+    return courses.select(code, "university_id", "degree_course_name", "degree_course_type", "course_area") \
+        .repartition(cores, code).sortWithinPartitions(code)
+
+
 def _predict(model: PipelineModel, rows: DataFrame, out: str) -> DataFrame:
     # The label indexer only serves training; rows to score may have no label.
     labels = model.stages[0].labels
@@ -70,7 +82,7 @@ def _area_rows(courses: DataFrame) -> DataFrame:
 
 def train_area_classifier(courses: DataFrame) -> PipelineModel:
     """Fit on labelled courses (area neither NULL nor 'Other') outside the held-out fifth."""
-    labelled = _area_rows(courses).where(
+    labelled = _area_rows(_spread(courses)).where(
         F.col("course_area").isNotNull() & (F.col("course_area") != "Other"))
     return _pipeline("course_area").fit(labelled.where(~held_out(F.col("degree_course_code"))))
 
@@ -87,7 +99,7 @@ def area_classifier_accuracy(courses: DataFrame, model: PipelineModel) -> float:
 def learn_area_classifier(courses: DataFrame) -> DataFrame:
     """Suggested area, with its probability, for courses the rules leave unclassified."""
     model = train_area_classifier(courses)
-    todo = _area_rows(courses).where(
+    todo = _area_rows(_spread(courses)).where(
         F.col("course_area").isNull() | (F.col("course_area") == "Other"))
     return _predict(model, todo, "predicted_area").select(
         "degree_course_code", "predicted_area", "confidence")
@@ -102,7 +114,7 @@ def _type_rows(df: DataFrame, key: str) -> DataFrame:
 
 
 def train_degree_type_classifier(courses: DataFrame) -> PipelineModel:
-    rows = _type_rows(courses, "degree_course_code").where(F.col("degree_course_type").isNotNull())
+    rows = _type_rows(_spread(courses), "degree_course_code").where(F.col("degree_course_type").isNotNull())
     return _pipeline("degree_course_type").fit(rows.where(~held_out(F.col("degree_course_code"))))
 
 

@@ -49,3 +49,8 @@ def test_a_run_exports_compressed_text_that_reads_back(spark, odd):
         back = export.read_json(spark, path, schemas.CATALOG[table][0])
         assert back.exceptAll(tables[name]).isEmpty() and tables[name].exceptAll(back).isEmpty()
         assert export.read_csv(spark, f"{run}/excel/{stamp}/{name}", schemas.CATALOG[table][0]).count() == tables[name].count()
+
+
+def test_training_reads_a_one_file_catalog_on_all_cores(spark, odd):
+    rows = learn._spread(catalog_scan(spark, odd, "degree_courses").coalesce(1))
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
