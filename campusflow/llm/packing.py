@@ -28,6 +28,9 @@ from campusflow.session import ship_package
 #: Pieces in a group, on average.
 GROUP = 50_000
 
+#: Bytes of text tokenised at once; the working arrays take over ten times this.
+TEXT_BYTES = 8 << 20
+
 
 @cache
 def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray]:
@@ -100,6 +103,13 @@ def token_ids(texts: pa.Array, definition: str, end: int) -> Iterator[np.ndarray
         yield np.append(encoded[step + np.arange(total)], np.uint32(end))
 
 
+def text_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about TEXT_BYTES, or of one row where a text is longer."""
+    rows = max(1, batch.num_rows * TEXT_BYTES // max(1, batch.nbytes))
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
+
+
 def cut_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end: int = 0,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokenise whole texts and cut those longer than `length` tokens.
@@ -113,7 +123,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_parts(whole)):
             rows = [(i, k // length, k, len(piece), zlib.crc32(piece.astype("<u4").tobytes()))
                     for i, ids in enumerate(token_ids(batch.column(1), definition.value, end))
                     for k in range(0, len(ids), length) for piece in [ids[k:k + length]]]

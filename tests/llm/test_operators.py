@@ -9,6 +9,7 @@ from datetime import date, datetime
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import zstandard
 
 from campusflow.llm import backoff_lm, byte_bpe, kd_shards, nearest, packing, quality_rules, token_counts, warc
@@ -136,3 +137,11 @@ def test_shards_of_dates_fractions_and_clashing_columns(spark):
 def test_packing_keeps_columns_of_any_name(spark):
     df = spark.createDataFrame([(k, 700 + k, f"g{k}") for k in range(10)], "id long, length long, group string")
     assert {(r.id, r.group) for r in packing.packed(df).collect()} == {(k, f"g{k}") for k in range(10)}
+
+
+def test_texts_are_tokenised_in_slices_of_bounded_size():
+    # Made-up texts of equal length, 32 MB in all.
+    batch = pa.RecordBatch.from_arrays([pa.array(range(320)), pa.array(["ab cd " * 17_000] * 320)], ["doc_id", "text"])
+    parts = list(packing.text_parts(batch))
+    assert max(part.nbytes for part in parts) <= packing.TEXT_BYTES
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
