@@ -180,20 +180,25 @@ def upsert_incoming_stream(spark: SparkSession, records: DataFrame, stored: Data
     return _start(records, checkpoint, write, available_now)
 
 
-def catalog_of(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
-    """The catalog as merged so far: stored rows, replaced by the winning record of their code."""
+def catalog_of(spark: SparkSession, stored: DataFrame, out: str,
+               schema: T.StructType = schemas.DEGREE_COURSES) -> DataFrame:
+    """The catalog as merged so far: stored rows, replaced by the winning record of their code.
+
+    A ``schema`` with fewer columns, the code among them, spares merging the others.
+    """
     best = _read_committed(spark, out, "best", BEST)
     if best is None:
         return stored
     failed = _read_committed(spark, out, "failed", FAILED).select(*FAILED.names).distinct()
     records = best.join(failed, FAILED.names, "left_anti")
     return upsert(stored, records.withColumn("last_updated", run_time(F.col("run_ts"))),
-                  "degree_course_code", ingest.INCOMING_ORDER, schemas.DEGREE_COURSES)
+                  "degree_course_code", ingest.INCOMING_ORDER, schema)
 
 
 def courses_by_area_of(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
     """Per-area counts of the catalog as of the last committed micro-batch."""
-    return catalog_of(spark, stored, out).groupBy("course_area") \
+    schema = T.StructType([f for f in schemas.DEGREE_COURSES.fields if f.name in ("degree_course_code", "course_area")])
+    return catalog_of(spark, stored, out, schema).groupBy("course_area") \
         .agg(F.count(F.lit(1)).alias("course_count"))
 
 
