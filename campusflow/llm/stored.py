@@ -17,12 +17,13 @@ def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
 
     Later steps read the files, so a lost executor costs only its own tasks and the
     plan before this point never runs twice. With `keep`, the table outlives
-    `intermediate_tables`.
+    `intermediate_tables`. It has at most four files for each core, however many
+    partitions `df` has: every file costs time and, on some stores, a process.
     """
     path = new_output_dir(df.sparkSession, name)
     if _open and not keep:
         _open[-1].append(path)
-    df.write.parquet(path)
+    df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -88,3 +88,10 @@ for df in (
 """
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, check=True, timeout=300)
+
+
+def test_stored_tables_have_few_files(spark):
+    with intermediate_tables(spark):
+        table = stored(spark.range(0, 1000, 1, 200), "many-partitions")
+        assert len(table.inputFiles()) <= 4 * spark.sparkContext.defaultParallelism
+        assert table.count() == 1000
