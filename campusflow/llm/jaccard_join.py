@@ -49,8 +49,12 @@ from campusflow.session import ship_package
 SKETCH_BITS = 22
 _PIECES = 64
 
-#: Keys of single shingles that one task matches at a time, on average.
-RANGE_KEYS = 2 << 20
+#: Keys of single shingles that one task matches at a time, on average. Matching takes about 150 bytes for each.
+RANGE_KEYS = 1 << 19
+
+#: Bytes of text and documents that a task handles at once, which bounds the memory of its Python process.
+TEXT_BYTES = 512 << 10
+TEXT_ROWS = 1000
 
 
 def _slots(hashes: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
@@ -74,9 +78,8 @@ def _counted(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None],
         counts = np.zeros(1 << bits, np.int32)
         for batch in batches:
             add(counts, batch)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(_PIECES), pa.int32()), pa.array([pack(p) for p in counts.reshape(_PIECES, -1)])],
-            ["piece", "counts"])
+        for piece, part in enumerate(counts.reshape(_PIECES, -1)):
+            yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([pack(part)])], ["piece", "counts"])
 
     def total(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((1 << bits) // _PIECES, np.int64)
@@ -102,8 +105,8 @@ def word_sketch(docs: DataFrame) -> np.ndarray:
     """Upper bounds of how often each word occurs in the column `text`."""
 
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-        for _, words, _ in word_batches(batch.column(0), lower=True):
-            counts += np.bincount(_slots(words), minlength=len(counts)).astype(np.int32)
+        for _, words, _ in word_batches(batch.column(0), lower=True, at_once=TEXT_BYTES):
+            np.add.at(counts, _slots(words), np.int32(1))
 
     counts = _counted(docs.select("text"), add, SKETCH_BITS, np.uint8)
     return _joined(counts.select("piece", "counts"), (1 << SKETCH_BITS) // _PIECES)
@@ -112,7 +115,7 @@ def word_sketch(docs: DataFrame) -> np.ndarray:
 def _shingle_sets(texts: pa.Array, word_counts: np.ndarray,
                   words_each: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct shingles and the count of the rarest word in each."""
-    for _, words, offsets in word_batches(texts, lower=True):
+    for _, words, offsets in word_batches(texts, lower=True, at_once=TEXT_BYTES):
         bounds = word_counts[_slots(words)]
         for start, end in zip(offsets[:-1], offsets[1:], strict=True):
             found, at = np.unique(shingle(words[start:end], words_each), return_index=True)
@@ -142,12 +145,9 @@ def dense_sketch(docs: DataFrame, word_counts: Broadcast, words_each: int, perce
     """
 
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-        waiting = []
         for found, least in _shingle_sets(batch.column(0), word_counts.value, words_each):
             if _is_dense(least, percent, rare):
-                waiting.append(_slots(found))
-        if waiting:
-            counts += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.int32)
+                np.add.at(counts, _slots(found), np.int32(1))
 
     counts = stored(_counted(docs.select("text"), add, SKETCH_BITS, np.uint32), "shingle-counts")
     rare += (counts.agg(F.sum("total")).first()[0] or 0) >> (SKETCH_BITS - 1)
@@ -303,7 +303,7 @@ def _document_keys(docs: DataFrame, word_counts: Broadcast, dense_counts: Broadc
     single shingles are even and come with the shingle's place; those of combinations are odd."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, TEXT_ROWS) for b in batches for at in range(0, b.num_rows, TEXT_ROWS)):
             sizes, prints, own, marks, lists = [], [], [], [], ([], [], [])
             for found, least in _shingle_sets(batch.column(1), word_counts.value, words_each):
                 size, held, groups = len(found), 0, found[:0]
@@ -381,7 +381,7 @@ def _similarities(pairs: DataFrame, docs: DataFrame, words_each: int) -> DataFra
                 both = np.zeros(part.num_rows, np.int64)
                 union = np.zeros(part.num_rows, np.int64)
                 left = part.column(0).to_numpy()
-                for first, words, offsets in word_batches(part.column(3), lower=True):
+                for first, words, offsets in word_batches(part.column(3), lower=True, at_once=TEXT_BYTES):
                     for i in range(len(offsets) - 1):
                         row = first + i
                         if left[row] != last:

@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from campusflow.llm.jaccard_join import levels, one_of_each, similar_documents, with_partners
+from campusflow.llm.jaccard_join import (
+    SKETCH_BITS,
+    _shingle_sets,
+    levels,
+    one_of_each,
+    similar_documents,
+    with_partners,
+)
 
 
 def shingles(text: str | None, size: int) -> frozenset:
@@ -77,3 +86,14 @@ def test_keeps_rows_with_a_possible_partner():
 def test_levels_keep_ones_apart():
     assert levels(np.array([1, 2, 16, 255, 999], np.uint32), 1).tolist() == [1, 2, 16, 255, 255]
     assert levels(np.array([1, 2, 11, 12, 9999], np.uint32), 10).tolist() == [1, 2, 2, 3, 255]
+
+
+def test_memory_for_texts_is_bounded():
+    texts = pa.array([" ".join(f"w{i * k % 9973}" for k in range(400)) for i in range(2000)])
+    counts = np.zeros(1 << SKETCH_BITS, np.uint8)
+    tracemalloc.start()
+    found = sum(1 for _ in _shingle_sets(texts, counts, 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == len(texts)
+    assert peak < 40 << 20, peak
