@@ -37,7 +37,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.llm.components import connected_components
@@ -49,13 +49,16 @@ from campusflow.session import ship_package
 SKETCH_BITS = 22
 _PIECES = 64
 
-#: Keys of single shingles that one task matches at a time, on average. Matching takes about 150 bytes for each.
+#: Keys of single shingles that one task matches at a time, on average.
 RANGE_KEYS = 1 << 19
 
 #: Bytes of text and documents that a task handles at once, which bounds the memory of its Python process.
 TEXT_BYTES = 512 << 10
 TEXT_ROWS = 1000
 
+#: How many marks an id can have, as a power of two.
+_ID_BITS = 24
+
 
 def _slots(hashes: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
@@ -336,35 +339,24 @@ def _document_keys(docs: DataFrame, word_counts: Broadcast, dense_counts: Broadc
               "groups array<long>, marks array<long>")
 
 
-def _id_marks(ids: DataFrame) -> Broadcast:
-    """A bitmap of fixed size with a mark for each of the given ids; others may share a mark."""
-    bits = SKETCH_BITS + 2
+def _mark(id_column: Column) -> tuple[Column, Column]:
+    """The place of an id's mark: a group of 64 marks, and the bit in it."""
+    at = F.shiftrightunsigned(F.xxhash64(id_column.cast("long")), 64 - _ID_BITS)
+    return F.shiftright(at, 6), at.bitwiseAND(63).cast("int")
 
-    def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-        counts[_slots(mix(batch.column(0).to_numpy()), bits)] = 1
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.packbits(np.frombuffer(x.as_buffer(), np.uint8) > 0).tobytes() for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["piece", "counts"])
+def _id_marks(ids: DataFrame) -> DataFrame:
+    """A mark for each id in the one column of `ids`, as at most 2**18 rows (group, marks); others may share a mark."""
+    group, bit = _mark(F.col(ids.columns[0]))
+    return ids.select(group.alias("group"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("mark")) \
+        .groupBy("group").agg(F.bit_or("mark").alias("marks"))
 
-    pieces = _counted(ids, add, bits, np.uint8).select("piece", "counts").mapInArrow(pack, "piece int, counts binary")
-    return ids.sparkSession.sparkContext.broadcast(_joined(pieces, (1 << bits) // _PIECES // 8))
 
-
-def _by_mark(docs: DataFrame, id_column: str, marks: Broadcast, marked: bool = True) -> DataFrame:
+def _by_mark(docs: DataFrame, id_column: str, marks: DataFrame, marked: bool = True) -> DataFrame:
     """The documents whose ids have a mark, or those without one; a null id has none."""
-    column, bits = docs.columns.index(id_column), SKETCH_BITS + 2
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(column)
-            slots = _slots(mix(ids.fill_null(0).to_numpy()), bits)
-            found = marks.value[slots >> 3] << (slots & 7) & 128 > 0
-            found &= ids.is_valid().to_numpy(zero_copy_only=False)
-            yield batch.filter(pa.array(found == marked))
-
-    return docs.mapInArrow(keep, docs.schema)
+    group, bit = _mark(docs[id_column])
+    found = (marks["group"] == group) & (F.getbit(marks["marks"], bit) == 1) & docs[id_column].isNotNull()
+    return docs.join(F.broadcast(marks), found, "left_semi" if marked else "left_anti")
 
 
 def _similarities(pairs: DataFrame, docs: DataFrame, words_each: int) -> DataFrame:
@@ -496,7 +488,7 @@ def one_of_each(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", te
     ids = stored(
         found.groupBy(id_column).agg(F.bool_or(F.col(id_column) == F.col("component_id")).alias("first"),
                                      F.count("*").alias("rows")).where("not first or rows > 1"), "surplus-documents")
-    marks = _id_marks(ids.select(F.col(id_column).cast("long")))
+    marks = _id_marks(ids.select(id_column))
     unsure = _by_mark(docs, id_column, marks).join(ids.where("not first"), id_column, "left_anti")
     return _by_mark(docs, id_column, marks, marked=False) \
         .unionByName(unsure.dropDuplicates([id_column, text_column]))

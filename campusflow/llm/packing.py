@@ -11,6 +11,7 @@ group holds them all or exchanging saves no more sequences.
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -29,12 +30,19 @@ from campusflow.session import ship_package
 GROUP = 50_000
 
 #: Bytes of text tokenised at once; the working arrays take over ten times this.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
+
+#: Different words encoded at once. The tokenizer keeps far more for a word than its ids.
+WORDS = 20_000
 
 
 @cache
 def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray]:
-    """The tokenizer, and for each id whether it ends a word."""
+    """The tokenizer, and for each id whether it ends a word.
+
+    It works in one thread, since Spark runs a task for each core and every thread takes memory.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     found = Tokenizer.from_str(definition)
     found.encode_special_tokens = True
     suffix = json.loads(definition)["model"]["end_of_word_suffix"]
@@ -76,8 +84,8 @@ def token_ids(texts: pa.Array, definition: str, end: int) -> Iterator[np.ndarray
     """
     data, offsets = text_buffer(texts)
     starts, hashes, counts = [], [], [np.zeros(1, np.int64)]
-    for i in range(0, len(offsets) - 1, 500):
-        own = offsets[i:i + 501]
+    for i in range(0, len(offsets) - 1, 100):
+        own = offsets[i:i + 101]
         part = data[own[0]:own[-1]]
         found = word_starts(part, own - own[0], marks=True) if len(part) else np.zeros(0, np.int64)
         words, ends = hash_words(part, own - own[0], starts=found)
@@ -86,11 +94,11 @@ def token_ids(texts: pa.Array, definition: str, end: int) -> Iterator[np.ndarray
         counts.append(ends[1:] + counts[-1][-1])
     ends = np.concatenate(counts)
     starts = np.concatenate([*starts, [len(data)]]).astype(np.int64)
-    _, first, where = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]),
-                                return_index=True, return_inverse=True)
-    raw, found = data.tobytes(), []
-    for i in range(0, len(first), 100_000):
-        words = [raw[starts[k]:starts[k + 1]].strip(b" \t\n\v\f\r").decode() for k in first[i:i + 100_000]]
+    hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
+    _, first, where = np.unique(hashes, return_index=True, return_inverse=True)
+    raw, found = memoryview(data), []
+    for i in range(0, len(first), WORDS):
+        words = [bytes(raw[starts[k]:starts[k + 1]]).strip(b" \t\n\v\f\r").decode() for k in first[i:i + WORDS]]
         found.append(_word_ids(words, definition))
     sizes = np.concatenate([np.zeros(0, np.int64), *[x for x, _ in found]])
     encoded = np.concatenate([np.zeros(0, np.uint32), *[x for _, x in found]])

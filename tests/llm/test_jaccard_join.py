@@ -16,6 +16,7 @@ from campusflow.llm.jaccard_join import (
     one_of_each,
     similar_documents,
     with_partners,
+    without,
 )
 
 
@@ -88,6 +89,13 @@ def test_levels_keep_ones_apart():
     assert levels(np.array([1, 2, 11, 12, 9999], np.uint32), 10).tolist() == [1, 2, 2, 3, 255]
 
 
+def test_drops_documents_by_id_without_python_processes(spark):
+    docs = spark.range(1000).selectExpr("int(if(id = 7, null, id)) AS n", "string(id) AS text")
+    kept = without(docs, spark.range(0, 1000, 3).toDF("n"), "n")
+    assert "InArrow" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(int(r.text) for r in kept.collect()) == [i for i in range(1000) if i % 3 or i == 7]
+
+
 def test_memory_for_texts_is_bounded():
     texts = pa.array([" ".join(f"w{i * k % 9973}" for k in range(400)) for i in range(2000)])
     counts = np.zeros(1 << SKETCH_BITS, np.uint8)
