@@ -17,12 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campusflow.llm.words import hash_words, text_buffer, word_starts
+from campusflow.llm.words import text_buffer, word_batches
 from campusflow.session import ship_package
 
 #: Texts are hashed into 2**BITS features.
 BITS = 18
 
+#: Bytes of text hashed at once, and texts whose features are held at once, which bounds the memory of a Python process.
+TEXT_BYTES = 256 << 10
+TEXT_ROWS = 500
+
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For all texts together: text number, feature number and value of each feature.
@@ -33,30 +37,31 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     data, offsets = text_buffer(texts)
     owners, numbers, values = [], [], []
-    for i in range(0, len(offsets) - 1, 500):
-        own = offsets[i:i + 501]
-        part = data[own[0]:own[-1]]
-        if not len(part):
-            continue
-        words, ends = hash_words(part, own - own[0], lower=True, starts=word_starts(part, own - own[0], marks=True))
-        capitals = np.concatenate([[0], np.cumsum((part >= 65) & (part <= 90))])
-        for k, (start, end) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
+    for first, words, ends in word_batches(texts, lower=True, at_once=TEXT_BYTES, marks=True):
+        for i, (start, end) in enumerate(zip(ends[:-1], ends[1:], strict=True), first):
             if start == end:
                 continue
             found, counts = np.unique(words[start:end], return_counts=True)
-            size = own[k + 1] - own[k]
-            upper = int(10 * (capitals[own[k + 1] - own[0]] - capitals[own[k] - own[0]]) / size)
+            text = data[offsets[i]:offsets[i + 1]]
+            upper = int(10 * np.count_nonzero((text >= 65) & (text <= 90)) / len(text))
             common = (counts > max(3, 0.02 * (end - start)))
             numbers += [(found >> np.uint64(64 - BITS)).astype(np.int64),
                         (found[common] * np.uint64(3) >> np.uint64(64 - BITS)).astype(np.int64),
                         np.array([upper, 16 + int(10 * (1 - len(found) / (end - start)))])]
             values += [np.full(len(found), 1.0), np.full(np.count_nonzero(common) + 2, 1.0)]
-            owners.append(np.full(len(found) + np.count_nonzero(common) + 2, i + k))
+            owners.append(np.full(len(found) + np.count_nonzero(common) + 2, i))
     if not owners:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     return np.concatenate(owners), np.concatenate(numbers), np.concatenate(values)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most TEXT_ROWS rows."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXT_ROWS):
+            yield batch.slice(start, TEXT_ROWS)
+
+
 @dataclass
 class OrdinalModel:
     """Weights shared by all grades, and the rising thresholds between grades."""
@@ -130,7 +135,7 @@ def train(docs: DataFrame, ratings: DataFrame, count: int = 8000, id_column: str
     ship_package(docs.sparkSession)
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             owner, number, _ = features(batch.column(0))
             ends = np.searchsorted(owner, np.arange(len(batch) + 1))
             yield pa.RecordBatch.from_arrays(
@@ -156,13 +161,11 @@ def graded(docs: DataFrame, model: OrdinalModel, text_column: str = "text") -> D
     column = docs.columns.index(text_column)
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                part = batch.slice(start, 2000)
-                above = shared.value.above(part.column(column))
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(above.sum(axis=1)), pa.array(above[:, -1])],
-                    [*part.schema.names, "expected_grade", "top_probability"])
+        for part in _slices(batches):
+            above = shared.value.above(part.column(column))
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, pa.array(above.sum(axis=1)), pa.array(above[:, -1])],
+                [*part.schema.names, "expected_grade", "top_probability"])
 
     added = [T.StructField(name, T.DoubleType()) for name in ("expected_grade", "top_probability")]
     return docs.mapInArrow(grade, T.StructType([*docs.schema, *added]))

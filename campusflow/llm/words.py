@@ -97,11 +97,12 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False,
     return mix(np.add.reduceat(terms, starts - first)), np.searchsorted(starts, offsets)
 
 
-def word_batches(texts: pa.Array, lower: bool = False,
-                 at_once: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_batches(texts: pa.Array, lower: bool = False, at_once: int = CHUNK_BYTES,
+                 marks: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (index of the first text, word hashes, offsets of the texts among them) by chunks.
 
-    A text is never split, so a chunk is larger than `at_once` bytes where one text is.
+    A text is never split, so a chunk is larger than `at_once` bytes where one text is. For
+    `marks` see `word_starts`.
     """
     data, offsets = text_buffer(texts)
     start = 0
@@ -109,7 +110,8 @@ def word_batches(texts: pa.Array, lower: bool = False,
         end = int(np.searchsorted(offsets, offsets[start] + at_once, side="right")) - 1
         end = min(max(end, start + 1), len(offsets) - 1)
         own = offsets[start:end + 1]
-        yield start, *hash_words(data[own[0]:own[-1]], own - own[0], lower)
+        part, own = data[own[0]:own[-1]], own - own[0]
+        yield start, *hash_words(part, own, lower, word_starts(part, own, marks))
         start = end
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import subprocess
 import sys
+import tracemalloc
 
 import corpus_pipeline
 import numpy as np
@@ -58,6 +59,17 @@ def test_ratings_of_one_grade_or_none():
         assert chance.shape == (3, 1) and (chance <= 0.5).all()
 
 
+def test_features_of_much_text_take_little_memory():
+    texts = pa.array(["Quiet river, quiet mill. " * 2000] * 100)
+    tracemalloc.start()
+    owner, number, _ = ordinal_quality.features(texts)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 8 * texts.nbytes
+    alone = ordinal_quality.features(texts[:1])[1]
+    assert owner.tolist() == [k for k in range(100) for _ in alone] and number.tolist() == alone.tolist() * 100
+
+
 def test_intermediate_tables_are_deleted(spark):
     with intermediate_tables(spark):
         inner, outer = stored(spark.range(3), "test"), stored(spark.range(3), "test", keep=True)
